@@ -9,3 +9,11 @@ function so that Catalyst plans the work and it scales with the cluster.
 """
 
 __all__ = ["session"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship the package's Python helpers (Arrow-batched UDFs) to executors by
+# value, so Python workers need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import analytics, ordering, products, reviews, splits
+from revlens import schemas
+from revlens.operators import analytics, jsonl, ordering, products, quality, reviews, splits
 from revlens.sources import tables
 
 DEFAULT_CATEGORY = "Electronics"
@@ -124,3 +125,165 @@ def approx_monthly_reviewers(spark: SparkSession, root: str) -> DataFrame:
 def approx_text_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per rating: approximate median and 90th percentile of text length."""
     return analytics.approx_text_length_quantiles(_fact(spark, root))
+
+
+# --- Quality ------------------------------------------------------------------
+
+def fact_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """One-row integrity check of the Electronics review fact."""
+    return quality.fact_integrity(_fact(spark, root))
+
+
+def dim_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """One-row integrity check of the product dimension."""
+    return quality.dim_integrity(_dim(spark, root))
+
+
+def ingest_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """One-row report of the review clean: inputs, rule rejects, duplicates, output stats."""
+    raw = tables.read_raw_reviews(spark, root)
+    return quality.ingest_quality_report(reviews.clean_reviews(raw), reviews.build_fact_review(raw))
+
+
+def review_duplicate_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Review ids carried by several valid lines, and whether the copies disagree."""
+    return quality.review_duplicate_conflicts(reviews.valid_reviews(tables.read_raw_reviews(spark, root)))
+
+
+def split_leakage(spark: SparkSession, root: str) -> DataFrame:
+    """Reviewers found in more than one model split."""
+    return quality.split_leakage(model_training_extract(spark, root))
+
+
+def gold_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """One row reconciling the fact with the Gold tables and the training extract."""
+    fact, dim = _fact(spark, root), _dim(spark, root)
+    return quality.gold_reconciliation(fact, analytics.agg_rating_monthly(fact),
+                                       analytics.agg_product_monthly(fact, dim),
+                                       splits.model_training_extract(fact))
+
+
+def training_input_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per-split validation of the training input."""
+    return quality.training_input_check(model_training_extract(spark, root))
+
+
+def sample_and_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Raw sample lines followed by the later arrivals, with a total order (source, position)."""
+    sample = tables.read_raw_reviews(spark, root).select(
+        F.lit(0).alias("source_rank"), F.col("line_no").alias("source_row"), "category", *schemas.REVIEW_TEXT_FIELDS)
+    updates = tables.read_review_updates(spark, root).select(
+        F.lit(1).alias("source_rank"), F.col("seq").alias("source_row"), "category", *schemas.REVIEW_TEXT_FIELDS)
+    return sample.unionByName(updates)
+
+
+def fact_with_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """The review fact over the sample and the arrivals together (arrivals count as later lines)."""
+    return reviews.build_fact_review(sample_and_arrivals(spark, root), order=("source_rank", "source_row"))
+
+
+def orphan_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned reviews (sample and arrivals) whose product is not in the dimension."""
+    return quality.orphan_reviews(fact_with_arrivals(spark, root), _dim(spark, root))
+
+
+def review_join_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of Electronics reviews (sample and arrivals) that find their product."""
+    fact = reviews.in_category(fact_with_arrivals(spark, root), DEFAULT_CATEGORY)
+    return quality.review_join_coverage(fact, _dim(spark, root))
+
+
+def review_source_union(spark: SparkSession, root: str) -> DataFrame:
+    """Sample lines and arrivals appended into one raw set, every row kept with its origin."""
+    both = sample_and_arrivals(spark, root)
+    return both.select(F.when(F.col("source_rank") == 0, F.lit("sample")).otherwise(F.lit("update")).alias("source"),
+                       "source_row", "category", *schemas.REVIEW_TEXT_FIELDS)
+
+
+# --- Bronze: review source lines ---------------------------------------------
+
+HEAD_SAMPLE_BYTES = 65536
+
+
+def _parsed_lines(spark: SparkSession, root: str) -> DataFrame:
+    return jsonl.parsed_lines(tables.read_review_lines(spark, root))
+
+
+def jsonl_review_read(spark: SparkSession, root: str) -> DataFrame:
+    """Review data lines that are JSON objects, with the nine fields as text."""
+    return jsonl.review_records(_parsed_lines(spark, root))
+
+
+def jsonl_tolerant_read(spark: SparkSession, root: str) -> DataFrame:
+    """Per data file: lines, JSON-object lines and malformed lines."""
+    return jsonl.tolerant_read_stats(_parsed_lines(spark, root))
+
+
+def head_byte_sample(spark: SparkSession, root: str, byte_count: int = HEAD_SAMPLE_BYTES) -> DataFrame:
+    """Complete lines inside the first 64 KiB of each data file; fails when a file keeps none."""
+    lines = tables.read_review_lines(spark, root)
+    sample = jsonl.head_byte_sample(lines, byte_count)
+    jsonl.require_every_file_sampled(lines, sample)
+    return sample
+
+
+def canonical_json_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """JSON-object lines with canonical duplicates removed, the lowest line_id kept."""
+    return jsonl.canonical_dedup(_parsed_lines(spark, root))
+
+
+def sample_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Provenance row of the deduplicated review lines."""
+    parsed = _parsed_lines(spark, root)
+    return jsonl.sample_manifest(parsed, jsonl.canonical_dedup(parsed),
+                                 "files=*.jsonl; dedup=canonical-json; keep=lowest line_id")
+
+
+def review_key_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews per trimmed product key in the review source lines."""
+    return jsonl.review_key_counts(_parsed_lines(spark, root))
+
+
+# --- Bronze: product metadata --------------------------------------------------
+
+def _review_keys(spark: SparkSession, root: str) -> DataFrame:
+    return products.review_keys(tables.read_raw_reviews(spark, root))
+
+
+def bronze_product_subset(spark: SparkSession, root: str) -> DataFrame:
+    """Products some review names, one sanitised record each."""
+    return products.product_subset(tables.read_raw_products(spark, root), _review_keys(spark, root))
+
+
+def product_missing_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values per product field over the product subset."""
+    return products.missing_field_profile(bronze_product_subset(spark, root))
+
+
+def product_value_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Price statuses and main categories over the product subset."""
+    return products.product_value_profile(bronze_product_subset(spark, root))
+
+
+def product_duplicate_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated product records among those reviews name, and how many differ from the first."""
+    return products.duplicate_conflicts(tables.read_raw_products(spark, root), _review_keys(spark, root))
+
+
+def product_key_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Coverage of trimmed review keys by raw product keys."""
+    keys = _review_keys(spark, root)
+    missing = keys.agg(F.count_if(F.col("parent_asin").isNull()).alias("missing_key_rows"))
+    return products.key_coverage(products.key_counts(keys), tables.read_raw_products(spark, root), missing)
+
+
+def unmatched_product_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Trimmed review keys that match no raw product record."""
+    keys = products.key_counts(_review_keys(spark, root))
+    return products.unmatched_keys(keys, tables.read_raw_products(spark, root))
+
+
+def shard_scan_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per product shard: rows scanned and rows a review key names."""
+    keys = review_key_counts(spark, root).select("parent_asin")
+    return products.shard_scan_stats(tables.read_raw_products(spark, root), keys)
