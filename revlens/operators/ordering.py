@@ -48,3 +48,25 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
         df = salted.withColumn("_r1", F.row_number().over(w1)).filter(F.col("_r1") <= k).drop("_r1", "_salt")
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(rank_name, F.row_number().over(w)).filter(F.col(rank_name) <= k)
+
+
+def prefix_sums(df: DataFrame, order: Sequence[str], columns: Sequence[str], partitions: int | None = None,
+                suffix: str = "_before") -> DataFrame:
+    """Add, for each row, the sums of ``columns`` over all rows strictly earlier in ``order``.
+
+    Two levels, so no window holds all rows: rows are range-partitioned by
+    ``order``; a window inside each range partition gives the running sums and
+    a per-partition total table (one row per partition, broadcast) gives the
+    offsets.  ``order`` must be unique per row.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    totals = ranged.groupBy("_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in columns])
+    w_tot = Window.orderBy("_pid")
+    offsets = totals.select("_pid", *[(F.sum(f"_t_{c}").over(w_tot) - F.col(f"_t_{c}")).alias(f"_o_{c}")
+                                      for c in columns])
+    w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumns({f"_l_{c}": F.coalesce(F.sum(c).over(w), F.lit(0)) for c in columns})
+    out = local.join(F.broadcast(offsets), "_pid")
+    out = out.withColumns({f"{c}{suffix}": F.col(f"_o_{c}") + F.col(f"_l_{c}") for c in columns})
+    return out.drop("_pid", *[f"_l_{c}" for c in columns], *[f"_o_{c}" for c in columns])

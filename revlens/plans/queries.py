@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from revlens import schemas
 from revlens.operators import analytics, jsonl, ordering, products, quality, reviews, splits
-from revlens.sources import tables
+from revlens.plans import jobs
+from revlens.session import work_dir
+from revlens.sinks import files
+from revlens.sources import reports, tables
 
 DEFAULT_CATEGORY = "Electronics"
 
@@ -250,19 +253,24 @@ def _review_keys(spark: SparkSession, root: str) -> DataFrame:
     return products.review_keys(tables.read_raw_reviews(spark, root))
 
 
-def bronze_product_subset(spark: SparkSession, root: str) -> DataFrame:
-    """Products some review names, one sanitised record each."""
+def _product_subset(spark: SparkSession, root: str) -> DataFrame:
     return products.product_subset(tables.read_raw_products(spark, root), _review_keys(spark, root))
 
 
+def bronze_product_subset(spark: SparkSession, root: str) -> DataFrame:
+    """Products some review names, one sanitised record each, published as sorted JSON lines
+    with a manifest, key coverage and field profiles."""
+    return jobs.run_product_subset(spark, root, work_dir(spark, "bronze-products"))
+
+
 def product_missing_profile(spark: SparkSession, root: str) -> DataFrame:
     """Missing values per product field over the product subset."""
-    return products.missing_field_profile(bronze_product_subset(spark, root))
+    return products.missing_field_profile(_product_subset(spark, root))
 
 
 def product_value_profile(spark: SparkSession, root: str) -> DataFrame:
     """Price statuses and main categories over the product subset."""
-    return products.product_value_profile(bronze_product_subset(spark, root))
+    return products.product_value_profile(_product_subset(spark, root))
 
 
 def product_duplicate_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -287,3 +295,92 @@ def shard_scan_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per product shard: rows scanned and rows a review key names."""
     keys = review_key_counts(spark, root).select("parent_asin")
     return products.shard_scan_stats(tables.read_raw_products(spark, root), keys)
+
+
+# --- Jobs that write ----------------------------------------------------------
+
+def partitioned_fact_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """The fact written partitioned by category and year, read back with typed partition columns."""
+    path = work_dir(spark, "fact-review")
+    files.write_fact(fact_review_build(spark, root), path)
+    return jobs.read_fact_back(spark, path)
+
+
+def _run_silver(spark: SparkSession, root: str) -> jobs.SilverResult:
+    out = work_dir(spark, "silver")
+    database = "silver_" + out.rsplit("-", 1)[-1]
+    return jobs.run_silver(spark, root, out, database)
+
+
+def silver_build(spark: SparkSession, root: str) -> DataFrame:
+    """Silver job: gate on coverage, write and register fact and dimension; returns the fact as catalogued."""
+    result = _run_silver(spark, root)
+    return jobs.silver_tables(spark, result.database)[0]
+
+
+def silver_table_registration(spark: SparkSession, root: str) -> DataFrame:
+    """Silver tables registered twice (idempotent), with partitions and rows read through the catalog."""
+    result = _run_silver(spark, root)
+    jobs.register_silver(spark, result.database, result.fact_path, result.dim_path)
+    return jobs.registration_report(spark, result.database)
+
+
+def gold_write_once(spark: SparkSession, root: str) -> DataFrame:
+    """Create the monthly Gold table once; a second attempt fails and leaves it unchanged."""
+    out = work_dir(spark, "gold-once")
+    database = "gold_" + out.rsplit("-", 1)[-1]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    table = f"{database}.agg_rating_monthly"
+    rows = agg_rating_monthly(spark, root)
+    files.write_once_table(rows, table, out)
+    try:
+        files.write_once_table(rows, table, out)
+    except FileExistsError:
+        pass
+    else:
+        raise AssertionError("a second create of an existing Gold table must fail")
+    return spark.table(table)
+
+
+def gold_build(spark: SparkSession, root: str) -> DataFrame:
+    """Silver, then the Gold tables, then one reconciliation row over what was written."""
+    silver = _run_silver(spark, root)
+    out = work_dir(spark, "gold")
+    gold = jobs.run_gold(spark, silver.database, out, "gold_" + out.rsplit("-", 1)[-1])
+    return jobs.gold_reconciliation_of(spark, silver.database, gold.database)
+
+
+def sorted_jsonl_write(spark: SparkSession, root: str) -> DataFrame:
+    """The product subset published as sorted-key JSON lines; position, key and line read back."""
+    path = work_dir(spark, "products-jsonl")
+    files.write_sorted_jsonl(_product_subset(spark, root), "parent_asin", path)
+    lines = spark.read.text(path).select(F.get_json_object("value", "$.parent_asin").alias("parent_asin"),
+                                         F.col("value").alias("line"))
+    return ordering.global_position(lines, ["parent_asin"]).select("position", "parent_asin", "line")
+
+
+def report_export(spark: SparkSession, root: str) -> DataFrame:
+    """The rating distribution exported as CSV and JSON lines; the CSV read back with its types."""
+    dist = rating_distribution(spark, root)
+    out = work_dir(spark, "report")
+    files.write_report_csv(dist, out + "/csv")
+    files.write_report_json(dist, out + "/json")
+    return reports.read_report_csv(spark, out + "/csv", dist.schema)
+
+
+def bronze_review_sample(spark: SparkSession, root: str, ranges: int = 8, seed: int = 59990) -> DataFrame:
+    """Seeded byte-window sample of the review files, deduplicated and published with a manifest.
+
+    The window size adapts to the smallest data file (at most 1 MiB, at most
+    half a segment), so every segment can hold its window.
+    """
+    lines = tables.read_review_lines(spark, root)
+    smallest = jsonl.data_lines(lines).groupBy("file_name").agg(F.max(jsonl.line_end()).alias("n")) \
+        .agg(F.min("n")).first()[0]
+    range_bytes = max(1, min(1 << 20, int(smallest) // ranges // 2))
+    return jobs.run_review_sample(spark, lines, work_dir(spark, "review-sample"), ranges, range_bytes, seed)
+
+
+def local_review_clean_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tolerant JSONL ingest with NFKC cleaning; writes reviews, report and summaries."""
+    return jobs.run_local_clean(spark, tables.read_review_lines(spark, root), work_dir(spark, "local-clean"))
