@@ -173,3 +173,72 @@ def run_local_clean(spark: SparkSession, lines: DataFrame, out_root: str, catego
 
 def read_fact_back(spark: SparkSession, path: str) -> DataFrame:
     return reports.read_partitioned(spark, path, schemas.FACT_REVIEW).select(*schemas.FACT_COLUMNS)
+
+
+def run_low_rating_model(spark: SparkSession, training: DataFrame, dim: DataFrame, out_root: str) -> DataFrame:
+    """Check the input, fit and tune the low-rating model, publish bundle, predictions and reports."""
+    from revlens.operators import evaluation, models, risk
+    quality.require_columns(training, quality.TRAINING_REQUIRED, "training input")
+    quality.require_trainable(training)
+    run = models.train_low_rating_model(training)
+    run.model.save(os.path.join(out_root, "model"))
+    test = training.filter(F.col("split_name") == "test")
+    pred = models.low_rating_predictions(run.model, test)
+    files.write_predictions_csv(pred, os.path.join(out_root, "model_predictions"))
+    stored = reports.read_predictions_csv(spark, os.path.join(out_root, "model_predictions"))
+    files.write_report_json(run.report, os.path.join(out_root, "metrics"))
+    matrix = evaluation.confusion_matrix(stored, "actual_low_rating", "predicted_low_rating", [0, 1], "binary")
+    files.write_report_csv(matrix, os.path.join(out_root, "confusion_matrix"))
+    files.write_report_json(evaluation.prediction_reconciliation(stored), os.path.join(out_root, "reconciliation"))
+    files.write_report_csv(risk.product_model_risk(stored, dim), os.path.join(out_root, "product_model_risk"))
+    return stored
+
+
+def run_rating_model(spark: SparkSession, features_df: DataFrame, out_root: str) -> DataFrame:
+    """Stratified 80/20 split, five-class model, per-class report, confusion matrix and run summary."""
+    from revlens.operators import evaluation, models
+    split = splits.stratified_split(features_df, "rating").persist(StorageLevel.MEMORY_AND_DISK)
+    train = split.filter(F.col("split") == "train")
+    test = split.filter(F.col("split") == "test")
+    predict, fitted, vocabulary = models.train_rating_model(train)
+    fitted.write().save(os.path.join(out_root, "model", "classifier"))
+    vocabulary.write.parquet(os.path.join(out_root, "model", "vocabulary"))
+    pred = predict(test.select("review_id", "review_text", "rating")).select("review_id", "rating", "predicted_rating")
+    pred.write.mode("errorifexists").parquet(os.path.join(out_root, "predictions"))
+    stored = spark.read.parquet(os.path.join(out_root, "predictions"))
+    files.write_report_csv(evaluation.classification_report(stored, "rating", "predicted_rating", [1, 2, 3, 4, 5]),
+                           os.path.join(out_root, "classification_report"))
+    files.write_report_csv(evaluation.confusion_matrix(stored, "rating", "predicted_rating", [1, 2, 3, 4, 5], "rating"),
+                           os.path.join(out_root, "confusion_matrix"))
+    summary = quality.fact_integrity(features_df.select("review_id", "review_text").withColumns({
+        "parent_asin": F.lit("-"), "user_id": F.lit("-"), "rating": F.lit(1), "review_ts": F.current_timestamp()})) \
+        .select("review_rows", "distinct_review_ids", "empty_review_text") \
+        .crossJoin(evaluation.accuracy_and_macro_f1(stored, "rating", "predicted_rating"))
+    files.write_report_json(summary, os.path.join(out_root, "run_summary"))
+    split.unpersist()
+    return stored
+
+
+def run_document_quality(spark: SparkSession, labelled: DataFrame, test_size: float = 0.2) -> DataFrame:
+    """Quality classifier over labelled documents: stratified split, TF-IDF + balanced logistic model.
+
+    A further stratified fifth of the training documents serves as validation
+    for the threshold; the test documents are scored once.
+    """
+    from revlens.operators import models
+    docs = labelled.select(F.col("doc_id").cast("string").alias("review_id"), F.col("text").alias("review_text"),
+                           F.col("quality").cast("int").alias("low_rating"))
+    first = splits.stratified_split(docs, "low_rating", test_size=test_size, seed=42)
+    rest = first.filter(F.col("split") == "train").drop("split")
+    second = splits.stratified_split(rest, "low_rating", test_size=0.2, seed=43)
+    training = (second.select("review_id", "review_text", "low_rating",
+                              F.when(F.col("split") == "test", "validation").otherwise("train").alias("split_name"))
+                .unionByName(first.filter(F.col("split") == "test").select(
+                    "review_id", "review_text", "low_rating", F.lit("test").alias("split_name"))))
+    training = training.persist(StorageLevel.MEMORY_AND_DISK)
+    run = models.train_low_rating_model(training)
+    scored = run.test.select(F.col("review_id").alias("doc_id"), F.col("low_rating").alias("quality"),
+                             F.round("probability", 8).alias("probability_quality"),
+                             F.when(F.col("probability") >= run.model.threshold, 1).otherwise(0).cast("int")
+                             .alias("predicted_quality"))
+    return scored

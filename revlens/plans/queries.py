@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens import schemas
-from revlens.operators import analytics, jsonl, ordering, products, quality, reviews, splits
+from revlens.operators import analytics, features, jsonl, models, ordering, products, quality, reviews, splits
 from revlens.plans import jobs
 from revlens.session import work_dir
 from revlens.sinks import files
@@ -384,3 +384,70 @@ def bronze_review_sample(spark: SparkSession, root: str, ranges: int = 8, seed:
 def local_review_clean_job(spark: SparkSession, root: str) -> DataFrame:
     """Tolerant JSONL ingest with NFKC cleaning; writes reviews, report and summaries."""
     return jobs.run_local_clean(spark, tables.read_review_lines(spark, root), work_dir(spark, "local-clean"))
+
+
+# --- Text features and models ---------------------------------------------------
+
+def review_ngrams(spark: SparkSession, root: str) -> DataFrame:
+    """Per review of the training extract: each unigram and bigram with its count."""
+    return features.ngram_counts(model_training_extract(spark, root), "review_id", "review_text")
+
+
+def _train_rows(spark: SparkSession, root: str) -> DataFrame:
+    return model_training_extract(spark, root).filter(F.col("split_name") == "train")
+
+
+def tfidf_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """Vocabulary and inverse document frequencies fitted on train reviews only."""
+    train = _train_rows(spark, root)
+    counts = features.ngram_counts(train, "review_id", "review_text")
+    return features.fit_vocabulary(counts, train.count(), "review_id")
+
+
+def tfidf_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Sublinear, L2-normalised TF-IDF weights of every review over the fitted vocabulary."""
+    vocabulary = tfidf_vocabulary(spark, root)
+    counts = review_ngrams(spark, root)
+    return features.tfidf_weights(counts, vocabulary, "review_id").select("review_id", "term", "weight")
+
+
+def balanced_class_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Weights balancing the low-rating label on the train split."""
+    return features.class_weights(_train_rows(spark, root), "low_rating", classes=2)
+
+
+def low_rating_training_report(spark: SparkSession, root: str) -> DataFrame:
+    """Fit, tune and evaluate the low-rating classifier; one summary row."""
+    return models.train_low_rating_model(model_training_extract(spark, root)).report
+
+
+def model_roundtrip_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Save the fitted bundle, load it back and score the test split with the loaded model."""
+    training = model_training_extract(spark, root)
+    run = models.train_low_rating_model(training)
+    path = work_dir(spark, "low-rating-model")
+    run.model.save(path)
+    loaded = models.LowRatingModel.load(spark, path)
+    test = training.filter(F.col("split_name") == "test")
+    scored = loaded.probabilities(test.select("review_id", "review_text", "low_rating"))
+    return scored.select(
+        "review_id", F.round("probability", 8).alias("probability_low_rating"),
+        F.when(F.col("probability") >= loaded.threshold, 1).otherwise(0).cast("int").alias("predicted_low_rating"))
+
+
+def low_rating_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Train, tune, evaluate and publish the low-rating model and its test predictions."""
+    training = model_training_extract(spark, root)
+    return jobs.run_low_rating_model(spark, training, dim_product_build(spark, root), work_dir(spark, "low-rating-job"))
+
+
+def rating_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Five-class star-rating classifier on a stratified split of the cleaned reviews."""
+    return jobs.run_rating_model(spark, rating_model_features(spark, root), work_dir(spark, "rating-job"))
+
+
+def document_quality_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """The TF-IDF plus logistic classifier trained on labelled documents to predict quality."""
+    docs = tables.read_table(spark, root, "documents").select("doc_id", "text")
+    labels = tables.read_table(spark, root, "labels").select("doc_id", "quality")
+    return jobs.run_document_quality(spark, docs.join(labels, "doc_id"))
