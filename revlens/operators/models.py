@@ -134,11 +134,13 @@ def train_rating_model(train: DataFrame, min_df: int = 2, max_features: int = 30
     vec = features.feature_vectors(train.select(id_col, label), features.tfidf_weights(counts, vocabulary, id_col),
                                    id_col, size)
     vec = (vec.join(F.broadcast(weights), F.col(label).cast("int") == F.col("_label"))
-           .withColumn("_y", (F.col(label).cast("int") - 1).cast("double")))
+           .withColumn("_y", (F.col(label).cast("int") - 1).cast("double"))
+           .select("features", "_y", "_w").persist())
     ovr = OneVsRest(classifier=LinearSVC(maxIter=max_iter, regParam=1.0 / max(train.count(), 1),
-                                         standardization=False),
-                    featuresCol="features", labelCol="_y", weightCol="_w")
+                                         standardization=False, tol=1e-4),
+                    featuresCol="features", labelCol="_y", weightCol="_w", parallelism=5)
     fitted = ovr.fit(vec)
+    vec.unpersist()
 
     def predict(rows: DataFrame) -> DataFrame:
         c = features.ngram_counts(rows, id_col, text_col)
