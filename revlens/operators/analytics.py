@@ -77,10 +77,28 @@ def product_summary(fact: DataFrame, dim: DataFrame, min_reviews: int = 5) -> Da
 STAR_COLUMNS = ["one_star_count", "two_star_count", "three_star_count", "four_star_count", "five_star_count"]
 
 
+MONTHLY_SUM_COLUMNS = ["review_count", "rating_sum", "low_rating_count", "verified_purchase_count",
+                       "helpful_vote_count", "text_length_sum"] + STAR_COLUMNS
+
+
+def rating_monthly_sums(fact: DataFrame, keys: tuple[str, ...] = ("review_month", "review_year")) -> DataFrame:
+    """Additive monthly sums (counts and sums only), from which the Gold ratios follow.
+
+    Being additive, they can be maintained incrementally: add the sums of new
+    rows, subtract those of replaced rows.
+    """
+    stars = [F.count_if(F.col("rating") == i + 1).alias(name) for i, name in enumerate(STAR_COLUMNS)]
+    return fact.groupBy(*keys).agg(*_base_sums(), *stars).select(
+        *keys, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in MONTHLY_SUM_COLUMNS])
+
+
 def agg_rating_monthly(fact: DataFrame) -> DataFrame:
     """Gold monthly rating table (ratios to 4 decimals)."""
-    stars = [F.count_if(F.col("rating") == i + 1).alias(name) for i, name in enumerate(STAR_COLUMNS)]
-    grouped = fact.groupBy("review_month", "review_year").agg(*_base_sums(), *stars)
+    return rating_monthly_from_sums(rating_monthly_sums(fact))
+
+
+def rating_monthly_from_sums(grouped: DataFrame) -> DataFrame:
+    """The Gold monthly columns from :func:`rating_monthly_sums` rows."""
     return grouped.select(
         "review_month", "review_year", "review_count",
         round_ratio(F.col("rating_sum"), F.col("review_count"), 4).alias("average_rating"),

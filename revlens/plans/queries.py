@@ -16,6 +16,7 @@ from revlens import schemas
 from revlens.operators import analytics, features, jsonl, models, ordering, products, quality, reviews, splits
 from revlens.plans import jobs
 from revlens.session import work_dir
+from revlens.streaming import arrivals
 from revlens.sinks import files
 from revlens.sources import reports, tables
 
@@ -451,3 +452,10 @@ def document_quality_classifier(spark: SparkSession, root: str) -> DataFrame:
     docs = tables.read_table(spark, root, "documents").select("doc_id", "text")
     labels = tables.read_table(spark, root, "labels").select("doc_id", "quality")
     return jobs.run_document_quality(spark, docs.join(labels, "doc_id"))
+
+
+# --- Arrivals -----------------------------------------------------------------
+
+def late_review_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per review month of valid arrivals: how many came over 7 days late and the largest lateness."""
+    return arrivals.late_review_report(tables.read_review_updates(spark, root))
