@@ -70,6 +70,20 @@ class TrainingRun:
     test: DataFrame
 
 
+ROWS_PER_TRAINING_PARTITION = 50_000
+
+
+def _sized_for_iterations(vec: DataFrame, n_rows: int) -> DataFrame:
+    """Repartition cached training vectors to about 50,000 rows per partition.
+
+    Every solver iteration aggregates one gradient of vocabulary size per
+    partition, so many tiny partitions make each iteration slow; large
+    inputs still spread over as many partitions as they need.
+    """
+    parts = max(1, -(-n_rows // ROWS_PER_TRAINING_PARTITION))
+    return vec.repartition(parts)
+
+
 def fit_tfidf(train: DataFrame, id_col: str, text_col: str, min_df: int, max_features: int):
     n = train.count()
     counts = features.ngram_counts(train, id_col, text_col)
@@ -80,32 +94,44 @@ def fit_tfidf(train: DataFrame, id_col: str, text_col: str, min_df: int, max_fea
 def train_low_rating_model(training: DataFrame, min_df: int = 2, max_features: int = 50000, c: float = 1.0,
                            max_iter: int = 300, id_col: str = "review_id", text_col: str = "review_text",
                            label: str = TARGET, split_col: str = "split_name") -> TrainingRun:
-    """Fit on train rows, choose the threshold on validation rows, evaluate once on test rows."""
-    train = training.filter(F.col(split_col) == "train")
-    validation = training.filter(F.col(split_col) == "validation")
-    test = training.filter(F.col(split_col) == "test")
-    vocabulary, n = fit_tfidf(train, id_col, text_col, min_df, max_features)
-    size = max(vocabulary.count(), 1)
-    weights = features.class_weights(train, label, classes=2).select(F.col("label").alias(label), F.col("weight").alias("_w"))
-    counts = features.ngram_counts(train, id_col, text_col)
-    vec = features.feature_vectors(train.select(id_col, label), features.tfidf_weights(counts, vocabulary, id_col),
-                                   id_col, size)
-    vec = vec.join(F.broadcast(weights), label).withColumn("_y", F.col(label).cast("double"))
+    """Fit on train rows, choose the threshold on validation rows, evaluate once on test rows.
+
+    Texts are tokenised once for all splits; the vocabulary and class weights
+    see train rows only, and test rows are scored after the threshold is fixed.
+    """
+    rows = training.select(id_col, text_col, label, split_col).persist()
+    is_train = F.col(split_col) == "train"
+    counts = features.ngram_counts(rows, id_col, text_col).join(rows.select(id_col, split_col), id_col).persist()
+    n = rows.filter(is_train).count()
+    vocabulary = features.fit_vocabulary(counts.filter(is_train), n, id_col, min_df, max_features).persist()
+    kept_terms = vocabulary.count()
+    size = max(kept_terms, 1)
+    weights = features.tfidf_weights(counts, vocabulary, id_col)
+    vec = features.feature_vectors(rows.select(id_col, label, split_col), weights, id_col, size).persist()
+    class_w = features.class_weights(rows.filter(is_train), label, classes=2).select(
+        F.col("label").alias(label), F.col("weight").alias("_w"))
+    train_vec = (vec.filter(is_train).join(F.broadcast(class_w), label)
+                 .select("features", F.col(label).cast("double").alias("_y"), "_w"))
+    train_vec = _sized_for_iterations(train_vec, n).persist()
     lr = LogisticRegression(featuresCol="features", labelCol="_y", weightCol="_w", regParam=1.0 / (c * n),
-                            elasticNetParam=0.0, standardization=False, maxIter=max_iter, tol=1e-6, family="binomial")
-    classifier = lr.fit(vec)
+                            elasticNetParam=0.0, standardization=False, maxIter=max_iter, tol=1e-4, family="binomial")
+    classifier = lr.fit(train_vec)
+    train_vec.unpersist()
     model = LowRatingModel(vocabulary, classifier, 0.5, label, id_col, text_col)
-    val_scored = model.probabilities(validation.select(id_col, text_col, label)).persist()
+    scored = (classifier.transform(vec.filter(~is_train))
+              .withColumn("probability", vector_to_array("probability")[1])
+              .select(id_col, label, split_col, "probability").persist())
+    val_scored = scored.filter(F.col(split_col) == "validation")
+    test_scored = scored.filter(F.col(split_col) == "test")
     sweep = evaluation.threshold_sweep(val_scored, label, "probability")
     chosen = evaluation.select_threshold(sweep).first()
     model.threshold = float(chosen["threshold"])
-    test_scored = model.probabilities(test.select(id_col, text_col, label)).persist()
     metrics = evaluation.binary_metrics(test_scored, model.threshold, label, "probability")
-    counts_row = training.agg(*[F.count_if(F.col(split_col) == s).alias(f"{s}_rows")
-                                for s in ["train", "validation", "test"]])
+    counts_row = rows.agg(*[F.count_if(F.col(split_col) == s).alias(f"{s}_rows")
+                            for s in ["train", "validation", "test"]])
     report = counts_row.crossJoin(metrics).select(
         "train_rows", "validation_rows", "test_rows",
-        F.lit(size if vocabulary.count() else 0).cast("bigint").alias("vocabulary_size"),
+        F.lit(kept_terms).cast("bigint").alias("vocabulary_size"),
         F.lit(model.threshold).alias("threshold"), F.lit(float(chosen["f1"])).alias("validation_f1"),
         F.col("accuracy").alias("test_accuracy"), F.col("precision").alias("test_precision"),
         F.col("recall").alias("test_recall"), F.col("f1").alias("test_f1"),
@@ -135,7 +161,8 @@ def train_rating_model(train: DataFrame, min_df: int = 2, max_features: int = 30
                                    id_col, size)
     vec = (vec.join(F.broadcast(weights), F.col(label).cast("int") == F.col("_label"))
            .withColumn("_y", (F.col(label).cast("int") - 1).cast("double"))
-           .select("features", "_y", "_w").persist())
+           .select("features", "_y", "_w"))
+    vec = _sized_for_iterations(vec, train.count()).persist()
     ovr = OneVsRest(classifier=LinearSVC(maxIter=max_iter, regParam=1.0 / max(train.count(), 1),
                                          standardization=False, tol=1e-4),
                     featuresCol="features", labelCol="_y", weightCol="_w", parallelism=5)
