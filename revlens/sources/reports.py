@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from revlens import schemas
-from revlens.sinks.files import list_file_names
+from revlens.sinks.files import CSV_NULL, list_file_names
 
 IGNORED_PREFIXES = ("_", ".")
 IGNORED_SUFFIXES = (".manifest", ".metadata", ".crc")
@@ -15,12 +15,13 @@ IGNORED_SUFFIXES = (".manifest", ".metadata", ".crc")
 def read_predictions_csv(spark: SparkSession, path: str) -> DataFrame:
     """The typed prediction table from CSV written by ``write_predictions_csv``."""
     return (spark.read.schema(schemas.MODEL_PREDICTIONS).option("header", True).option("sep", ",")
-            .option("quote", '"').option("escape", "\\").option("multiLine", True).csv(path))
+            .option("quote", '"').option("escape", "\\").option("multiLine", True)
+            .option("nullValue", CSV_NULL).csv(path))
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return (spark.read.schema(schema).option("header", True).option("escape", "\\")
-            .option("multiLine", True).csv(path))
+            .option("multiLine", True).option("nullValue", CSV_NULL).csv(path))
 
 
 def read_report_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -37,8 +37,20 @@ def root():
 
 @pytest.fixture(scope="session")
 def odd_root():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "..", "odd") if not os.path.isdir(
-        os.path.join(os.environ["TEST_DATA_DIR"], "odd")) else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return data_root("odd")
+
+
+RAW_REVIEW_COLUMNS = ("line_no long, category string, rating string, title string, text string, asin string, "
+                      "parent_asin string, user_id string, timestamp string, helpful_vote string, "
+                      "verified_purchase string")
+
+
+def raw_review(line_no, rating="5.0", title="Great", text="Works well", asin="VARIANT1", parent_asin="PARENT1",
+               user_id="USER1", timestamp="1700000000000", helpful_vote="2", verified="true",
+               category="Electronics"):
+    """One raw review row; the defaults are the example review (made up for the tests)."""
+    return (line_no, category, rating, title, text, asin, parent_asin, user_id, timestamp, helpful_vote, verified)
 
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
