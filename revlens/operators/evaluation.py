@@ -14,14 +14,11 @@ from pyspark.sql import functions as F
 
 from revlens.functions.numeric import round_ratio
 from revlens.operators.ordering import prefix_sums
+from revlens.operators.rows import side_by_side
 
 GRID_LOW, GRID_HIGH = 5, 95  # candidate thresholds 0.05 .. 0.95 in steps of 0.01
 
 
-def _grid(spark):
-    return spark.range(GRID_LOW, GRID_HIGH + 1).select(F.col("id").alias("j"))
-
-
 def _grid_index(score: Column) -> Column:
     """Largest j in 0..100 with score >= j/100 (as doubles), clamped to the grid.
 
@@ -49,14 +46,17 @@ def threshold_sweep(scored: DataFrame, label: str = "label", score: str = "score
     """
     hist = (scored.select(_grid_index(F.col(score)).alias("k"), F.col(label).cast("int").alias("y"))
             .groupBy("k").agg(F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") != 1).alias("neg")))
-    totals = hist.agg(F.coalesce(F.sum("pos"), F.lit(0)).alias("P"), F.coalesce(F.sum("neg"), F.lit(0)).alias("N"))
-    grid = _grid(scored.sparkSession)
-    counts = (grid.crossJoin(F.broadcast(hist)).groupBy("j").agg(
-        F.coalesce(F.sum(F.when(F.col("k") >= F.col("j"), F.col("pos"))), F.lit(0)).alias("tp"),
-        F.coalesce(F.sum(F.when(F.col("k") >= F.col("j"), F.col("neg"))), F.lit(0)).alias("fp")))
-    full = grid.join(counts, "j", "left").crossJoin(F.broadcast(totals)).select(
-        "j", F.coalesce("tp", F.lit(0)).cast("bigint").alias("tp"), F.coalesce("fp", F.lit(0)).cast("bigint").alias("fp"),
-        "P", "N")
+    # Buckets GRID_LOW - 1 .. GRID_HIGH; a threshold's positives are the rows of its bucket and above,
+    # a suffix sum over this grid-sized table.
+    buckets = scored.sparkSession.range(GRID_LOW - 1, GRID_HIGH + 1).select(F.col("id").cast("int").alias("k"))
+    full = buckets.join(F.broadcast(hist), "k", "left").select(
+        "k", F.coalesce("pos", F.lit(0)).alias("pos"), F.coalesce("neg", F.lit(0)).alias("neg"))
+    above = Window.orderBy(F.desc("k")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    every = Window.partitionBy()
+    full = full.select(
+        F.col("k").alias("j"), F.sum("pos").over(above).cast("bigint").alias("tp"),
+        F.sum("neg").over(above).cast("bigint").alias("fp"),
+        F.sum("pos").over(every).alias("P"), F.sum("neg").over(every).alias("N")).filter(F.col("j") >= GRID_LOW)
     out = full.select(
         (F.col("j").cast("decimal(5,2)") / 100).cast("decimal(3,2)").alias("threshold_exact"),
         "tp", "fp", (F.col("P") - F.col("tp")).cast("bigint").alias("fn"),
@@ -143,7 +143,7 @@ def binary_metrics(scored: DataFrame, threshold: float | Column, label: str = "l
     tp, fp, fn, tn = (F.col(c) for c in ["true_positive", "false_positive", "false_negative", "true_negative"])
     rows = F.col("rows")
     majority = F.greatest(F.col("actual_positive_rows"), rows - F.col("actual_positive_rows"))
-    return cells.crossJoin(auc).select(
+    return side_by_side(cells, auc).select(
         "rows", "actual_positive_rows", "predicted_positive_rows",
         round_ratio(tp + tn, rows, 6).alias("accuracy"),
         F.coalesce(round_ratio(tp, tp + fp, 6), zero).alias("precision"),

@@ -32,13 +32,16 @@ def terms_of(tok) -> F.Column:
     return F.concat(tok, bigrams)
 
 
-def ngram_counts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per (id, term) with ``tf``, the term's occurrences in that text."""
-    exploded = df.select(F.col(id_col), F.explode(terms_of(tokens(F.col(text_col)))).alias("term"))
-    return exploded.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
+def ngram_counts(df: DataFrame, id_col: str, text_col: str, carry: list[str] | tuple = ()) -> DataFrame:
+    """One row per (id, term) with ``tf``, the term's occurrences in that text.
+
+    ``carry`` columns (functions of the id, such as its split) ride along.
+    """
+    exploded = df.select(F.col(id_col), *carry, F.explode(terms_of(tokens(F.col(text_col)))).alias("term"))
+    return exploded.groupBy(id_col, *carry, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def fit_vocabulary(train_counts: DataFrame, n_docs: int, id_col: str, min_df: int = 2,
+def fit_vocabulary(train_counts: DataFrame, n_docs: int | DataFrame, id_col: str, min_df: int = 2,
                    max_features: int = 50000) -> DataFrame:
     """Terms with ``df >= min_df`` ranked by total count, then term; top ``max_features``.
 
@@ -49,7 +52,10 @@ def fit_vocabulary(train_counts: DataFrame, n_docs: int, id_col: str, min_df: in
     stats = train_counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total_count"))
     kept = (stats.filter(F.col("df") >= min_df)
             .orderBy(F.desc("total_count"), F.asc("term")).limit(max_features))
-    idf = F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df"))) + 1.0
+    if isinstance(n_docs, DataFrame):
+        n_docs = int(n_docs.first()["n"])
+    n = F.lit(n_docs)
+    idf = F.log((F.lit(1.0) + n) / (F.lit(1.0) + F.col("df"))) + 1.0
     w = Window.orderBy("term")
     return kept.select("term", (F.row_number().over(w) - 1).cast("int").alias("term_index"),
                        F.col("df").cast("bigint").alias("df"), F.col("total_count").cast("bigint").alias("total_count"),

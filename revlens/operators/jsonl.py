@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.jsonl import parse_review_line
 from revlens.operators.dedup import keep_first
+from revlens.operators.rows import side_by_side
 from revlens.schemas import REVIEW_TEXT_FIELDS
 
 DATA_FILE_SUFFIX = ".jsonl"
@@ -95,7 +96,7 @@ def sample_manifest(parsed: DataFrame, saved: DataFrame, parameters: str) -> Dat
         *[F.coalesce(F.sum(_digest_chunk(i)), F.lit(0).cast("decimal(38,0)")).alias(f"_d{i}") for i in range(4)])
     digest = F.concat(*[F.lpad(F.lower(F.conv(F.pmod(F.col(f"_d{i}"), mod).cast("string"), 10, 16)), 15, "0")
                         for i in range(4)])
-    return raw.crossJoin(sums).select(
+    return side_by_side(raw, sums).select(
         "raw_rows", "saved_rows", (F.col("raw_rows") - F.col("saved_rows")).alias("duplicate_rows_removed"),
         "saved_bytes", digest.alias("content_digest"),
         F.current_timestamp().alias("created_at"), F.lit(parameters).alias("parameters"))
@@ -126,10 +127,9 @@ def segment_windows(lines: DataFrame, ranges: int, range_bytes: int, seed: int)
     if ranges < 1:
         raise ValueError("ranges must be at least 1")
     sizes = data_lines(lines).groupBy("file_name").agg(F.max(line_end()).alias("file_bytes"))
-    spark = lines.sparkSession
-    segs = spark.range(ranges).select(F.col("id").alias("segment"))
     width = F.call_function("div", F.col("file_bytes"), F.lit(ranges))
-    win = sizes.crossJoin(F.broadcast(segs)).withColumn("width", width)
+    win = sizes.withColumn("segment", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(ranges - 1).cast("bigint")))) \
+        .withColumn("width", width)
     seg_start = F.col("segment") * F.col("width")
     seg_len = F.when(F.col("segment") == ranges - 1, F.col("file_bytes") - seg_start).otherwise(F.col("width"))
     slack = seg_len - range_bytes + 1

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import evaluation, features
+from revlens.operators.rows import side_by_side
 
 TARGET = "low_rating"
 
@@ -129,7 +130,7 @@ def train_low_rating_model(training: DataFrame, min_df: int = 2, max_features: i
     metrics = evaluation.binary_metrics(test_scored, model.threshold, label, "probability")
     counts_row = rows.agg(*[F.count_if(F.col(split_col) == s).alias(f"{s}_rows")
                             for s in ["train", "validation", "test"]])
-    report = counts_row.crossJoin(metrics).select(
+    report = side_by_side(counts_row, metrics).select(
         "train_rows", "validation_rows", "test_rows",
         F.lit(kept_terms).cast("bigint").alias("vocabulary_size"),
         F.lit(model.threshold).alias("threshold"), F.lit(float(chosen["f1"])).alias("validation_f1"),

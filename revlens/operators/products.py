@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from revlens.functions import parse, text
 from revlens.functions.numeric import safe_fraction
 from revlens.operators.dedup import keep_first
+from revlens.operators.rows import side_by_side
 from revlens.schemas import DIM_COLUMNS, PRODUCT_FIELD_NAMES
 
 SCAN_ORDER = ["shard", "shard_row"]
@@ -143,20 +144,27 @@ def duplicate_conflicts(raw_products: DataFrame, keys: DataFrame) -> DataFrame:
         F.count_if(~is_first).alias("duplicate_keys"),
         F.count_if(~is_first & (F.col("_digest") != F.col("_first._digest"))).alias("conflicting_duplicates"))
     source = raw_products.agg(F.count(F.lit(1)).alias("source_rows"))
-    return source.crossJoin(stats).select("source_rows", "matched_rows", "duplicate_keys", "conflicting_duplicates")
+    return side_by_side(source, stats).select("source_rows", "matched_rows", "duplicate_keys", "conflicting_duplicates")
 
 
-def key_coverage(counts: DataFrame, raw_products: DataFrame, missing_key_rows) -> DataFrame:
-    """Coverage of review keys by raw product keys, by distinct key and weighted by reviews."""
+def key_coverage(keys: DataFrame, raw_products: DataFrame) -> DataFrame:
+    """Coverage of review keys by raw product keys, by distinct key and weighted by reviews.
+
+    ``keys`` holds one (possibly NULL) trimmed key per review row; the NULL
+    group of the per-key counts gives the rows without a usable key.
+    """
+    counts = keys.groupBy("parent_asin").agg(F.count(F.lit(1)).alias("review_count"))
     product_keys = raw_products.select("parent_asin").distinct().withColumn("_matched", F.lit(True))
     joined = counts.join(product_keys, "parent_asin", "left")
-    matched = F.col("_matched").isNotNull()
+    has_key = F.col("parent_asin").isNotNull()
+    matched = has_key & F.col("_matched").isNotNull()
     agg = joined.agg(
-        F.count(F.lit(1)).alias("distinct_review_keys"),
+        F.count_if(has_key).alias("distinct_review_keys"),
         F.count_if(matched).alias("matched_keys"),
-        F.coalesce(F.sum("review_count"), F.lit(0)).cast("bigint").alias("review_rows_with_key"),
-        F.coalesce(F.sum(F.when(matched, F.col("review_count"))), F.lit(0)).cast("bigint").alias("matched_review_rows"))
-    return agg.crossJoin(missing_key_rows).select(
+        F.coalesce(F.sum(F.when(has_key, F.col("review_count"))), F.lit(0)).cast("bigint").alias("review_rows_with_key"),
+        F.coalesce(F.sum(F.when(matched, F.col("review_count"))), F.lit(0)).cast("bigint").alias("matched_review_rows"),
+        F.coalesce(F.sum(F.when(~has_key, F.col("review_count"))), F.lit(0)).cast("bigint").alias("missing_key_rows"))
+    return agg.select(
         "distinct_review_keys", "matched_keys",
         (F.col("distinct_review_keys") - F.col("matched_keys")).alias("unmatched_keys"),
         "review_rows_with_key", "matched_review_rows", "missing_key_rows",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.numeric import pct, round_ratio
 from revlens.operators import analytics
+from revlens.operators.rows import side_by_side
 from revlens.operators.splits import SPLIT_NAMES
 
 
@@ -73,7 +74,7 @@ def ingest_quality_report(cleaned: DataFrame, fact: DataFrame) -> DataFrame:
     histogram = (fact.groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
                  .agg(F.map_from_entries(F.array_sort(F.collect_list(
                      F.struct(F.col("rating").cast("string"), F.col("n"))))).alias("rating_distribution")))
-    return inputs.crossJoin(outputs).crossJoin(histogram).select(
+    return side_by_side(inputs, outputs, histogram).select(
         "input_rows", "valid_rows_before_deduplication", "output_rows",
         "invalid_rating_rows", "empty_text_rows", "missing_parent_asin_rows", "missing_user_id_rows",
         "invalid_timestamp_rows",
@@ -133,7 +134,7 @@ def gold_reconciliation(fact: DataFrame, rating_monthly: DataFrame, product_mont
         F.count_if(F.col("split_name") == "validation").alias("validation_rows"),
         F.count_if(F.col("split_name") == "test").alias("test_rows"))
     leak = split_leakage(training).agg(F.count(F.lit(1)).alias("users_in_multiple_splits"))
-    return f.crossJoin(r).crossJoin(p).crossJoin(t).crossJoin(leak).select(
+    return side_by_side(f, r, p, t, leak).select(
         "fact_rows", "rating_aggregate_review_rows", "rating_star_count_rows", "product_aggregate_review_rows",
         "training_rows", "distinct_training_review_ids", "missing_training_fields", "invalid_low_rating_labels",
         "users_in_multiple_splits", "train_rows", "validation_rows", "test_rows")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from revlens import schemas
 from revlens.operators import analytics, jsonl, products, quality, reviews, splits
+from revlens.operators.rows import side_by_side
 from revlens.sinks import catalog, files
 from revlens.sources import reports, tables
 
@@ -120,11 +121,9 @@ def run_product_subset(spark: SparkSession, raw_root: str, out_root: str) -> Dat
     keys = products.review_keys(tables.read_raw_reviews(spark, raw_root))
     subset = products.product_subset(raw_products, keys)
     files.write_sorted_jsonl(subset, "parent_asin", os.path.join(out_root, "products.jsonl"))
-    counts = products.key_counts(keys)
-    missing = keys.agg(F.count_if(F.col("parent_asin").isNull()).alias("missing_key_rows"))
     reports_dir = os.path.join(out_root, "reports")
     files.write_report_json(products.duplicate_conflicts(raw_products, keys), os.path.join(reports_dir, "manifest"))
-    files.write_report_json(products.key_coverage(counts, raw_products, missing), os.path.join(reports_dir, "coverage"))
+    files.write_report_json(products.key_coverage(keys, raw_products), os.path.join(reports_dir, "coverage"))
     files.write_report_json(products.missing_field_profile(subset), os.path.join(reports_dir, "missing_fields"))
     files.write_report_json(products.product_value_profile(subset), os.path.join(reports_dir, "value_profile"))
     return subset
@@ -212,8 +211,8 @@ def run_rating_model(spark: SparkSession, features_df: DataFrame, out_root: str)
                            os.path.join(out_root, "confusion_matrix"))
     summary = quality.fact_integrity(features_df.select("review_id", "review_text").withColumns({
         "parent_asin": F.lit("-"), "user_id": F.lit("-"), "rating": F.lit(1), "review_ts": F.current_timestamp()})) \
-        .select("review_rows", "distinct_review_ids", "empty_review_text") \
-        .crossJoin(evaluation.accuracy_and_macro_f1(stored, "rating", "predicted_rating"))
+        .select("review_rows", "distinct_review_ids", "empty_review_text")
+    summary = side_by_side(summary, evaluation.accuracy_and_macro_f1(stored, "rating", "predicted_rating"))
     files.write_report_json(summary, os.path.join(out_root, "run_summary"))
     split.unpersist()
     return stored

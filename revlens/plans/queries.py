@@ -281,9 +281,7 @@ def product_duplicate_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def product_key_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Coverage of trimmed review keys by raw product keys."""
-    keys = _review_keys(spark, root)
-    missing = keys.agg(F.count_if(F.col("parent_asin").isNull()).alias("missing_key_rows"))
-    return products.key_coverage(products.key_counts(keys), tables.read_raw_products(spark, root), missing)
+    return products.key_coverage(_review_keys(spark, root), tables.read_raw_products(spark, root))
 
 
 def unmatched_product_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -398,17 +396,30 @@ def _train_rows(spark: SparkSession, root: str) -> DataFrame:
     return model_training_extract(spark, root).filter(F.col("split_name") == "train")
 
 
+def _split_counts(spark: SparkSession, root: str) -> DataFrame:
+    training = model_training_extract(spark, root).select("review_id", "review_text", "split_name")
+    return features.ngram_counts(training, "review_id", "review_text", carry=["split_name"])
+
+
+def _train_count(spark: SparkSession, root: str) -> DataFrame:
+    return _train_rows(spark, root).agg(F.count(F.lit(1)).alias("n"))
+
+
 def tfidf_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Vocabulary and inverse document frequencies fitted on train reviews only."""
-    train = _train_rows(spark, root)
-    counts = features.ngram_counts(train, "review_id", "review_text")
-    return features.fit_vocabulary(counts, train.count(), "review_id")
+    counts = _split_counts(spark, root).filter(F.col("split_name") == "train")
+    return features.fit_vocabulary(counts, _train_count(spark, root), "review_id")
 
 
 def tfidf_weights(spark: SparkSession, root: str) -> DataFrame:
-    """Sublinear, L2-normalised TF-IDF weights of every review over the fitted vocabulary."""
-    vocabulary = tfidf_vocabulary(spark, root)
-    counts = review_ngrams(spark, root)
+    """Sublinear, L2-normalised TF-IDF weights of every review over the fitted vocabulary.
+
+    Texts are tokenised once: the vocabulary is fitted on the train rows of
+    the same n-gram table that is then weighted.
+    """
+    counts = _split_counts(spark, root)
+    vocabulary = features.fit_vocabulary(counts.filter(F.col("split_name") == "train"), _train_count(spark, root),
+                                         "review_id")
     return features.tfidf_weights(counts, vocabulary, "review_id").select("review_id", "term", "weight")
 
 

@@ -18,22 +18,36 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields fewer splits than cores.
+
+    A small table stored as one Parquet row group scans in a single task,
+    which would leave the CPU-heavy cleaning on one core.  A large table
+    scans in far more splits than there are cores and is left untouched, so
+    no extra shuffle is added where the data is big.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(schemas.RAW_REVIEWS).parquet(table_path(root, "raw_reviews"))
+    return spread(spark.read.schema(schemas.RAW_REVIEWS).parquet(table_path(root, "raw_reviews")))
 
 
 def read_review_updates(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(schemas.REVIEW_UPDATES).parquet(table_path(root, "review_updates"))
+    return spread(spark.read.schema(schemas.REVIEW_UPDATES).parquet(table_path(root, "review_updates")))
 
 
 def read_raw_products(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(schemas.RAW_PRODUCTS).parquet(table_path(root, "raw_products"))
+    return spread(spark.read.schema(schemas.RAW_PRODUCTS).parquet(table_path(root, "raw_products")))
 
 
 def read_review_lines(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(schemas.REVIEW_JSONL).parquet(table_path(root, "review_jsonl"))
+    return spread(spark.read.schema(schemas.REVIEW_JSONL).parquet(table_path(root, "review_jsonl")))
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Any other input table, with its stored schema."""
-    return spark.read.parquet(table_path(root, name))
+    return spread(spark.read.parquet(table_path(root, name)))
