@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,22 +53,19 @@ def publish_atomically(spark: SparkSession, write, final_path: str) -> str:
     return final_path
 
 
-def write_counted(df: DataFrame, writer_fn, name: str) -> int:
-    """Run ``writer_fn(observed_df)`` and return the number of rows written."""
-    obs = Observation(name)
-    writer_fn(df.observe(obs, F.count(F.lit(1)).alias("rows")))
-    return int(obs.get["rows"])
-
-
 def write_fact(fact: DataFrame, path: str, mode: str = "overwrite") -> int:
-    """The review fact as Parquet partitioned by category and review_year; returns rows written."""
-    return write_counted(fact, lambda d: d.write.mode(mode).partitionBy("category", "review_year").parquet(path),
-                         "fact_review_rows")
+    """The review fact as Parquet partitioned by category and review_year; returns rows written.
+
+    The count reads only Parquet footers of what was written.
+    """
+    fact.write.mode(mode).partitionBy("category", "review_year").parquet(path)
+    return fact.sparkSession.read.parquet(path).count()
 
 
 def write_dim(dim: DataFrame, path: str, mode: str = "overwrite") -> int:
     """The product dimension as one unpartitioned Parquet table; returns rows written."""
-    return write_counted(dim, lambda d: d.write.mode(mode).parquet(path), "dim_product_rows")
+    dim.write.mode(mode).parquet(path)
+    return dim.sparkSession.read.parquet(path).count()
 
 
 def write_once_table(df: DataFrame, table: str, path: str, partition_by: Sequence[str] = ()) -> None:
