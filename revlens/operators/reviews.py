@@ -26,6 +26,7 @@ def clean_reviews(raw: DataFrame, unicode: bool = False, keep_millis: bool = Fal
     ``unicode=True`` puts title and text in NFKC form first and treats all
     Unicode white space as white space; ``keep_millis=True`` keeps the
     milliseconds of ``review_ts``.  The epoch milliseconds always feed the id.
+    Three projections: parsed fields, then the composed text, then flags and id.
     """
     title, body = F.col("title"), F.col("text")
     if unicode:
@@ -33,40 +34,42 @@ def clean_reviews(raw: DataFrame, unicode: bool = False, keep_millis: bool = Fal
     ms = parse.parse_epoch_ms(F.col("timestamp"))
     instant = F.timestamp_millis(ms)
     review_ts = instant if keep_millis else F.date_trunc("second", instant)
-    df = raw.select(
-        "*",
+    replaced = {"asin", "parent_asin", "user_id", "rating", "helpful_vote", "verified_purchase"}
+    passthrough = [c for c in raw.columns if c not in replaced]
+    parsed = raw.select(
+        *passthrough,
         text.collapse_whitespace(title, unicode).alias("title_clean"),
         text.collapse_whitespace(body, unicode).alias("text_clean"),
-        F.trim("asin").alias("_asin"),
-        F.trim("parent_asin").alias("_parent_asin"),
-        F.trim("user_id").alias("_user_id"),
-        parse.parse_rating(F.col("rating")).alias("_rating"),
+        F.trim("asin").alias("asin"),
+        F.trim("parent_asin").alias("parent_asin"),
+        F.trim("user_id").alias("user_id"),
+        parse.parse_rating(F.col("rating")).alias("rating"),
         ms.alias("epoch_ms"),
         review_ts.alias("review_ts"),
-        parse.parse_helpful_vote(F.col("helpful_vote")).alias("_helpful_vote"),
-        parse.parse_flag(F.col("verified_purchase")).alias("_verified_purchase"),
+        parse.parse_helpful_vote(F.col("helpful_vote")).alias("helpful_vote"),
+        parse.parse_flag(F.col("verified_purchase")).alias("verified_purchase"),
     )
-    df = df.withColumn("review_text", text.compose_review_text(F.col("title_clean"), F.col("text_clean")))
-    df = (df.drop("asin", "parent_asin", "user_id", "rating", "helpful_vote", "verified_purchase")
-          .withColumnsRenamed({"_asin": "asin", "_parent_asin": "parent_asin", "_user_id": "user_id",
-                               "_rating": "rating", "_helpful_vote": "helpful_vote",
-                               "_verified_purchase": "verified_purchase"}))
-    df = df.withColumns({
-        "review_month": F.date_format("review_ts", "yyyy-MM"),
-        "review_year": F.year("review_ts").cast("smallint"),
-        "text_length": F.length("review_text").cast("int"),
+    composed = parsed.select("*", text.compose_review_text(F.col("title_clean"), F.col("text_clean")).alias("review_text"))
+    flags = {
         "valid_rating": F.col("rating").isNotNull(),
         "valid_timestamp": F.col("epoch_ms").isNotNull(),
         "has_text": F.length("review_text") > 0,
         "has_parent_asin": F.coalesce(F.length("parent_asin") > 0, F.lit(False)),
         "has_user_id": F.coalesce(F.length("user_id") > 0, F.lit(False)),
-    })
-    is_valid = F.lit(True)
-    for flag in RULE_FLAGS:
-        is_valid = is_valid & F.col(flag)
-    df = df.withColumn("is_valid", is_valid)
-    return df.withColumn("review_id", F.when(F.col("is_valid"), hashing.review_id(
-        F.col("user_id"), F.col("parent_asin"), F.col("epoch_ms"), F.col("review_text"))))
+    }
+    is_valid = flags["valid_rating"]
+    for flag in RULE_FLAGS[1:]:
+        is_valid = is_valid & flags[flag]
+    rid = hashing.review_id(F.col("user_id"), F.col("parent_asin"), F.col("epoch_ms"), F.col("review_text"))
+    return composed.select(
+        "*",
+        F.date_format("review_ts", "yyyy-MM").alias("review_month"),
+        F.year("review_ts").cast("smallint").alias("review_year"),
+        F.length("review_text").cast("int").alias("text_length"),
+        *[expr.alias(name) for name, expr in flags.items()],
+        is_valid.alias("is_valid"),
+        F.when(is_valid, rid).alias("review_id"),
+    )
 
 
 def valid_reviews(raw: DataFrame, unicode: bool = False, keep_millis: bool = False) -> DataFrame:
