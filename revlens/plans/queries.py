@@ -434,7 +434,11 @@ def low_rating_training_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_roundtrip_scoring(spark: SparkSession, root: str) -> DataFrame:
-    """Save the fitted bundle, load it back and score the test split with the loaded model."""
+    """Save the fitted bundle, load it back and score the test split with the loaded model.
+
+    Fails unless every loaded probability equals the in-memory one within
+    1e-12 and every thresholded label is identical.
+    """
     training = model_training_extract(spark, root)
     run = models.train_low_rating_model(training)
     path = work_dir(spark, "low-rating-model")
@@ -442,9 +446,18 @@ def model_roundtrip_scoring(spark: SparkSession, root: str) -> DataFrame:
     loaded = models.LowRatingModel.load(spark, path)
     test = training.filter(F.col("split_name") == "test")
     scored = loaded.probabilities(test.select("review_id", "review_text", "low_rating"))
-    return scored.select(
-        "review_id", F.round("probability", 8).alias("probability_low_rating"),
+    out = scored.select(
+        "review_id", F.col("probability").alias("_p"), F.round("probability", 8).alias("probability_low_rating"),
         F.when(F.col("probability") >= loaded.threshold, 1).otherwise(0).cast("int").alias("predicted_low_rating"))
+    out = out.persist()
+    before = run.test.select("review_id", F.col("probability").alias("_q"))
+    check = out.join(before, "review_id", "full_outer").agg(
+        F.max(F.abs(F.col("_p") - F.col("_q"))).alias("diff"),
+        F.count_if(F.col("_p").isNull() | F.col("_q").isNull()).alias("unmatched"),
+        F.count_if((F.col("_p") >= loaded.threshold) != (F.col("_q") >= run.model.threshold)).alias("flips")).first()
+    if check["unmatched"] or check["flips"] or (check["diff"] or 0.0) > 1e-12 or loaded.threshold != run.model.threshold:
+        raise AssertionError(f"loaded model scores differ from the fitted model: {check.asDict()}")
+    return out.drop("_p")
 
 
 def low_rating_model_job(spark: SparkSession, root: str) -> DataFrame:
