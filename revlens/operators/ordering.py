@@ -7,9 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.session import checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder.
+
+    The range-partitioned rows feed two branches (per-partition totals and
+    the rows themselves).  Re-evaluating the range exchange per branch could
+    sample different range bounds and number partitions differently, so the
+    partitioned rows are written once and both branches read them.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "position",
                     partitions: int | None = None) -> DataFrame:
     """Add the 1-based rank of every row in ``order`` (which must be a total order).
@@ -17,15 +31,16 @@ def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "p
     The rows are range-partitioned and sorted within partitions; each row's
     index inside its partition comes from ``monotonically_increasing_id`` and
     the partition offsets from a per-partition count table (one row per
-    partition, broadcast).  No window sees all rows.
+    partition, broadcast).  No window sees all rows.  The numbered rows are
+    checkpointed once so that counts and rows come from the same partitioning.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     sorted_df = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
     mid = F.monotonically_increasing_id()
-    tagged = sorted_df.withColumn("_mid", mid).withColumns({
+    tagged = _materialize(sorted_df.withColumn("_mid", mid).withColumns({
         "_part": F.shiftright(F.col("_mid"), _LOCAL_BITS),
-        "_local": F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))})
+        "_local": F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))}))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_off"))
     return (tagged.join(F.broadcast(offsets), "_part")
@@ -60,7 +75,7 @@ def prefix_sums(df: DataFrame, order: Sequence[str], columns: Sequence[str], par
     offsets.  ``order`` must be unique per row.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = _materialize(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))
     totals = ranged.groupBy("_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in columns])
     w_tot = Window.orderBy("_pid")
     offsets = totals.select("_pid", *[(F.sum(f"_t_{c}").over(w_tot) - F.col(f"_t_{c}")).alias(f"_o_{c}")
