@@ -184,3 +184,40 @@ def approx_text_length_quantiles(fact: DataFrame, accuracy: int = 10000) -> Data
             .select("rating", "review_count",
                     F.col("q")[0].cast("int").alias("p50_text_length"),
                     F.col("q")[1].cast("int").alias("p90_text_length")))
+
+
+def reviewer_activity_profile(fact: DataFrame) -> DataFrame:
+    """Per reviewer: reviews, low-rating share, verified share, distinct products and active period.
+
+    A reviewer with very many reviews is combined map-side like any other key;
+    the distinct-product count aggregates (reviewer, product) pairs first.
+    """
+    grouped = fact.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("review_count"),
+        F.count_if(_is_low()).alias("low_rating_count"),
+        F.count_if(_verified()).alias("verified_count"),
+        F.count_distinct("parent_asin").alias("distinct_products"),
+        F.min("review_ts").alias("first_review_ts"),
+        F.max("review_ts").alias("last_review_ts"))
+    return grouped.select(
+        "user_id", "review_count", "low_rating_count",
+        pct(F.col("low_rating_count"), F.col("review_count"), 2).alias("low_rating_pct"),
+        pct(F.col("verified_count"), F.col("review_count"), 2).alias("verified_pct"),
+        "distinct_products", "first_review_ts", "last_review_ts")
+
+
+def product_review_velocity(fact: DataFrame) -> DataFrame:
+    """Per product and month with reviews: the month's reviews and the mean over it and the two
+    calendar months before (months without reviews count as zero), to flag review bursts.
+
+    The window runs over already aggregated product-month rows.
+    """
+    monthly = fact.groupBy("parent_asin", "review_month").agg(F.count(F.lit(1)).alias("review_count"))
+    month_index = (F.substring("review_month", 1, 4).cast("int") * 12 + F.substring("review_month", 6, 2).cast("int"))
+    w = Window.partitionBy("parent_asin").orderBy("_m").rangeBetween(-2, 0)
+    return (monthly.withColumn("_m", month_index)
+            .select("parent_asin", "review_month", "review_count",
+                    F.sum("review_count").over(w).alias("_three"))
+            .select("parent_asin", "review_month", "review_count",
+                    round_ratio(F.col("_three"), F.lit(3), 4).alias("rolling_3m_mean"),
+                    (F.col("review_count") * 3 > F.col("_three") * 2).alias("burst")))

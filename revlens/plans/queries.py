@@ -483,3 +483,15 @@ def document_quality_classifier(spark: SparkSession, root: str) -> DataFrame:
 def late_review_report(spark: SparkSession, root: str) -> DataFrame:
     """Per review month of valid arrivals: how many came over 7 days late and the largest lateness."""
     return arrivals.late_review_report(tables.read_review_updates(spark, root))
+
+
+# --- Further review analytics -------------------------------------------------------
+
+def reviewer_activity_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per Electronics reviewer: volume, low-rating and verified shares, products and active period."""
+    return analytics.reviewer_activity_profile(_fact(spark, root))
+
+
+def product_review_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Per Electronics product-month: reviews, rolling three-month mean and a burst flag."""
+    return analytics.product_review_velocity(_fact(spark, root))
