@@ -62,11 +62,6 @@ def nfkc(values: pd.Series) -> pd.Series:
 
 
 def _fold(value: str) -> str:
+    """Lower-case, NFKD-decompose and drop every combining character."""
     decomposed = unicodedata.normalize("NFKD", value.lower())
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-
-
-@F.pandas_udf(StringType())
-def fold_for_tokens(values: pd.Series) -> pd.Series:
-    """Lower-case, NFKD-decompose and drop every combining character ('Café' -> 'cafe')."""
-    return values.map(lambda v: _fold(v) if isinstance(v, str) else v)

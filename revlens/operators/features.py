@@ -1,44 +1,59 @@
 """Text features: n-gram terms, a TF-IDF vocabulary and sublinear TF-IDF weights.
 
-Everything stays in long form ``(id, term, value)`` as DataFrames: terms are
-produced by JVM regular expressions after a small Arrow-batched Unicode fold,
-the vocabulary is two aggregations and a distributed top-k, and weights are a
-broadcast join against the vocabulary (whose size is capped by
-``max_features``).  Sparse vectors are assembled only for model fitting.
+Everything stays in long form ``(id, term, value)`` as DataFrames: per-text
+term counts come from one Arrow-batched helper (Spark has no Unicode
+decomposition), the vocabulary is two aggregations and a distributed top-k,
+and weights are a broadcast join against the vocabulary (whose size is capped
+by ``max_features``).  Sparse vectors are assembled only for model fitting.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
+import pandas as pd
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from revlens.functions.text import _fold
 
-from revlens.functions.text import fold_for_tokens
+TERM_COUNTS = T.ArrayType(T.StructType([T.StructField("term", T.StringType()), T.StructField("tf", T.LongType())]))
 
-# Runs of two or more Unicode letters, numbers or underscores.
-TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
+# Runs of two or more word characters (Unicode letters, numbers and underscore).
+_TOKEN = re.compile(r"\w\w+")
 
 
-def tokens(text_col) -> F.Column:
-    """Tokens of lower-cased, accent-stripped text."""
-    return F.regexp_extract_all(fold_for_tokens(text_col), F.lit(TOKEN_PATTERN), 0)
+def _term_counts(value):
+    if not isinstance(value, str):
+        return []
+    toks = _TOKEN.findall(_fold(value))
+    counts = Counter(toks)
+    counts.update(f"{a} {b}" for a, b in zip(toks, toks[1:]))
+    return [{"term": t, "tf": n} for t, n in counts.items()]
 
 
-def terms_of(tok) -> F.Column:
-    """All tokens followed by every pair of adjacent tokens joined by one space."""
-    n = F.size(tok)
-    pairs = F.greatest(n - 1, F.lit(0))
-    bigrams = F.zip_with(F.slice(tok, 1, pairs), F.slice(tok, 2, pairs), lambda a, b: F.concat_ws(" ", a, b))
-    return F.concat(tok, bigrams)
+@F.pandas_udf(TERM_COUNTS)
+def term_counts(values: pd.Series) -> pd.Series:
+    """Per text: every unigram and adjacent-token bigram of the folded text with its count.
+
+    Folding (lower case, NFKD, combining marks dropped), tokenising and
+    counting happen in one pass over each text, so terms leave the Python
+    worker already counted per text and need no shuffle to be counted.
+    """
+    return values.map(_term_counts)
 
 
 def ngram_counts(df: DataFrame, id_col: str, text_col: str, carry: list[str] | tuple = ()) -> DataFrame:
     """One row per (id, term) with ``tf``, the term's occurrences in that text.
 
     ``carry`` columns (functions of the id, such as its split) ride along.
+    Ids must be unique in ``df``.
     """
-    exploded = df.select(F.col(id_col), *carry, F.explode(terms_of(tokens(F.col(text_col)))).alias("term"))
-    return exploded.groupBy(id_col, *carry, "term").agg(F.count(F.lit(1)).alias("tf"))
+    exploded = df.select(F.col(id_col), *carry, F.explode(term_counts(F.col(text_col))).alias("_t"))
+    return exploded.select(id_col, *carry, F.col("_t.term").alias("term"), F.col("_t.tf").alias("tf"))
 
 
 def fit_vocabulary(train_counts: DataFrame, n_docs: int | DataFrame, id_col: str, min_df: int = 2,
