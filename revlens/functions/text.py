@@ -61,7 +61,23 @@ def nfkc(values: pd.Series) -> pd.Series:
     return values.map(lambda v: unicodedata.normalize("NFKC", v) if isinstance(v, str) else v)
 
 
+_COMBINING: dict[int, None] | None = None
+
+
+def _combining_marks() -> dict[int, None]:
+    """Translation table deleting every character with a non-zero combining class (built once per worker)."""
+    global _COMBINING
+    if _COMBINING is None:
+        _COMBINING = {cp: None for cp in range(0x300, 0x110000) if unicodedata.combining(chr(cp))}
+    return _COMBINING
+
+
 def _fold(value: str) -> str:
-    """Lower-case, NFKD-decompose and drop every combining character."""
-    decomposed = unicodedata.normalize("NFKD", value.lower())
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+    """Lower-case, NFKD-decompose and drop every combining character.
+
+    ASCII text has nothing to decompose, so it is only lower-cased.
+    """
+    lowered = value.lower()
+    if lowered.isascii():
+        return lowered
+    return unicodedata.normalize("NFKD", lowered).translate(_combining_marks())
