@@ -12,7 +12,7 @@ from revlens.session import checkpoint_dir
 _LOCAL_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the shared checkpoint folder.
 
     The range-partitioned rows feed two branches (per-partition totals and
@@ -38,7 +38,7 @@ def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "p
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     sorted_df = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
     mid = F.monotonically_increasing_id()
-    tagged = _materialize(sorted_df.withColumn("_mid", mid).withColumns({
+    tagged = materialize(sorted_df.withColumn("_mid", mid).withColumns({
         "_part": F.shiftright(F.col("_mid"), _LOCAL_BITS),
         "_local": F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))}))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -75,7 +75,7 @@ def prefix_sums(df: DataFrame, order: Sequence[str], columns: Sequence[str], par
     offsets.  ``order`` must be unique per row.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = _materialize(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))
     totals = ranged.groupBy("_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in columns])
     w_tot = Window.orderBy("_pid")
     offsets = totals.select("_pid", *[(F.sum(f"_t_{c}").over(w_tot) - F.col(f"_t_{c}")).alias(f"_o_{c}")

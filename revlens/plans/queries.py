@@ -218,9 +218,12 @@ def jsonl_review_read(spark: SparkSession, root: str) -> DataFrame:
     return jsonl.review_records(_parsed_lines(spark, root))
 
 
-def jsonl_tolerant_read(spark: SparkSession, root: str) -> DataFrame:
-    """Per data file: lines, JSON-object lines and malformed lines."""
-    return jsonl.tolerant_read_stats(_parsed_lines(spark, root))
+def jsonl_tolerant_read(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Per data file: lines, JSON-object lines and malformed lines; ``strict`` fails on any malformed line."""
+    parsed = _parsed_lines(spark, root)
+    if strict:
+        jsonl.require_well_formed(parsed)
+    return jsonl.tolerant_read_stats(parsed)
 
 
 def head_byte_sample(spark: SparkSession, root: str, byte_count: int = HEAD_SAMPLE_BYTES) -> DataFrame:
