@@ -18,6 +18,13 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def _utc(spark: SparkSession) -> SparkSession:
+    """Calendar fields (year, month, arrival day) are defined in UTC; pin the session zone."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over the cluster's cores when the scan yields fewer splits than cores.
 
@@ -33,21 +40,21 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_raw_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return spread(spark.read.schema(schemas.RAW_REVIEWS).parquet(table_path(root, "raw_reviews")))
+    return spread(_utc(spark).read.schema(schemas.RAW_REVIEWS).parquet(table_path(root, "raw_reviews")))
 
 
 def read_review_updates(spark: SparkSession, root: str) -> DataFrame:
-    return spread(spark.read.schema(schemas.REVIEW_UPDATES).parquet(table_path(root, "review_updates")))
+    return spread(_utc(spark).read.schema(schemas.REVIEW_UPDATES).parquet(table_path(root, "review_updates")))
 
 
 def read_raw_products(spark: SparkSession, root: str) -> DataFrame:
-    return spread(spark.read.schema(schemas.RAW_PRODUCTS).parquet(table_path(root, "raw_products")))
+    return spread(_utc(spark).read.schema(schemas.RAW_PRODUCTS).parquet(table_path(root, "raw_products")))
 
 
 def read_review_lines(spark: SparkSession, root: str) -> DataFrame:
-    return spread(spark.read.schema(schemas.REVIEW_JSONL).parquet(table_path(root, "review_jsonl")))
+    return spread(_utc(spark).read.schema(schemas.REVIEW_JSONL).parquet(table_path(root, "review_jsonl")))
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Any other input table, with its stored schema."""
-    return spread(spark.read.parquet(table_path(root, name)))
+    return spread(_utc(spark).read.parquet(table_path(root, name)))
