@@ -241,3 +241,23 @@ def run_document_quality(spark: SparkSession, labelled: DataFrame, test_size: fl
                              F.when(F.col("probability") >= run.model.threshold, 1).otherwise(0).cast("int")
                              .alias("predicted_quality"))
     return scored
+
+
+@dataclass
+class BronzeResult:
+    sample: DataFrame
+    products: DataFrame
+    out_root: str
+
+
+def run_bronze(spark: SparkSession, lines: DataFrame, raw_root: str, out_root: str, ranges: int = 32,
+               range_bytes: int = 1 << 20, seed: int = 59990) -> BronzeResult:
+    """Bronze layer: a seeded, deduplicated review sample and the reviewed-product subset.
+
+    ``lines`` is the review line table (see ``sources.jsonl_files.read_line_table``);
+    products come from ``raw_root``.  Both are published with their manifests
+    and profiles under ``out_root``.
+    """
+    sample = run_review_sample(spark, lines, os.path.join(out_root, "reviews"), ranges, range_bytes, seed)
+    subset = run_product_subset(spark, raw_root, os.path.join(out_root, "products"))
+    return BronzeResult(sample, subset, out_root)

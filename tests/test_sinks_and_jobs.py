@@ -107,3 +107,18 @@ def test_split_leakage_finds_users_in_two_splits(spark):
     df = spark.createDataFrame([("r1", "u1", "p", "t", 5, 0, 1, 2020, "train"),
                                 ("r2", "u1", "p", "t", 5, 0, 1, 2020, "test")], schemas.MODEL_TRAINING)
     assert [tuple(r) for r in quality.split_leakage(df).collect()] == [("u1", 2)]
+
+
+def test_bronze_job_publishes_sample_and_products(spark, root):
+    from revlens.sources import tables
+    out = work_dir(spark, "bronze-test")
+    result = jobs.run_bronze(spark, tables.read_review_lines(spark, root), root, out, ranges=4, range_bytes=4096, seed=7)
+    sample = result.sample.collect()
+    assert sample and len({r["line_id"] for r in sample}) == len(sample)
+    assert os.path.isdir(os.path.join(out, "reviews", "reviews.jsonl"))
+    assert os.path.isdir(os.path.join(out, "products", "products.jsonl"))
+    manifest = spark.read.json(os.path.join(out, "reviews", "manifest")).first()
+    assert manifest["saved_rows"] == len(sample)
+    again = jobs.run_review_sample(spark, tables.read_review_lines(spark, root).repartition(3),
+                                   work_dir(spark, "bronze-again"), 4, 4096, 7)
+    assert sorted(r["line_id"] for r in again.collect()) == sorted(r["line_id"] for r in sample)
