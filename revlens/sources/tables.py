@@ -33,10 +33,13 @@ def spread(df: DataFrame) -> DataFrame:
     scans in far more splits than there are cores and is left untouched, so
     no extra shuffle is added where the data is big.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the scan's splits keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_raw_reviews(spark: SparkSession, root: str) -> DataFrame:
