@@ -74,12 +74,21 @@ def _initial(spark: SparkSession, state_root: str) -> DataFrame:
         .parquet(_paths(state_root)["initial"])
 
 
-def versions(spark: SparkSession, state_root: str, before_batch: int | None = None) -> DataFrame:
-    """Initial rows (seq -1) and accepted arrivals (optionally only batches before one)."""
+def versions(spark: SparkSession, state_root: str, before_batch: int | None = None,
+             years: list[int] | None = None) -> DataFrame:
+    """Initial rows (seq -1) and accepted arrivals (optionally only batches before one).
+
+    ``years`` restricts both to those review years; since the initial fact
+    and the log are partitioned by review_year, only those folders are read.
+    """
     log = _accepted_log(spark, state_root)
+    initial = _initial(spark, state_root)
     if before_batch is not None:
         log = log.filter(F.col("batch_id") < before_batch)
-    initial = _initial(spark, state_root).withColumn("seq", F.lit(INITIAL_SEQ).cast("bigint"))
+    if years is not None:
+        log = log.filter(F.col("review_year").isin(years))
+        initial = initial.filter(F.col("review_year").isin(years))
+    initial = initial.withColumn("seq", F.lit(INITIAL_SEQ).cast("bigint"))
     return initial.unionByName(log.select(*schemas.FACT_COLUMNS, "seq"))
 
 
@@ -137,13 +146,19 @@ def process_batch(spark: SparkSession, state_root: str, batch: DataFrame, batch_
     batch = batch.persist()
     accepted, quarantined = classify_batch(batch, dim_keys)
     quarantined.write.mode("overwrite").parquet(os.path.join(paths["quarantine"], f"batch_id={batch_id}"))
-    accepted.write.mode("overwrite").parquet(os.path.join(paths["accepted"], f"batch_id={batch_id}"))
+    batch_path = os.path.join(paths["accepted"], f"batch_id={batch_id}")
+    accepted.write.mode("overwrite").partitionBy("review_year").parquet(batch_path)
     # Monthly sums: previous winners of the touched ids against the new winners,
-    # both taken from what this batch wrote.
-    written = spark.read.parquet(os.path.join(paths["accepted"], f"batch_id={batch_id}")).select(
+    # both taken from what this batch wrote.  An id fixes its epoch ms and so its
+    # review year: earlier versions live only in the years this batch touches.
+    log_schema = T.StructType(list(schemas.FACT_REVIEW.fields) + [
+        T.StructField("seq", T.LongType()), T.StructField("arrived_at", T.TimestampType())])
+    written = spark.read.schema(log_schema).option("basePath", batch_path).parquet(batch_path).select(
         *schemas.FACT_COLUMNS, "seq")
+    years = [r[0] for r in written.select("review_year").distinct().collect()]
     touched = written.select("review_id").distinct()
-    before = latest(versions(spark, state_root, before_batch=batch_id).join(touched, "review_id", "left_semi"))
+    before = latest(versions(spark, state_root, before_batch=batch_id, years=years)
+                    .join(touched, "review_id", "left_semi"))
     after = latest(before.unionByName(written))
     old = spark.read.parquet(_latest_monthly_version(spark, state_root, batch_id))
     new = _apply_delta(old, analytics.rating_monthly_sums(after, MONTHLY_KEYS),
