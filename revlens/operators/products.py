@@ -15,24 +15,28 @@ from revlens.schemas import DIM_COLUMNS, PRODUCT_FIELD_NAMES
 SCAN_ORDER = ["shard", "shard_row"]
 
 
-def build_dim_product(raw_products: DataFrame) -> DataFrame:
+def build_dim_product(raw_products: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per trimmed ``parent_asin``: trimmed attributes and a parsed price.
 
     Only plain spaces are trimmed; inner white space and NULLs stay.  Rows
     whose trimmed key is empty are dropped and the copy first in scan order
-    (lowest shard, then shard_row) wins.
+    (lowest shard, then shard_row) wins.  ``columns`` (default: all eight)
+    limits what is carried through the dedup, so unused raw columns are not read.
     """
-    df = raw_products.select(
-        F.trim("parent_asin").alias("parent_asin"),
-        F.trim("title").alias("product_title"),
-        F.trim("main_category").alias("main_category"),
-        parse.parse_price(F.col("price")).alias("price"),
-        parse.price_status(F.col("price")).alias("price_status"),
-        F.col("average_rating"), F.col("rating_number"),
-        F.trim("store").alias("store"),
-        *SCAN_ORDER,
-    ).filter(F.length("parent_asin") > 0)
-    return keep_first(df, ["parent_asin"], SCAN_ORDER, DIM_COLUMNS).select(*DIM_COLUMNS)
+    wanted = ["parent_asin"] + [c for c in (columns or DIM_COLUMNS) if c != "parent_asin"]
+    derived = {
+        "product_title": F.trim("title"),
+        "main_category": F.trim("main_category"),
+        "price": parse.parse_price(F.col("price")),
+        "price_status": parse.price_status(F.col("price")),
+        "average_rating": F.col("average_rating"),
+        "rating_number": F.col("rating_number"),
+        "store": F.trim("store"),
+    }
+    df = raw_products.select(F.trim("parent_asin").alias("parent_asin"),
+                             *[derived[c].alias(c) for c in wanted[1:]], *SCAN_ORDER) \
+        .filter(F.length("parent_asin") > 0)
+    return keep_first(df, ["parent_asin"], SCAN_ORDER, wanted).select(*[c for c in DIM_COLUMNS if c in wanted])
 
 
 # --- Bronze: the product subset that reviews refer to -------------------------

@@ -44,8 +44,8 @@ def _fact(spark: SparkSession, root: str, category: str | None = DEFAULT_CATEGOR
     return reviews.in_category(fact_review_build(spark, root), category)
 
 
-def _dim(spark: SparkSession, root: str) -> DataFrame:
-    return dim_product_build(spark, root)
+def _dim(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    return products.build_dim_product(tables.read_raw_products(spark, root), columns)
 
 
 # --- Analytics and Gold -------------------------------------------------------
@@ -62,7 +62,8 @@ def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def product_summary(spark: SparkSession, root: str) -> DataFrame:
     """Products with at least five reviews ranked by low-rating share."""
-    return analytics.product_summary(_fact(spark, root), _dim(spark, root))
+    dim = _dim(spark, root, ["parent_asin", "product_title", "main_category", "price"])
+    return analytics.product_summary(_fact(spark, root), dim)
 
 
 def agg_rating_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -188,13 +189,13 @@ def fact_with_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned reviews (sample and arrivals) whose product is not in the dimension."""
-    return quality.orphan_reviews(fact_with_arrivals(spark, root), _dim(spark, root))
+    return quality.orphan_reviews(fact_with_arrivals(spark, root), _dim(spark, root, ["parent_asin"]))
 
 
 def review_join_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Share of Electronics reviews (sample and arrivals) that find their product."""
     fact = reviews.in_category(fact_with_arrivals(spark, root), DEFAULT_CATEGORY)
-    return quality.review_join_coverage(fact, _dim(spark, root))
+    return quality.review_join_coverage(fact, _dim(spark, root, ["parent_asin"]))
 
 
 def review_source_union(spark: SparkSession, root: str) -> DataFrame:
