@@ -101,3 +101,19 @@ def test_window_drops_both_fragments(spark):
     for r in sample.collect():
         s = next(iter(starts))
         assert r["byte_offset"] > s and r["byte_offset"] + len(r["line"]) + 1 <= s + 24
+
+
+def test_laws_on_the_test_tables(spark, root):
+    from revlens.operators import products
+    from revlens.plans import queries
+    from revlens.sources import tables
+    with pytest.raises(ValueError):
+        queries.jsonl_tolerant_read(spark, root, strict=True)
+    stats = queries.jsonl_tolerant_read(spark, root).collect()
+    assert all(r["parsed_lines"] + r["malformed_lines"] == r["lines"] for r in stats)
+    totals = jsonl.review_key_totals(jsonl.parsed_lines(tables.read_review_lines(spark, root))).first()
+    keyed = sum(r["review_count"] for r in queries.review_key_counts(spark, root).collect())
+    assert keyed + totals["missing_key_lines"] + totals["malformed_lines"] == totals["total_lines"]
+    shard = products.shard_scan_totals(queries.shard_scan_stats(spark, root)).first()
+    assert shard["source_rows"] == tables.read_raw_products(spark, root).count()
+    assert shard["matching_rows"] <= shard["source_rows"]
