@@ -44,6 +44,10 @@ def _fact(spark: SparkSession, root: str, category: str | None = DEFAULT_CATEGOR
     return reviews.in_category(fact_review_build(spark, root), category)
 
 
+# Product attributes that the review tables carry.
+PRODUCT_ATTRIBUTES = ["parent_asin", "product_title", "main_category", "store", "price", "price_status"]
+
+
 def _dim(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     return products.build_dim_product(tables.read_raw_products(spark, root), columns)
 
@@ -73,7 +77,7 @@ def agg_rating_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def agg_product_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Gold product-by-month table with product attributes."""
-    return analytics.agg_product_monthly(_fact(spark, root), _dim(spark, root))
+    return analytics.agg_product_monthly(_fact(spark, root), _dim(spark, root, PRODUCT_ATTRIBUTES))
 
 
 def monthly_rating_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +103,7 @@ def stratified_split(spark: SparkSession, root: str) -> DataFrame:
 
 def reviews_with_product(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned reviews with their product attributes; reviews without a product drop out."""
-    return analytics.reviews_with_product(fact_review_build(spark, root), _dim(spark, root))
+    return analytics.reviews_with_product(fact_review_build(spark, root), _dim(spark, root, PRODUCT_ATTRIBUTES))
 
 
 def product_low_rating_change(spark: SparkSession, root: str) -> DataFrame:
@@ -162,7 +166,7 @@ def split_leakage(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """One row reconciling the fact with the Gold tables and the training extract."""
-    fact, dim = _fact(spark, root), _dim(spark, root)
+    fact, dim = _fact(spark, root), _dim(spark, root, PRODUCT_ATTRIBUTES)
     return quality.gold_reconciliation(fact, analytics.agg_rating_monthly(fact),
                                        analytics.agg_product_monthly(fact, dim),
                                        splits.model_training_extract(fact))
