@@ -17,7 +17,8 @@ def build_session(master: str | None = None, app_name: str = "revlens",
     """Create (or reuse) a session with the settings the jobs rely on.
 
     Times are UTC everywhere, adaptive query execution re-plans joins and
-    shuffle sizes at run time, and the web UI stays off.
+    shuffle sizes at run time, checkpoint files are removed once nothing
+    refers to them, and the web UI stays off.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -28,6 +29,7 @@ def build_session(master: str | None = None, app_name: str = "revlens",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
