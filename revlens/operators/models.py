@@ -124,6 +124,9 @@ def train_low_rating_model(training: DataFrame, min_df: int = 2, max_features: i
               .select(id_col, label, split_col, "probability").persist())
     val_scored = scored.filter(F.col(split_col) == "validation")
     test_scored = scored.filter(F.col(split_col) == "test")
+    scored.count()
+    for cached in (vec, counts, rows):
+        cached.unpersist()
     sweep = evaluation.threshold_sweep(val_scored, label, "probability")
     chosen = evaluation.select_threshold(sweep).first()
     model.threshold = float(chosen["threshold"])

@@ -236,6 +236,7 @@ def run_document_quality(spark: SparkSession, labelled: DataFrame, test_size: fl
                     "review_id", "review_text", "low_rating", F.lit("test").alias("split_name"))))
     training = training.persist(StorageLevel.MEMORY_AND_DISK)
     run = models.train_low_rating_model(training)
+    training.unpersist()
     scored = run.test.select(F.col("review_id").alias("doc_id"), F.col("low_rating").alias("quality"),
                              F.round("probability", 8).alias("probability_quality"),
                              F.when(F.col("probability") >= run.model.threshold, 1).otherwise(0).cast("int")
