@@ -20,12 +20,12 @@ from revlens.llm.components import connected_components
 from revlens.llm.tables import only_ids, saved, table
 from revlens.llm.words import mixed, shingle_hashes, slices, text_bytes, word_hashes
 
-#: Coordinates of a sketch, and how many of them a band joins: 40 bands of 6 miss a pair at
-#: similarity 0.8 with a probability of 5 in a million.
-BINS, BAND = 240, 6
+#: Coordinates of a sketch, the bands made of them, and how many a band joins: 40 bands of 6 miss a
+#: pair at similarity 0.8 with a probability of 5 in a million.
+BINS, BANDS, BAND = 480, 40, 6
 #: A sketch's share of equal coordinates may fall short of the similarity by this much (over four
 #: standard deviations at 0.8) before a candidate is passed over.
-SLACK = 0.12
+SLACK = 0.08
 #: Documents that one comparison block holds.
 BLOCK = 512
 EMPTY = np.uint64(2**64 - 1)
@@ -68,13 +68,13 @@ def _sketched(width: int):
             for seed, key in enumerate(keys):
                 np.add.at(key, owner, mixed(items, 3 + seed))
             rows = sketches(items, owner, len(sizes))
-            bands = rows.reshape(len(rows), -1, BAND)
+            bands = rows[:, :BANDS * BAND].reshape(len(rows), BANDS, BAND)
             factors = mixed(np.arange(BAND, dtype=np.uint64), 5) | np.uint64(1)
-            joined = mixed((bands * factors).sum(axis=2, dtype=np.uint64) + np.arange(bands.shape[1], dtype=np.uint64), 6)
+            joined = mixed((bands * factors).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64), 6)
             codes = np.ascontiguousarray(rows.astype(np.uint8))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes), *(pa.array(k.view(np.int64)) for k in keys),
-                 _list(joined.reshape(-1), np.full(len(rows), bands.shape[1])),
+                 _list(joined.reshape(-1), np.full(len(rows), BANDS)),
                  pa.array([c.tobytes() for c in codes], pa.binary())],
                 ["id", "size", "key", "key2", "bands", "codes"])
     return run
