@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-from decimal import Decimal, InvalidOperation
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -52,38 +51,52 @@ def _safe_text(s: str) -> str:
         return s.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
-def _canonical(value) -> str:
-    if value is None:
-        return "null"
-    if value is True:
-        return "true"
-    if value is False:
-        return "false"
+def _exact_decimal(literal: str) -> str:
+    """A decimal literal as its digits without outer zeros and a power of ten, so that equal values give equal text."""
+    mantissa, _, exponent = literal.lower().partition("e")
+    sign, mantissa = ("-", mantissa[1:]) if mantissa[0] == "-" else ("", mantissa)
+    whole, _, fraction = mantissa.partition(".")
+    digits = (whole + fraction).rstrip("0")
+    shift = len(whole) - len(digits)
+    digits = digits.lstrip("0")
+    if not digits:
+        return "d0"
+    # Python reads no integers of over 4,300 digits; such an exponent stands as written.
+    power = str(int(exponent or 0) + shift) if len(exponent) < 4000 else f"{exponent}{shift:+d}"
+    return f"d{sign}{digits}e{power}"
+
+
+def _written(value, scalar, sort: bool) -> str:
+    """Compact JSON text of a value, ``scalar`` writing what is neither list nor object; nesting may have any depth."""
+    out, open_ = [], [(False, value)]
+    while open_:
+        ready, item = open_.pop()
+        if ready:
+            out.append(item)
+        elif isinstance(item, list):
+            parts = [part for v in item for part in ((True, ","), (False, v))][1:]
+            open_ += [(True, "]"), *reversed(parts), (True, "[")]
+        elif isinstance(item, dict):
+            pairs = sorted(item.items()) if sort else item.items()
+            parts = [part for k, v in pairs for part in ((True, ","), (True, json.dumps(_safe_text(k), ensure_ascii=False) + ":"), (False, v))][1:]
+            open_ += [(True, "}"), *reversed(parts), (True, "{")]
+        else:
+            out.append(scalar(item))
+    return "".join(out)
+
+
+def _canonical_scalar(value) -> str:
     if isinstance(value, _Int):
-        return "i" + str(int(value))
+        return "i0" if value == "-0" else "i" + str.__str__(value)
     if isinstance(value, _Dec):
-        try:
-            d = Decimal(value)
-        except InvalidOperation:
-            return "d" + value
-        return "d0" if d == 0 else "d" + str(d.normalize())
-    if isinstance(value, str):
-        return json.dumps(_safe_text(value), ensure_ascii=False)
-    if isinstance(value, list):
-        return "[" + ",".join(_canonical(v) for v in value) + "]"
-    items = sorted(value.items())
-    return "{" + ",".join(json.dumps(_safe_text(k), ensure_ascii=False) + ":" + _canonical(v) for k, v in items) + "}"
+        return _exact_decimal(str.__str__(value))
+    return json.dumps(_safe_text(value) if isinstance(value, str) else value, ensure_ascii=False)
 
 
-def _plain(value):
-    """Strict JSON value back to plain Python (numbers as exact literals)."""
+def _literal_scalar(value) -> str:
     if isinstance(value, (_Int, _Dec)):
-        return json.loads(value, parse_float=Decimal) if isinstance(value, _Dec) else int(value)
-    if isinstance(value, list):
-        return [_plain(v) for v in value]
-    if isinstance(value, dict):
-        return {k: _plain(v) for k, v in value.items()}
-    return value
+        return str.__str__(value)
+    return json.dumps(_safe_text(value) if isinstance(value, str) else value, ensure_ascii=False)
 
 
 def _field_text(value):
@@ -97,7 +110,7 @@ def _field_text(value):
         return str.__str__(value)
     if isinstance(value, str):
         return _safe_text(value)
-    return json.dumps(_plain(value), ensure_ascii=False, separators=(",", ":"), default=str)
+    return _written(value, _literal_scalar, sort=False)
 
 
 _EMPTY = {"is_object": False, **{c: None for c in REVIEW_TEXT_FIELDS}, "product_key": None, "canonical_digest": None}
@@ -122,7 +135,7 @@ def parse_line(line: str | None) -> dict:
         out["product_key"] = stripped or None
     else:
         out["product_key"] = None
-    canonical = _canonical(record)
+    canonical = _written(record, _canonical_scalar, sort=True)
     out["canonical_digest"] = hashlib.sha256(canonical.encode("utf-8", "surrogatepass")).hexdigest()
     return out
 

@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed decimal number with an optional fraction and exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # An optionally signed integer.
-INTEGER_NUMBER = r"^[+-]?[0-9]+$"
+INTEGER_NUMBER = r"^[+-]?[0-9]+\z"
 
 # Epoch milliseconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59.999Z.
 MIN_EPOCH_MS = -62135596800000

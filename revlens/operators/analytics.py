@@ -206,9 +206,14 @@ def reviewer_activity_profile(fact: DataFrame) -> DataFrame:
         "distinct_products", "first_review_ts", "last_review_ts")
 
 
+# Fewest reviews of a month that can be a burst.
+BURST_REVIEWS = 5
+
+
 def product_review_velocity(fact: DataFrame) -> DataFrame:
     """Per product and month with reviews: the month's reviews and the mean over it and the two
-    calendar months before (months without reviews count as zero), to flag review bursts.
+    calendar months before (months without reviews count as zero).  A month is a burst when it has
+    at least ``BURST_REVIEWS`` reviews and more than twice the mean of the two months before it.
 
     The window runs over already aggregated product-month rows.
     """
@@ -220,4 +225,5 @@ def product_review_velocity(fact: DataFrame) -> DataFrame:
                     F.sum("review_count").over(w).alias("_three"))
             .select("parent_asin", "review_month", "review_count",
                     round_ratio(F.col("_three"), F.lit(3), 4).alias("rolling_3m_mean"),
-                    (F.col("review_count") * 3 > F.col("_three") * 2).alias("burst")))
+                    ((F.col("review_count") >= BURST_REVIEWS)
+                     & (F.col("review_count") > F.col("_three") - F.col("review_count"))).alias("burst")))

@@ -1,9 +1,9 @@
 """Keep one row per key, chosen by a total order.
 
-``min_by`` over a struct of the remaining columns is a plain aggregate, so
-Spark combines rows map-side before the shuffle: a key that holds a large
-share of the rows never lands in one task as a whole group, unlike a
-``row_number`` window.
+Each column is taken by its own ``min_by``, a plain aggregate.  So Spark
+combines rows map-side before the shuffle, a key that holds a large share of
+the rows never lands in one task as a whole group, and columns that a query
+doesn't use drop out before they are shuffled.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """
     keys = list(keys)
     columns = [c for c in (columns or df.columns) if c not in keys]
-    order_key = F.struct(*[F.col(c) for c in order])
-    winner = F.min_by(F.struct(*[F.col(c) for c in columns]), order_key).alias("_w")
-    return df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in columns])
+    if not columns:
+        return df.select(*keys).distinct()
+    order_key = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    return df.groupBy(*keys).agg(*[F.min_by(c, order_key).alias(c) for c in columns])

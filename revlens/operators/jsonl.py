@@ -154,10 +154,9 @@ def segment_sample(lines: DataFrame, ranges: int = 32, range_bytes: int = 1 << 2
         raise ValueError(f"range_bytes must be smaller than every segment ({too_small[0]['file_name']})")
     data = data_lines(lines)
     sizes = windows.select("file_name", "width").distinct()
-    located = data.join(F.broadcast(sizes), "file_name").withColumn(
+    located = data.join(sizes, "file_name").withColumn(
         "segment", F.least(F.call_function("div", F.col("byte_offset"), F.col("width")), F.lit(ranges - 1)))
-    joined = located.join(F.broadcast(windows.select("file_name", "segment", "window_start")),
-                          ["file_name", "segment"])
+    joined = located.join(windows.select("file_name", "segment", "window_start"), ["file_name", "segment"])
     keep = ((F.col("byte_offset") > F.col("window_start"))
             & (line_end() <= F.col("window_start") + range_bytes)
             & (F.octet_length("line") > 0))

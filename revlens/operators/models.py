@@ -71,20 +71,6 @@ class TrainingRun:
     test: DataFrame
 
 
-ROWS_PER_TRAINING_PARTITION = 50_000
-
-
-def _sized_for_iterations(vec: DataFrame, n_rows: int) -> DataFrame:
-    """Repartition cached training vectors to about 50,000 rows per partition.
-
-    Every solver iteration aggregates one gradient of vocabulary size per
-    partition, so many tiny partitions make each iteration slow; large
-    inputs still spread over as many partitions as they need.
-    """
-    parts = max(1, -(-n_rows // ROWS_PER_TRAINING_PARTITION))
-    return vec.repartition(parts)
-
-
 def fit_tfidf(train: DataFrame, id_col: str, text_col: str, min_df: int, max_features: int):
     n = train.count()
     counts = features.ngram_counts(train, id_col, text_col)
@@ -94,15 +80,20 @@ def fit_tfidf(train: DataFrame, id_col: str, text_col: str, min_df: int, max_fea
 
 def train_low_rating_model(training: DataFrame, min_df: int = 2, max_features: int = 50000, c: float = 1.0,
                            max_iter: int = 300, id_col: str = "review_id", text_col: str = "review_text",
-                           label: str = TARGET, split_col: str = "split_name") -> TrainingRun:
+                           label: str = TARGET, split_col: str = "split_name",
+                           solver_partitions: int | None = None) -> TrainingRun:
     """Fit on train rows, choose the threshold on validation rows, evaluate once on test rows.
 
+    Every solver iteration aggregates one gradient of vocabulary size per
+    partition; ``solver_partitions`` sets their number, by default the training
+    vectors stay as they come.
+
     Texts are tokenised once for all splits; the vocabulary and class weights
     see train rows only, and test rows are scored after the threshold is fixed.
     """
     rows = training.select(id_col, text_col, label, split_col).persist()
     is_train = F.col(split_col) == "train"
-    counts = features.ngram_counts(rows, id_col, text_col).join(rows.select(id_col, split_col), id_col).persist()
+    counts = features.ngram_counts(rows, id_col, text_col, carry=[split_col]).persist()
     n = rows.filter(is_train).count()
     vocabulary = features.fit_vocabulary(counts.filter(is_train), n, id_col, min_df, max_features).persist()
     kept_terms = vocabulary.count()
@@ -113,7 +104,7 @@ def train_low_rating_model(training: DataFrame, min_df: int = 2, max_features: i
         F.col("label").alias(label), F.col("weight").alias("_w"))
     train_vec = (vec.filter(is_train).join(F.broadcast(class_w), label)
                  .select("features", F.col(label).cast("double").alias("_y"), "_w"))
-    train_vec = _sized_for_iterations(train_vec, n).persist()
+    train_vec = (train_vec.repartition(solver_partitions) if solver_partitions else train_vec).persist()
     lr = LogisticRegression(featuresCol="features", labelCol="_y", weightCol="_w", regParam=1.0 / (c * n),
                             elasticNetParam=0.0, standardization=False, maxIter=max_iter, tol=1e-4, family="binomial")
     classifier = lr.fit(train_vec)

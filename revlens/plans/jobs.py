@@ -84,9 +84,16 @@ class GoldResult:
 
 
 def run_gold(spark: SparkSession, silver_database: str, out_root: str, database: str = "gold",
-             category: str = "Electronics") -> GoldResult:
-    """Materialise the monthly, product-by-month and training tables from Silver (write once each)."""
+             category: str = "Electronics", rating_features: DataFrame | None = None) -> GoldResult:
+    """Materialise the monthly, product-by-month and training tables from Silver (write once each).
+
+    Exports the monthly summary and the features of the five-class rating model: ``rating_features``
+    when given (they use text normalised before cleaning, which Silver doesn't hold), else
+    those of every category in Silver.
+    """
     fact, dim = silver_tables(spark, silver_database)
+    if rating_features is None:
+        rating_features = splits.rating_model_features(fact)
     fact = reviews.in_category(fact, category)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     paths = {name: os.path.join(out_root, name) for name in
@@ -99,7 +106,7 @@ def run_gold(spark: SparkSession, silver_database: str, out_root: str, database:
                            paths["model_training"], partition_by=["split_name"])
     exports = paths["exports"]
     files.write_report_csv(analytics.monthly_rating_summary(fact), os.path.join(exports, "monthly_rating_summary"))
-    splits.rating_model_features(fact).write.mode("errorifexists").parquet(os.path.join(exports, "rating_model_features"))
+    rating_features.write.mode("errorifexists").parquet(os.path.join(exports, "rating_model_features"))
     return GoldResult(database, paths)
 
 
@@ -164,7 +171,7 @@ def run_local_clean(spark: SparkSession, lines: DataFrame, out_root: str, catego
     cleaned = reviews.clean_reviews(records, unicode=True, keep_millis=True)
     files.write_report_json(quality.ingest_quality_report(cleaned, fact), os.path.join(out_root, "quality_report"))
     files.write_report_csv(analytics.monthly_rating_summary(fact), os.path.join(out_root, "monthly_rating_summary"))
-    splits.rating_model_features(fact).write.mode("errorifexists").parquet(os.path.join(out_root, "rating_model_features"))
+    rating_features.write.mode("errorifexists").parquet(os.path.join(out_root, "rating_model_features"))
     files.write_report_csv(analytics.rating_distribution(fact).select("rating", "review_count"),
                            os.path.join(out_root, "rating_distribution"))
     return fact
@@ -193,10 +200,10 @@ def run_low_rating_model(spark: SparkSession, training: DataFrame, dim: DataFram
     return stored
 
 
-def run_rating_model(spark: SparkSession, features_df: DataFrame, out_root: str) -> DataFrame:
-    """Stratified 80/20 split, five-class model, per-class report, confusion matrix and run summary."""
+def run_rating_model(spark: SparkSession, fact: DataFrame, out_root: str) -> DataFrame:
+    """Stratified 80/20 split of a review fact, five-class model, per-class report, confusion matrix and run summary."""
     from revlens.operators import evaluation, models
-    split = splits.stratified_split(features_df, "rating").persist(StorageLevel.MEMORY_AND_DISK)
+    split = splits.stratified_split(splits.rating_model_features(fact), "rating").persist(StorageLevel.MEMORY_AND_DISK)
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
     predict, fitted, vocabulary = models.train_rating_model(train)
@@ -209,9 +216,7 @@ def run_rating_model(spark: SparkSession, features_df: DataFrame, out_root: str)
                            os.path.join(out_root, "classification_report"))
     files.write_report_csv(evaluation.confusion_matrix(stored, "rating", "predicted_rating", [1, 2, 3, 4, 5], "rating"),
                            os.path.join(out_root, "confusion_matrix"))
-    summary = quality.fact_integrity(features_df.select("review_id", "review_text").withColumns({
-        "parent_asin": F.lit("-"), "user_id": F.lit("-"), "rating": F.lit(1), "review_ts": F.current_timestamp()})) \
-        .select("review_rows", "distinct_review_ids", "empty_review_text")
+    summary = quality.fact_integrity(fact).select("review_rows", "distinct_review_ids", "missing_parent_asin", "empty_review_text")
     summary = side_by_side(summary, evaluation.accuracy_and_macro_f1(stored, "rating", "predicted_rating"))
     files.write_report_json(summary, os.path.join(out_root, "run_summary"))
     split.unpersist()
@@ -221,12 +226,13 @@ def run_rating_model(spark: SparkSession, features_df: DataFrame, out_root: str)
 def run_document_quality(spark: SparkSession, labelled: DataFrame, test_size: float = 0.2) -> DataFrame:
     """Quality classifier over labelled documents: stratified split, TF-IDF + balanced logistic model.
 
+    The model looks for low quality, the rarer label; documents without a label are left out.
     A further stratified fifth of the training documents serves as validation
     for the threshold; the test documents are scored once.
     """
     from revlens.operators import models
     docs = labelled.select(F.col("doc_id").cast("string").alias("review_id"), F.col("text").alias("review_text"),
-                           F.col("quality").cast("int").alias("low_rating"))
+                           (1 - F.col("quality").cast("int")).alias("low_rating")).filter(F.col("low_rating").isin(0, 1))
     first = splits.stratified_split(docs, "low_rating", test_size=test_size, seed=42)
     rest = first.filter(F.col("split") == "train").drop("split")
     second = splits.stratified_split(rest, "low_rating", test_size=0.2, seed=43)
@@ -237,9 +243,9 @@ def run_document_quality(spark: SparkSession, labelled: DataFrame, test_size: fl
     training = training.persist(StorageLevel.MEMORY_AND_DISK)
     run = models.train_low_rating_model(training)
     training.unpersist()
-    scored = run.test.select(F.col("review_id").alias("doc_id"), F.col("low_rating").alias("quality"),
-                             F.round("probability", 8).alias("probability_quality"),
-                             F.when(F.col("probability") >= run.model.threshold, 1).otherwise(0).cast("int")
+    scored = run.test.select(F.col("review_id").alias("doc_id"), (1 - F.col("low_rating")).alias("quality"),
+                             F.round(1 - F.col("probability"), 8).alias("probability_quality"),
+                             F.when(F.col("probability") >= run.model.threshold, 0).otherwise(1).cast("int")
                              .alias("predicted_quality"))
     return scored
 

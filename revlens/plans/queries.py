@@ -85,11 +85,18 @@ def monthly_rating_summary(spark: SparkSession, root: str) -> DataFrame:
     return analytics.monthly_rating_summary(_fact(spark, root))
 
 
-def model_training_extract(spark: SparkSession, root: str) -> DataFrame:
-    """Low-rating training extract with the user-hash split."""
+def _training_rows(spark: SparkSession, root: str) -> DataFrame:
     return splits.model_training_extract(_fact(spark, root))
 
 
+def model_training_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Low-rating training extract with the user-hash split, written partitioned by split and read back."""
+    path = work_dir(spark, "model-training")
+    rows = _training_rows(spark, root)
+    rows.write.partitionBy("split_name").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def rating_model_features(spark: SparkSession, root: str) -> DataFrame:
     """Five-class model features over the NFKC fact, all categories."""
     return splits.rating_model_features(fact_review_build_nfkc(spark, root))
@@ -161,7 +168,7 @@ def review_duplicate_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def split_leakage(spark: SparkSession, root: str) -> DataFrame:
     """Reviewers found in more than one model split."""
-    return quality.split_leakage(model_training_extract(spark, root))
+    return quality.split_leakage(_training_rows(spark, root))
 
 
 def gold_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -174,7 +181,7 @@ def gold_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def training_input_check(spark: SparkSession, root: str) -> DataFrame:
     """Per-split validation of the training input."""
-    return quality.training_input_check(model_training_extract(spark, root))
+    return quality.training_input_check(_training_rows(spark, root))
 
 
 def sample_and_arrivals(spark: SparkSession, root: str) -> DataFrame:
@@ -252,8 +259,10 @@ def sample_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_key_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Reviews per trimmed product key in the review source lines."""
-    return jsonl.review_key_counts(_parsed_lines(spark, root))
+    """Reviews per trimmed product key in the review source lines; the line totals go to a report beside them."""
+    parsed = _parsed_lines(spark, root)
+    files.write_report_json(jsonl.review_key_totals(parsed), work_dir(spark, "review-key-totals"))
+    return jsonl.review_key_counts(parsed)
 
 
 # --- Bronze: product metadata --------------------------------------------------
@@ -299,9 +308,11 @@ def unmatched_product_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shard_scan_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Per product shard: rows scanned and rows a review key names."""
-    keys = review_key_counts(spark, root).select("parent_asin")
-    return products.shard_scan_stats(tables.read_raw_products(spark, root), keys)
+    """Per product shard: rows scanned and rows a review key names; totals over all shards go to a report."""
+    keys = jsonl.review_key_counts(_parsed_lines(spark, root)).select("parent_asin")
+    stats = products.shard_scan_stats(tables.read_raw_products(spark, root), keys)
+    files.write_report_json(products.shard_scan_totals(stats), work_dir(spark, "shard-scan-totals"))
+    return stats
 
 
 # --- Jobs that write ----------------------------------------------------------
@@ -353,7 +364,8 @@ def gold_build(spark: SparkSession, root: str) -> DataFrame:
     """Silver, then the Gold tables, then one reconciliation row over what was written."""
     silver = _run_silver(spark, root)
     out = work_dir(spark, "gold")
-    gold = jobs.run_gold(spark, silver.database, out, "gold_" + out.rsplit("-", 1)[-1])
+    gold = jobs.run_gold(spark, silver.database, out, "gold_" + out.rsplit("-", 1)[-1],
+                         rating_features=rating_model_features(spark, root))
     return jobs.gold_reconciliation_of(spark, silver.database, gold.database)
 
 
@@ -375,16 +387,14 @@ def report_export(spark: SparkSession, root: str) -> DataFrame:
     return reports.read_report_csv(spark, out + "/csv", dist.schema)
 
 
-def bronze_review_sample(spark: SparkSession, root: str, ranges: int = 8, seed: int = 59990) -> DataFrame:
+def bronze_review_sample(spark: SparkSession, root: str, ranges: int = 8, range_bytes: int = 1024,
+                         seed: int = 59990) -> DataFrame:
     """Seeded byte-window sample of the review files, deduplicated and published with a manifest.
 
-    The window size adapts to the smallest data file (at most 1 MiB, at most
-    half a segment), so every segment can hold its window.
+    Takes one window of ``range_bytes`` from each of ``ranges`` segments of a file, and fails when a
+    file is too small for them.
     """
     lines = tables.read_review_lines(spark, root)
-    smallest = jsonl.data_lines(lines).groupBy("file_name").agg(F.max(jsonl.line_end()).alias("n")) \
-        .agg(F.min("n")).first()[0]
-    range_bytes = max(1, min(1 << 20, int(smallest) // ranges // 2))
     return jobs.run_review_sample(spark, lines, work_dir(spark, "review-sample"), ranges, range_bytes, seed)
 
 
@@ -397,15 +407,15 @@ def local_review_clean_job(spark: SparkSession, root: str) -> DataFrame:
 
 def review_ngrams(spark: SparkSession, root: str) -> DataFrame:
     """Per review of the training extract: each unigram and bigram with its count."""
-    return features.ngram_counts(model_training_extract(spark, root), "review_id", "review_text")
+    return features.ngram_counts(_training_rows(spark, root), "review_id", "review_text")
 
 
 def _train_rows(spark: SparkSession, root: str) -> DataFrame:
-    return model_training_extract(spark, root).filter(F.col("split_name") == "train")
+    return _training_rows(spark, root).filter(F.col("split_name") == "train")
 
 
 def _split_counts(spark: SparkSession, root: str) -> DataFrame:
-    training = model_training_extract(spark, root).select("review_id", "review_text", "split_name")
+    training = _training_rows(spark, root).select("review_id", "review_text", "split_name")
     return features.ngram_counts(training, "review_id", "review_text", carry=["split_name"])
 
 
@@ -438,7 +448,7 @@ def balanced_class_weights(spark: SparkSession, root: str) -> DataFrame:
 
 def low_rating_training_report(spark: SparkSession, root: str) -> DataFrame:
     """Fit, tune and evaluate the low-rating classifier; one summary row."""
-    return models.train_low_rating_model(model_training_extract(spark, root)).report
+    return models.train_low_rating_model(_training_rows(spark, root)).report
 
 
 def model_roundtrip_scoring(spark: SparkSession, root: str) -> DataFrame:
@@ -447,7 +457,7 @@ def model_roundtrip_scoring(spark: SparkSession, root: str) -> DataFrame:
     Fails unless every loaded probability equals the in-memory one within
     1e-12 and every thresholded label is identical.
     """
-    training = model_training_extract(spark, root)
+    training = _training_rows(spark, root)
     run = models.train_low_rating_model(training)
     path = work_dir(spark, "low-rating-model")
     run.model.save(path)
@@ -470,13 +480,13 @@ def model_roundtrip_scoring(spark: SparkSession, root: str) -> DataFrame:
 
 def low_rating_model_job(spark: SparkSession, root: str) -> DataFrame:
     """Train, tune, evaluate and publish the low-rating model and its test predictions."""
-    training = model_training_extract(spark, root)
+    training = _training_rows(spark, root)
     return jobs.run_low_rating_model(spark, training, dim_product_build(spark, root), work_dir(spark, "low-rating-job"))
 
 
 def rating_model_job(spark: SparkSession, root: str) -> DataFrame:
     """Five-class star-rating classifier on a stratified split of the cleaned reviews."""
-    return jobs.run_rating_model(spark, rating_model_features(spark, root), work_dir(spark, "rating-job"))
+    return jobs.run_rating_model(spark, fact_review_build_nfkc(spark, root), work_dir(spark, "rating-job"))
 
 
 def document_quality_classifier(spark: SparkSession, root: str) -> DataFrame:

@@ -8,5 +8,5 @@ WITH m AS (
   FROM m
 )
 SELECT parent_asin, review_month, review_count, ((2 * three * 10000 + 3) // 6) / 10000.0 AS rolling_3m_mean,
-  review_count * 3 > three * 2 AS burst
+  review_count >= 5 AND review_count > three - review_count AS burst
 FROM w

@@ -119,13 +119,15 @@ def write_predictions_csv(pred: DataFrame, path: str) -> None:
     """Prediction table as CSV: header, comma, double-quote quoting, backslash escape, 8-decimal probability."""
     out = pred.withColumn("probability_low_rating", F.format_string("%.8f", F.col("probability_low_rating")))
     (out.write.mode("errorifexists").option("header", True).option("sep", ",").option("quote", '"')
-     .option("escape", "\\").option("quoteAll", True).option("nullValue", CSV_NULL).csv(path))
+     .option("escape", "\\").option("quoteAll", True).option("nullValue", CSV_NULL)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_report_csv(df: DataFrame, path: str) -> None:
     """A report as CSV with a header row."""
     (df.write.mode("errorifexists").option("header", True).option("escape", "\\").option("quoteAll", True)
-     .option("nullValue", CSV_NULL).csv(path))
+     .option("nullValue", CSV_NULL).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def write_report_json(df: DataFrame, path: str) -> None:

@@ -25,39 +25,22 @@ def _utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan yields fewer splits than cores.
-
-    A small table stored as one Parquet row group scans in a single task,
-    which would leave the CPU-heavy cleaning on one core.  A large table
-    scans in far more splits than there are cores and is left untouched, so
-    no extra shuffle is added where the data is big.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the scan's splits keep the scan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def read_raw_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return spread(_utc(spark).read.schema(schemas.RAW_REVIEWS).parquet(table_path(root, "raw_reviews")))
+    return _utc(spark).read.schema(schemas.RAW_REVIEWS).parquet(table_path(root, "raw_reviews"))
 
 
 def read_review_updates(spark: SparkSession, root: str) -> DataFrame:
-    return spread(_utc(spark).read.schema(schemas.REVIEW_UPDATES).parquet(table_path(root, "review_updates")))
+    return _utc(spark).read.schema(schemas.REVIEW_UPDATES).parquet(table_path(root, "review_updates"))
 
 
 def read_raw_products(spark: SparkSession, root: str) -> DataFrame:
-    return spread(_utc(spark).read.schema(schemas.RAW_PRODUCTS).parquet(table_path(root, "raw_products")))
+    return _utc(spark).read.schema(schemas.RAW_PRODUCTS).parquet(table_path(root, "raw_products"))
 
 
 def read_review_lines(spark: SparkSession, root: str) -> DataFrame:
-    return spread(_utc(spark).read.schema(schemas.REVIEW_JSONL).parquet(table_path(root, "review_jsonl")))
+    return _utc(spark).read.schema(schemas.REVIEW_JSONL).parquet(table_path(root, "review_jsonl"))
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Any other input table, with its stored schema."""
-    return spread(_utc(spark).read.parquet(table_path(root, name)))
+    return _utc(spark).read.parquet(table_path(root, name))

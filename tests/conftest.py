@@ -46,10 +46,10 @@ RAW_REVIEW_COLUMNS = ("line_no long, category string, rating string, title strin
                       "verified_purchase string")
 
 
-def raw_review(line_no, rating="5.0", title="Great", text="Works well", asin="VARIANT1", parent_asin="PARENT1",
-               user_id="USER1", timestamp="1700000000000", helpful_vote="2", verified="true",
+def raw_review(line_no, rating="5.0", title="Quiet fan", text="Cools my desk", asin="B7FAN00001", parent_asin="B0FAN00001",
+               user_id="READER42", timestamp="1580515200000", helpful_vote="2", verified="true",
                category="Electronics"):
-    """One raw review row; the defaults are the example review (made up for the tests)."""
+    """One raw review row; the default review is made up for the tests."""
     return (line_no, category, rating, title, text, asin, parent_asin, user_id, timestamp, helpful_vote, verified)
 
 

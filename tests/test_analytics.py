@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from revlens.operators import ordering, reviews
+from revlens.operators import analytics, ordering, reviews
 from revlens.plans import queries
 
 
@@ -53,3 +53,17 @@ def test_prefix_sums_match_running_total(spark):
     for k in range(300):
         assert got[k] == running
         running += k % 5
+
+
+def test_no_text_is_shuffled_for_rating_counts(spark, root):
+    from revlens.plans import queries
+    plan = queries.rating_distribution(spark, root)._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "partial_min_by" in line]
+    assert shuffled and not any("partial_min_by(review_text" in line or "text_clean" in line.split("Aggregate")[-1] for line in shuffled)
+
+
+def test_a_lone_review_is_no_burst(spark):
+    rows = [("p", "2020-01", 1), ("p", "2020-02", 4), ("p", "2020-03", 6), ("p", "2020-04", 9), ("p", "2021-01", 5), ("p", "2021-06", 4)]
+    fact = spark.createDataFrame([(p, m) for p, m, n in rows for _ in range(n)], "parent_asin string, review_month string")
+    found = {r["review_month"]: r["burst"] for r in analytics.product_review_velocity(fact).collect()}
+    assert found == {"2020-01": False, "2020-02": False, "2020-03": True, "2020-04": False, "2021-01": True, "2021-06": False}

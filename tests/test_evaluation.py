@@ -13,15 +13,15 @@ def _scored(spark, labels, scores):
 
 
 def test_threshold_tie_prefers_near_half(spark):
-    sweep = evaluation.threshold_sweep(_scored(spark, [0, 0, 1, 1], [0.1, 0.2, 0.7, 0.8]))
+    sweep = evaluation.threshold_sweep(_scored(spark, [0, 1, 0, 1, 0], [0.31, 0.66, 0.05, 0.93, 0.42]))
     assert evaluation.select_threshold(sweep).first()["threshold"] == 0.5
 
 
 def test_perfect_metrics(spark):
-    row = evaluation.binary_metrics(_scored(spark, [0, 0, 1, 1], [0.1, 0.2, 0.8, 0.9]), 0.5).first()
-    assert (row["true_negative"], row["true_positive"]) == (2, 2)
+    row = evaluation.binary_metrics(_scored(spark, [1, 0, 0, 1, 0], [0.71, 0.02, 0.48, 0.64, 0.33]), 0.6).first()
+    assert (row["true_negative"], row["true_positive"]) == (3, 2)
     assert row["accuracy"] == row["precision"] == row["recall"] == row["f1"] == row["roc_auc"] == 1.0
-    assert row["baseline_accuracy"] == 0.5
+    assert row["baseline_accuracy"] == 0.6
 
 
 def test_published_confusion_counts(spark):

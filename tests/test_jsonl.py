@@ -85,22 +85,51 @@ def _window_lines(spark, text_lines):
 
 
 def test_segment_windows_are_reproducible_and_inside_segments(spark):
-    lines = _window_lines(spark, ["x" * 99] * 100)      # 10,000 bytes in one file
-    w1 = sorted(r["window_start"] for r in jsonl.segment_windows(lines, 4, 100, 18).collect())
-    w2 = sorted(r["window_start"] for r in jsonl.segment_windows(lines, 4, 100, 18).collect())
+    lines = _window_lines(spark, ["y" * 69] * 90)      # 6,300 bytes in one file
+    w1 = sorted(r["window_start"] for r in jsonl.segment_windows(lines, 7, 64, 5).collect())
+    w2 = sorted(r["window_start"] for r in jsonl.segment_windows(lines, 7, 64, 5).collect())
     assert w1 == w2
     for i, s in enumerate(w1):
-        assert 2500 * i <= s <= 2500 * (i + 1) - 100
+        assert 900 * i <= s <= 900 * (i + 1) - 64
 
 
 def test_window_drops_both_fragments(spark):
-    # A fragment, two whole objects and another fragment inside one window.
-    lines = _window_lines(spark, ['{"a":0}', '{"a":1}', '{"a":2}', '{"a":3}'])
-    sample = jsonl.segment_sample(lines, ranges=1, range_bytes=24, seed=1)
-    starts = {r["window_start"] for r in jsonl.segment_windows(lines, 1, 24, 1).collect()}
-    for r in sample.collect():
-        s = next(iter(starts))
-        assert r["byte_offset"] > s and r["byte_offset"] + len(r["line"]) + 1 <= s + 24
+    texts = [f'{{"n":{i}}}' for i in range(40)]
+    lines = _window_lines(spark, texts)
+    found = sorted(r["line"] for r in jsonl.segment_sample(lines, ranges=2, range_bytes=60, seed=3).collect())
+    content = "".join(t + "\n" for t in texts)
+    expected = []
+    for start in [r["window_start"] for r in jsonl.segment_windows(lines, 2, 60, 3).collect()]:
+        window = content[start:start + 60]
+        expected += window[window.index("\n") + 1:window.rindex("\n")].split("\n")
+    assert len(found) >= 8 and found == sorted(expected)
+
+
+def test_bronze_sample_equals_byte_level_windows(spark, root):
+    from revlens.plans import queries
+    from revlens.sources import tables
+    lines = tables.read_review_lines(spark, root)
+    expected = set()
+    for name, start in [(r["file_name"], r["window_start"]) for r in jsonl.segment_windows(lines, 8, 1024, 59990).collect()]:
+        rows = lines.where(lines.file_name == name).orderBy("byte_offset").collect()
+        window = "".join(r["line"] + "\n" for r in rows).encode()[start:start + 1024]
+        parts = window[window.find(b"\n") + 1:window.rfind(b"\n")].decode().split("\n")
+        expected |= {parse_line(p)["canonical_digest"] for p in parts if parse_line(p)["is_object"]}
+    sample = queries.bronze_review_sample(spark, root).collect()
+    assert len(sample) > 20 and {parse_line(r["line"])["canonical_digest"] for r in sample} == expected
+
+
+@pytest.mark.parametrize("value", ["1e99999999", "9" * 5000, "[" * 600 + "]" * 600, "1e" + "9" * 5000])
+def test_any_valid_object_parses(value):
+    parsed = parse_line('{"rating": %s}' % value)
+    assert parsed["is_object"] and parsed["rating"] == value
+
+
+def test_numbers_compare_exactly():
+    digest = lambda number: parse_line('{"rating": %s}' % number)["canonical_digest"]
+    assert digest("1.50") == digest("15e-1") == digest("0.0015E3") and digest("0.0") == digest("-0e9") and digest("100.0") == digest("1e2")
+    assert digest("0.12345678901234567890123456789012") != digest("0.12345678901234567890123456789013")
+    assert digest("1") != digest("1.0") and digest("1.5") != digest("-1.5")
 
 
 def test_laws_on_the_test_tables(spark, root):

@@ -25,10 +25,10 @@ def test_price_status(spark):
 
 
 def test_nested_non_finite_values_become_null(spark):
-    df = spark.createDataFrame([([float("nan"), float("inf"), 1.0], {"a": float("-inf")})],
+    df = spark.createDataFrame([([0.25, float("-inf"), 8.5, float("nan")], {"k": float("inf"), "z": 3.0})],
                                "values array<double>, m map<string,double>")
     row = products.sanitize_nested(df).first()
-    assert row["values"] == [None, None, 1.0] and row["m"] == {"a": None}
+    assert row["values"] == [0.25, None, 8.5, None] and row["m"] == {"k": None, "z": 3.0}
 
 
 def _product(key, shard="s0", row=0, price="1.00", rating=4.0, details=None):

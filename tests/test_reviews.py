@@ -17,11 +17,11 @@ def _raw(spark, rows):
 
 
 def test_whitespace_runs_collapse(spark):
-    df = spark.createDataFrame([("  Great\n\tproduct  ",), (None,), ("a b",)], "s string")
+    df = spark.createDataFrame([("\r\n one  two\tthree ",), (None,), ("a b",)], "s string")
     out = [r[0] for r in df.select(text.collapse_whitespace(F.col("s"))).collect()]
-    assert out == ["Great product", "", "a b"]
+    assert out == ["one two three", "", "a b"]
     uni = [r[0] for r in df.select(text.collapse_whitespace(F.col("s"), unicode=True)).collect()]
-    assert uni == ["Great product", "", "a b"]
+    assert uni == ["one two three", "", "a b"]
 
 
 def test_example_review_dedup_and_rejects(spark):
@@ -29,8 +29,8 @@ def test_example_review_dedup_and_rejects(spark):
     raw = _raw(spark, rows)
     fact = reviews.build_fact_review(raw).collect()
     assert len(fact) == 1
-    assert fact[0]["review_text"] == "Great. Works well"
-    key = "USER1|PARENT1|1700000000000|Great. Works well"
+    assert fact[0]["review_text"] == "Quiet fan. Cools my desk"
+    key = "READER42|B0FAN00001|1580515200000|Quiet fan. Cools my desk"
     assert fact[0]["review_id"] == hashlib.sha256(key.encode()).hexdigest()[:24]
     report = quality.ingest_quality_report(reviews.clean_reviews(raw), reviews.build_fact_review(raw)).first()
     assert report["duplicate_rows_removed"] == 1

@@ -122,3 +122,22 @@ def test_bronze_job_publishes_sample_and_products(spark, root):
     again = jobs.run_review_sample(spark, tables.read_review_lines(spark, root).repartition(3),
                                    work_dir(spark, "bronze-again"), 4, 4096, 7)
     assert sorted(r["line_id"] for r in again.collect()) == sorted(r["line_id"] for r in sample)
+
+
+def test_predictions_csv_keeps_white_space(spark, tmp_path):
+    from revlens.sources import reports
+    from revlens.sinks import files
+    rows = [("r1", "\tU1 ", "P1\n", 0.25), ("r2", " ", "", 0.5)]
+    df = spark.createDataFrame(rows, "review_id string, user_id string, parent_asin string, score double")
+    files.write_report_csv(df, str(tmp_path / "csv"))
+    assert sorted(map(tuple, reports.read_report_csv(spark, str(tmp_path / "csv"), df.schema).collect())) == rows
+
+
+def test_written_extract_and_document_quality(spark, root):
+    from revlens.plans import queries
+    extract = queries.model_training_extract(spark, root)
+    assert "split_name=train" in " ".join(extract.inputFiles())
+    rows = queries.document_quality_classifier(spark, root).collect()
+    share = lambda label: [r["predicted_quality"] == label for r in rows if r["quality"] == label]
+    low, good = share(0), share(1)
+    assert (sum(low) / len(low) + sum(good) / len(good)) / 2 > 0.5
