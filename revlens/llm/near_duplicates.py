@@ -156,7 +156,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     first = saved(sets.select("id", "size", "bands", "codes").join(classes.select(F.col("first").alias("id")), "id", "left_semi"))
 
     members = first.select("id", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    # Buckets with the same members lead to the same comparisons, so one of them is enough.
+    shared = (members.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count("*").alias("n"),
+                                          F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("content"))
+              .where("least < most").groupBy("least", "most", "n", "content").agg(F.min("band").alias("band")))
     members = saved(members.join(shared.select("band", "least"), "band"))
     near = first.select("id", "size", "codes")
     leaders = (members.where("id > least").select("id", "least").distinct()
