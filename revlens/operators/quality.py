@@ -1,8 +1,7 @@
 """Data-quality checks: integrity counts, reconciliations, ingest reports.
 
 Each check is a single aggregate over its input (many conditional counts in
-one scan); multi-table reports combine one-row aggregates with cross joins of
-single rows only.
+one scan); reports over several tables put such aggregates together.
 """
 
 from __future__ import annotations

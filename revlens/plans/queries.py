@@ -18,7 +18,7 @@ from revlens.plans import jobs
 from revlens.session import work_dir
 from revlens.streaming import arrivals
 from revlens.sinks import files
-from revlens.sources import reports, tables
+from revlens.sources import jsonl_files, reports, tables
 
 DEFAULT_CATEGORY = "Electronics"
 
@@ -370,12 +370,11 @@ def gold_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sorted_jsonl_write(spark: SparkSession, root: str) -> DataFrame:
-    """The product subset published as sorted-key JSON lines; position, key and line read back."""
+    """The product subset published as sorted-key JSON lines; key and line read back, numbered as they stand in the files."""
     path = work_dir(spark, "products-jsonl")
     files.write_sorted_jsonl(_product_subset(spark, root), "parent_asin", path)
-    lines = spark.read.text(path).select(F.get_json_object("value", "$.parent_asin").alias("parent_asin"),
-                                         F.col("value").alias("line"))
-    return ordering.global_position(lines, ["parent_asin"]).select("position", "parent_asin", "line")
+    return jsonl_files.read_line_table(spark, path).select(
+        (F.col("line_id") + 1).alias("position"), F.get_json_object("line", "$.parent_asin").alias("parent_asin"), "line")
 
 
 def report_export(spark: SparkSession, root: str) -> DataFrame:

@@ -80,6 +80,18 @@ def test_sorted_jsonl_is_ordered_across_files(spark, root):
     assert keys == sorted(keys) and len(keys) == subset.count()
 
 
+def test_published_json_lines_are_numbered_in_file_order(spark, root, monkeypatch):
+    def write_backwards(df, key, path):
+        df.orderBy(F.desc(key)).select(F.to_json(F.struct(key)).alias("value")).write.text(path)
+
+    rows = queries.sorted_jsonl_write(spark, root).orderBy("position").collect()
+    keys = [r["parent_asin"] for r in rows]
+    assert keys == sorted(keys) and [r["position"] for r in rows] == list(range(1, len(rows) + 1))
+    monkeypatch.setattr(files, "write_sorted_jsonl", write_backwards)
+    backwards = queries.sorted_jsonl_write(spark, root).orderBy("position").collect()
+    assert [r["parent_asin"] for r in backwards] == keys[::-1]
+
+
 def test_split_reader_skips_markers_and_fails_when_empty(spark, tmp_path):
     root = str(tmp_path / "training")
     df = spark.createDataFrame([("r1", "u", "p", "t", 1, 1, 9, 2020, "test")], schemas.MODEL_TRAINING)
