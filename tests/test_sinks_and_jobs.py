@@ -136,6 +136,20 @@ def test_bronze_job_publishes_sample_and_products(spark, root):
     assert sorted(r["line_id"] for r in again.collect()) == sorted(r["line_id"] for r in sample)
 
 
+def test_clean_job_writes_every_output(spark, root):
+    from revlens.sources import tables
+    out = work_dir(spark, "clean-test")
+    fact = jobs.run_local_clean(spark, tables.read_review_lines(spark, root), out)
+    rows = fact.count()
+    assert rows and spark.read.json(os.path.join(out, "quality_report")).count() == 1
+    features = spark.read.parquet(os.path.join(out, "rating_model_features"))
+    assert spark_rows(features) == spark_rows(fact.select("review_id", "review_text", "rating", "review_year"))
+    distribution = spark.read.csv(os.path.join(out, "rating_distribution"), header=True, inferSchema=True)
+    assert sum(r["review_count"] for r in distribution.collect()) == rows
+    for name in ("malformed_lines", "monthly_rating_summary"):
+        assert os.listdir(os.path.join(out, name))
+
+
 def test_predictions_csv_keeps_white_space(spark, tmp_path):
     from revlens.sources import reports
     from revlens.sinks import files
