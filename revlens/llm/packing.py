@@ -9,7 +9,6 @@ exchange them, and packed again.
 
 from __future__ import annotations
 
-import base64
 import os
 import zlib
 from collections.abc import Iterator
@@ -17,34 +16,30 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from revlens.llm.tables import saved, table
 from revlens.llm.words import slices
 
-#: How the vocabulary's texts are split before merging; part of the vocabulary's definition.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = PIECES + ", sequence_id long, offset long"
 
 
 @lru_cache(maxsize=1)
-def byte_pair_encoding(path: str) -> tiktoken.Encoding:
-    """The encoding of a rank file (a base64 token and its rank on each line), loaded once in each worker."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+def tokenizer(path: str) -> Tokenizer:
+    """The tokenizer that a JSON file describes, loaded once in each worker."""
+    return Tokenizer.from_file(path)
 
 
 def _pieces(path: str, capacity: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_pair_encoding(path)
+        encode = tokenizer(path).encode
         for batch in slices(batches, 1):
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.array([*encoding.encode_ordinary(text or ""), end], "<u4")
+                ids = np.array([*encode(text or "", add_special_tokens=False).ids, end], "<u4")
                 bounds = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 rows += [(doc, i, a, b - a, zlib.crc32(ids[a:b])) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.int64()] * 3))],
@@ -158,12 +153,12 @@ def pack(pieces: DataFrame, capacity: int, per_partition: int = 20_000, rounds:
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = 2048) -> DataFrame:
-    """Tokenise and pack all documents; ``vocabulary`` is a rank file, by default the one in the folder TOKENIZER_DIR names.
+    """Tokenise and pack all documents; ``vocabulary`` is a tokenizer file, by default the one in the folder TOKENIZER_DIR names.
 
-    A null text counts as empty and so is a piece of one token, its end.  Strings that look like
-    special tokens are ordinary text.
+    A null text counts as empty and so is a piece of one token, its end.  A special token
+    that is written out in a text gets its own id.
     """
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return pack(token_pieces(docs, vocabulary, capacity), capacity)
 
 

@@ -1,4 +1,4 @@
-"""Packing: every token once, no gaps, near the lower bound, and ids equal to another library's."""
+"""Packing: every token once, no gaps, near the lower bound, and ids equal to those of the tokenizer file."""
 
 from __future__ import annotations
 
@@ -32,7 +32,6 @@ def test_pieces_hold_the_ids_of_whole_texts(spark, documents):
     rows = pack_documents(docs).collect()
     assert check_layout(rows, 2048) <= math.ceil(sum(r.length for r in rows) / 2048) + 2
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces = defaultdict(list)
     for r in rows:
         pieces[r.doc_id].append(r)
@@ -45,6 +44,13 @@ def test_pieces_hold_the_ids_of_whole_texts(spark, documents):
         assert [r.ids_crc32 for r in own] == [zlib.crc32(ids[r.start:r.start + r.length].tobytes()) for r in own]
 
 
+def test_long_runs_of_spaces_and_written_special_tokens(spark):
+    docs = spark.createDataFrame([(1, " " * 1_000_000), (2, "<|endoftext|>")], "doc_id long, text string")
+    rows = pack_documents(docs).collect()
+    assert sum(r.length for r in rows if r.doc_id == 1) == 1_000_001
+    assert [(r.length, r.ids_crc32) for r in rows if r.doc_id == 2] == [(2, zlib.crc32(np.array([50256, 0], "<u4")))]
+
+
 def test_many_partitions_exchange_pieces(spark):
     rng = np.random.default_rng(3)
     rows = [(i, 0, 0, int(n), 0) for i, n in enumerate(rng.integers(1, 101, 3000))] + [(7, 0, 0, 60, 0)] * 50
