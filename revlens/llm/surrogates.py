@@ -8,6 +8,8 @@ again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from revlens.llm.tables import BROADCAST_IDS, saved, table
 
 MALE_TITLES = ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "господин", "г-н")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа", "г-жа")
+NEUTRAL_TITLES = ("Dr", "Doctor", "Doktor", "Docteur", "Prof", "Professor", "Professeur", "Mx", "доктор", "профессор")
 #: Syllables of surrogate names: beginnings and middles for each script, endings for each use.
 SYLLABLES = {
     "latin": ("Bar Cor Dal Fer Gar Hol Jor Kel Lan Mar Nor Pel Ros Sal Tor Wil".split(), "a be di e fo ga i li mo na o ra se ti u vi".split()),
@@ -26,10 +29,13 @@ ENDINGS = {
     ("cyrillic", "male"): "бор вид дан мир рий слав тин ян".split(), ("cyrillic", "female"): "вия да дия лана лия мира на рина".split(),
     ("cyrillic", "family"): "бенко венко денко ленко менко ненко ренко тенко".split(),
 }
-NAME = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? \p{{Lu}}[\p{{L}}'’-]+(?: \p{{Lu}}[\p{{L}}'’-]+)?"
+#: One or more titles, as in "Frau Prof. Dr.", and a capitalised word without a possessive ending.
+TITLES = rf"(?:(?:{'|'.join(MALE_TITLES + FEMALE_TITLES + NEUTRAL_TITLES)})\.? ){{1,4}}+"
+WORD = r"\p{Lu}(?=['’-]?\p{L})\p{L}*+(?:['’-](?!s(?!\p{L}))\p{L}++){0,8}+"
+NAME = rf"(?<![\p{{L}}\p{{N}}]){TITLES}{WORD}(?: {WORD})?"
 EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)"
-SECRET = r"(?<![A-Za-z0-9])(?=[A-Za-z_-]{0,40}[0-9])[A-Za-z0-9_-]{32,128}+(?![A-Za-z0-9])"
+SECRET = r"(?<![A-Za-z0-9])(?=[A-Za-z_-]{0,40}[0-9])[A-Za-z0-9_-]{32,}+"
 CARD = r"(?<![\w])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?!\w)"
 PHONE = (r"(?<![\w])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)"
          r"|(?<!\w)(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\w)")
@@ -42,12 +48,16 @@ def _kind(entity: Column) -> Column:
             .when(whole(SECRET), "secret").when(whole(CARD), "card").otherwise("phone"))
 
 
+def _untitled(name: Column) -> Column:
+    return F.regexp_replace(name, f"^{TITLES}", "")
+
+
 def _mentions(text: Column) -> Column:
     """All entities of a text in order: what was written, its kind and what it denotes, regardless of how it is written."""
     def parsed(found: Column) -> Column:
         kind = _kind(found)
         denoted = (F.when(kind.isin("card", "phone"), F.regexp_replace(found, r"\D", "")).when(kind == "email", F.lower(found))
-                   .when(kind == "name", F.lower(F.regexp_replace(found, r"^\S+ ", ""))).otherwise(found))
+                   .when(kind == "name", F.lower(_untitled(found))).otherwise(found))
         return F.struct(found.alias("written"), kind.alias("kind"), denoted.alias("denoted"))
     return F.transform(F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)), parsed)
 
@@ -61,25 +71,34 @@ def _pick(choices: list[str], number: Column) -> Column:
     return F.get(F.array(*map(F.lit, choices)), number)
 
 
-def _refilled(form: Column, stream: Column, keep: Column | int = 0) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used, also inside of lambdas."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _refilled(form: Column, stream: Column, keep: Column | int = 0, punctuated: bool = True) -> Column:
     """``form`` with each digit and letter but the first ``keep`` replaced by another of its class.
 
-    What stands for the n-th of them depends on n and the stream alone, not on the punctuation.
+    What stands for the n-th of them depends on n and the stream alone, not on the punctuation;
+    unless ``punctuated``, all characters count, which takes linear time for forms of any length.
     """
-    hexadecimal = form.rlike("^[0-9a-f]{32,}$")
-
-    def one(char: Column, i: Column) -> Column:
-        before = F.length(F.regexp_replace(F.substr(form, F.lit(1), i), "[^0-9A-Za-z]", ""))
+    def one(char: Column, i: Column, hexadecimal: Column) -> Column:
+        before = F.length(F.regexp_replace(F.substr(form, F.lit(1), i), "[^0-9A-Za-z]", "")) if punctuated else i
         of = lambda symbols: F.substr(F.lit(symbols), _number(stream, before, len(symbols)) + 1, F.lit(1))
         return (F.when(before < keep, char).when(char.rlike("[0-9a-f]") & hexadecimal, of("0123456789abcdef")).when(char.rlike("[0-9]"), of("0123456789"))
                 .when(char.rlike("[a-z]"), of("abcdefghijklmnopqrstuvwxyz")).when(char.rlike("[A-Z]"), of("ABCDEFGHIJKLMNOPQRSTUVWXYZ")).otherwise(char))
-    return F.array_join(F.transform(F.split(form, ""), one), "")
+    return _once(form.rlike("^[0-9a-f]{32,}+$"), lambda hexadecimal: F.array_join(
+        F.transform(F.split(form, ""), lambda char, i: one(char, i, hexadecimal)), ""))
+
+
+def _titled(name: Column, titles: tuple[str, ...]) -> Column:
+    """Whether one of ``titles`` is among those before a name."""
+    return F.arrays_overlap(F.split(F.regexp_extract(name, f"^{TITLES}", 0), r"\.? "), F.array(*map(F.lit, titles)))
 
 
 def _name(written: Column, key: str, attempt: Column) -> Column:
-    """Title as written, then a given name of its gender and a family name; single names count as family names."""
-    title = F.regexp_extract(written, r"^(\S+ )", 1)
-    gender_female = F.regexp_replace(title, r"[. ]", "").isin(*FEMALE_TITLES)
+    """Titles as written, then a given name of their gender and a family name; single names count as family names."""
+    title = F.regexp_extract(written, f"^{TITLES}", 0)
 
     def word(name: Column, family: Column) -> Column:
         stream = _stream(key, F.lit("name"), F.lower(name), attempt)
@@ -88,7 +107,8 @@ def _name(written: Column, key: str, attempt: Column) -> Column:
             ending = lambda use: _pick(ENDINGS[script, use], _number(stream, 2, 8))
             # Each new attempt adds a syllable, so that there is always a name left.
             more = F.array_join(F.transform(F.sequence(F.lit(0), attempt), lambda k: _pick(middle, _number(stream, k + 3, 16))), "")
-            built = F.concat(_pick(first, _number(stream, 0, 16)), more, F.when(family, ending("family")).when(gender_female, ending("female")).otherwise(ending("male")))
+            female = _titled(written, FEMALE_TITLES) | (~_titled(written, MALE_TITLES) & (_number(stream, 1, 2) == 0))
+            built = F.concat(_pick(first, _number(stream, 0, 16)), more, F.when(family, ending("family")).when(female, ending("female")).otherwise(ending("male")))
             made = built if made is None else F.when(name.rlike(r"\p{IsCyrillic}"), built).otherwise(made)
         return F.when(name == F.upper(name), F.upper(made)).otherwise(made)
 
@@ -109,13 +129,41 @@ def surrogate(written: Column, kind: Column, denoted: Column, key: str, attempt:
     but moves to a domain reserved for examples; network addresses stay valid; secrets keep length
     and alphabet; names keep title, gender, script and case.
     """
-    stream = _stream(key, kind, denoted, attempt)
+    return _once(_stream(key, kind, denoted, attempt), lambda stream: _drawn(written, kind, denoted, key, attempt, stream))
+
+
+def _drawn(written: Column, kind: Column, denoted: Column, key: str, attempt: Column, stream: Column) -> Column:
     country = F.when(written.startswith("+"), F.length(denoted) - 10).otherwise(0)
     email = F.concat(_refilled(F.regexp_extract(written, "^[^@]+", 0), stream), F.lit("@"),
                      _refilled(F.regexp_extract(written, "@([^.]+)", 1), F.reverse(stream)), F.lit(".example.org"))
     address = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: _number(stream, i, 256).cast("string")), ".")
     return (F.when(kind == "email", email).when(kind == "address", address).when(kind == "name", _name(written, key, attempt))
-            .when(kind == "phone", _refilled(written, stream, country)).otherwise(_refilled(written, stream)))
+            .when(kind == "phone", _refilled(written, stream, country))
+            .when(kind == "secret", _refilled(written, stream, punctuated=False)).otherwise(_refilled(written, stream)))
+
+
+def _known_names(mentions: Column, shown: Column) -> Column:
+    """Words of the names that a text introduces with a title, in lower case, and what stands for each.
+
+    Titles that tell a gender come first, so that their given names hold for the whole text.
+    """
+    names = F.filter(F.zip_with(mentions, shown, lambda m, s: F.struct(m["kind"].alias("kind"), m["written"].alias("written"), s.alias("shown"))),
+                     lambda n: n["kind"] == "name")
+    gendered = lambda n: _titled(n["written"], MALE_TITLES + FEMALE_TITLES)
+    words = lambda names: F.struct(F.flatten(F.transform(names, lambda n: F.split(F.lower(_untitled(n["written"])), " "))).alias("words"),
+                                   F.flatten(F.transform(names, lambda n: F.split(F.initcap(_untitled(n["shown"])), " "))).alias("shown"))
+    return _once(names, lambda all_: _once(F.concat(F.filter(all_, gendered), F.filter(all_, lambda n: ~gendered(n))), words))
+
+
+def _renamed(text: Column, known: Column) -> Column:
+    """``text`` with surrogates for the capitalised words that are ``known`` names."""
+    pattern = rf"(?<![\p{{L}}\p{{N}}]){WORD}"
+
+    def one(word: Column) -> Column:
+        made = F.get(known["shown"], (F.array_position(known["words"], F.lower(word)) - 1).cast("int"))
+        return F.coalesce(F.when(word == F.upper(word), F.upper(made)).otherwise(made), word)
+    found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), one)
+    return F.array_join(F.flatten(F.zip_with(F.split(text, pattern), F.concat(found, F.array(F.lit(""))), lambda a, b: F.array(a, b))), "")
 
 
 def _redrawn(entities: DataFrame, key: str, tries: int = 20) -> DataFrame:
@@ -143,8 +191,9 @@ def replace_entities(docs: DataFrame, key: str, id_column: str = "doc_id", text_
     """All columns of ``docs``, with surrogates in ``text_column``, and ``n_entities``.
 
     Found are e-mail addresses, people after a title, network addresses, long random-looking
-    secrets, card numbers and phone numbers.  Text without them is unchanged; null stays null with
-    0 entities.  Repeated rows, and rows without id or with a repeated one, are treated like others.
+    secrets, card numbers and phone numbers.  Where a text names a person with a title, the
+    capitalised words of that name get the same surrogates in the rest of the text; these are not
+    counted.  Text without entities is unchanged; null stays null with 0 entities.  Repeated rows, and rows without id or with a repeated one, are treated like others.
     """
     text = F.col(text_column)
     mentions = saved(docs.select(F.col(id_column).alias("id"), F.explode(_mentions(text)).alias("m")).select("id", "m.*"))
@@ -160,9 +209,14 @@ def replace_entities(docs: DataFrame, key: str, id_column: str = "doc_id", text_
     attempt = lambda m: F.coalesce(F.get(F.map_values(F.map_filter("attempts_", lambda k, _: k == F.concat(m["kind"], F.lit(" "), m["denoted"]))), F.lit(0)), F.lit(0))
     shown = F.transform("mentions_", lambda m: surrogate(m["written"], m["kind"], m["denoted"], key, attempt(m)))
     between = F.split(text, ENTITY)
-    joined = F.array_join(F.flatten(F.zip_with(between, F.concat("shown_", F.array(F.lit(""))), lambda a, b: F.array(a, b))), "")
+    joined = lambda between, shown: F.array_join(F.flatten(F.zip_with(between, F.concat(shown, F.array(F.lit(""))), lambda a, b: F.array(a, b))), "")
+    neutral = lambda m: (m["kind"] == "name") & ~_titled(m["written"], MALE_TITLES + FEMALE_TITLES)
+    renamed = _once(_known_names(F.col("mentions_"), F.col("shown_")), lambda known: joined(
+        F.transform(between, lambda part: _renamed(part, known)),
+        F.zip_with("mentions_", "shown_", lambda m, s: F.when(neutral(m), F.concat(F.regexp_extract(m["written"], f"^{TITLES}", 0), _renamed(_untitled(m["written"]), known))).otherwise(s))))
+    named = F.exists("mentions_", lambda m: m["kind"] == "name")
     return (rows.withColumn("mentions_", _mentions(text)).withColumn("shown_", shown)
-            .withColumn(text_column, F.when(F.size("mentions_") > 0, joined).otherwise(text))
+            .withColumn(text_column, F.when(named, renamed).when(F.size("mentions_") > 0, joined(between, F.col("shown_"))).otherwise(text))
             .withColumn("n_entities", F.greatest(F.size("mentions_"), F.lit(0))).drop("mentions_", "shown_", "attempts_"))
 
 
