@@ -19,8 +19,7 @@ from revlens.llm.components import connected_components
 from revlens.llm.tables import saved, table
 from revlens.llm.vectors import comparable, matrix, normalised
 
-#: Rotations, code words per half, and the least cosine between a vector and its filters.  A vector of
-#: 64 dimensions has about 27 filters; of pairs at cosine 0.93 about one in 10,000 shares none, of closer pairs fewer.
+#: Rotations, code words per half, and the most that the cosine between a vector and its filters must reach.
 ROTATIONS, WORDS, CAP = 24, 8, 0.26
 #: Vectors of a filter that are compared at once.
 BLOCK = 1024
@@ -38,24 +37,43 @@ def product_codes(dimensions: int, seed: int = 5) -> list[tuple[np.ndarray, np.n
     return codes
 
 
-def decoded(rows: np.ndarray, codes: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """All (row, filter) pairs whose cosine exceeds CAP, by row and then filter."""
+def widest_cap(codes: list[tuple[np.ndarray, np.ndarray]], cosine: float, pairs: int = 2000) -> float:
+    """The least cosine between a vector and its filters at which about one in 10,000 pairs at ``cosine`` shares none.
+
+    Taken from random pairs: each shares a filter up to some cap, and 2.8 standard deviations
+    below the mean of these caps hardly any pair is left out.  A filter's cosine shrinks with the
+    root of the dimensions, and so does the cap.
+    """
+    rng = np.random.default_rng(6)
+    one, other = rng.normal(size=(2, pairs, len(codes[0][0])))
+    one = normalised(one)
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    other = cosine * one + np.sqrt(max(0.0, 1 - cosine ** 2)) * other / np.linalg.norm(other, axis=1, keepdims=True).clip(1e-9)
+    shared = np.full(pairs, -1.0)
+    for left, right in codes:
+        a, b = ((rows @ left)[:, :, None] + (rows @ right)[:, None] for rows in (one, other))
+        shared = np.maximum(shared, np.minimum(a, b).max(axis=(1, 2)))
+    return min(CAP, float(shared.mean() - 2.8 * shared.std()))
+
+
+def decoded(rows: np.ndarray, codes: list[tuple[np.ndarray, np.ndarray]], cap: float) -> tuple[np.ndarray, np.ndarray]:
+    """All (row, filter) pairs whose cosine reaches ``cap``, by row and then filter."""
     found = []
     for number, (left, right) in enumerate(codes):
         a, b = rows @ left, rows @ right
-        # Only first words that the best second word can lift over the cap are carried on.
-        row, first = np.nonzero(a + b.max(axis=1, keepdims=True) >= CAP)
-        pick, second = np.nonzero(a[row, first][:, None] + b[row] >= CAP)
+        # Only first words that the best second word can lift to the cap are carried on.
+        row, first = np.nonzero(a + b.max(axis=1, keepdims=True) >= cap)
+        pick, second = np.nonzero(a[row, first][:, None] + b[row] >= cap)
         found.append((row[pick], (number * WORDS + first[pick]) * WORDS + second))
     row, filter_ = (np.concatenate(part) for part in zip(*found))
     order = np.lexsort((filter_, row))
     return row[order], filter_[order]
 
 
-def _filtered(codes: list[tuple[np.ndarray, np.ndarray]]):
+def _filtered(codes: list[tuple[np.ndarray, np.ndarray]], cap: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, filter_ = decoded(normalised(matrix(batch.column(2))), codes)
+            row, filter_ = decoded(normalised(matrix(batch.column(2))), codes, cap)
             ends = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
             filters = pa.ListArray.from_arrays(pa.array(ends), pa.array(filter_.astype(np.int16)))
             yield pa.RecordBatch.from_arrays([*batch.columns, filters], ["id", "label", "vector", "filters"])
@@ -108,7 +126,7 @@ def vector_near_duplicates(vectors: DataFrame, cosine: float = 0.93, id_column:
     first = rows.select(F.size("vector").alias("n")).first()
     codes = product_codes(first["n"] if first else 2)
     schema = ", ".join(f"{name} {rows.schema[name].dataType.simpleString()}" for name in ("id", "label", "vector"))
-    members = saved(rows.select("id", "label", "vector").mapInArrow(_filtered(codes), schema + ", filters array<smallint>"))
+    members = saved(rows.select("id", "label", "vector").mapInArrow(_filtered(codes, widest_cap(codes, cosine)), schema + ", filters array<smallint>"))
     places = members.select("label", F.explode("filters").alias("filter"))
     sizes = places.groupBy("label", "filter").count().where("count > 1").select("label", "filter", F.ceil(F.col("count") / BLOCK).alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm import vector_duplicates
 from revlens.llm.nearest import footrule, inverted_files, nearest_neighbours
-from revlens.llm.vector_duplicates import vector_near_duplicates
+from revlens.llm.vector_duplicates import decoded, product_codes, vector_near_duplicates, widest_cap
 
 SCHEMA = "vec_id long, embedding array<float>, label int, component string"
 
@@ -52,6 +52,21 @@ def test_links_equal_brute_force(spark, monkeypatch, block):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == expected
 
 
+@pytest.mark.parametrize("dimensions, cosine", [(64, 0.93), (128, 0.93), (384, 0.93), (128, 0.8)])
+def test_close_pairs_share_a_filter_at_any_width(dimensions, cosine):
+    rng = np.random.default_rng(8)
+    one, other = (np.linalg.qr(rng.normal(size=(5000, dimensions, 2)))[0]).transpose(2, 0, 1)
+    codes = product_codes(dimensions)
+    cap = widest_cap(codes, cosine)
+    filters = []
+    for rows in (one, cosine * one + np.sqrt(1 - cosine ** 2) * other):
+        row, filter_ = decoded(rows, codes, cap)
+        filters.append(np.zeros((5000, 24 * 64), bool))
+        filters[-1][row, filter_] = True
+    assert (~(filters[0] & filters[1]).any(axis=1)).sum() <= 5
+    assert filters[0].sum(axis=1).mean() < (40 if cosine > 0.9 else 150)
+
+
 def test_neighbours_equal_brute_force_on_small_tables(spark):
     rows = clustered(2)
     usable, cosine = cosines(rows)
