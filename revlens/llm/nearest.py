@@ -9,6 +9,7 @@ order and every vector's, and compares the closest share of the segment exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.tables import saved, table
-from revlens.llm.vectors import comparable, matrix, normalised
+from revlens.llm.vectors import comparable, lengths, matrix, normalised
 
 #: Pivots, how many of them an order lists, and the share and least number of a segment's vectors that are compared exactly.
 PIVOTS, LISTED, SHARE, LEAST = 256, 64, 0.3, 1024
@@ -73,13 +74,18 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, id_colum
                        vector_column: str = "embedding", share: float = SHARE) -> DataFrame:
     """The ``k`` nearest vectors by cosine of every row that ``queries`` selects: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    All rows but the query's own are candidates; with fewer than ``k`` of them, all are returned.
+    All rows but the query's own whose vectors have its length are candidates; with fewer than ``k`` of them, all are returned.
     Ties go to the smaller id.  Rows whose id is null, or whose vector is null, zero or holds a null
-    or non-finite component, take no part; vectors are expected to have one length.  Rows that share
+    or non-finite component, take no part.  Rows that share
     an id are one candidate with the best of their scores.  Pivots are the vectors whose ids hash
     lowest, at most PIVOTS; every vector is indexed.
     """
     rows = comparable(vectors.withColumn("is_query_", queries), id_column, vector_column, F.col("is_query_"))
+    parts = [_neighbours_of_one_length(rows.where(F.size("vector") == n), k, share) for n in lengths(rows) or [0]]
+    return reduce(DataFrame.union, parts)
+
+
+def _neighbours_of_one_length(rows: DataFrame, k: int, share: float) -> DataFrame:
     pivots = normalised(np.array([r["vector"] for r in rows.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()] or [[1.0]]))
     segments = max(1, -(-rows.count() // SEGMENT))
     pair = F.struct("id", "vector")

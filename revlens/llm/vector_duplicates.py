@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
 from revlens.llm.tables import saved, table
-from revlens.llm.vectors import comparable, matrix, normalised
+from revlens.llm.vectors import comparable, lengths, matrix, normalised
 
 #: Rotations, code words per half, and the most that the cosine between a vector and its filters must reach.
 ROTATIONS, WORDS, CAP = 24, 8, 0.26
@@ -70,13 +70,17 @@ def decoded(rows: np.ndarray, codes: list[tuple[np.ndarray, np.ndarray]], cap: f
     return row[order], filter_[order]
 
 
-def _filtered(codes: list[tuple[np.ndarray, np.ndarray]], cap: float):
+def _filtered(codes: dict[int, tuple[list[tuple[np.ndarray, np.ndarray]], float]]):
+    """Adds each vector's filters, from the codes and the cap for its length."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, filter_ = decoded(normalised(matrix(batch.column(2))), codes, cap)
-            ends = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
-            filters = pa.ListArray.from_arrays(pa.array(ends), pa.array(filter_.astype(np.int16)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, filters], ["id", "label", "vector", "filters"])
+        for whole in batches:
+            sizes = whole.column(3).to_numpy()
+            for length in np.unique(sizes).tolist():
+                batch = whole.take(pa.array(np.flatnonzero(sizes == length)))
+                row, filter_ = decoded(normalised(matrix(batch.column(2))), *codes[length])
+                ends = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
+                filters = pa.ListArray.from_arrays(pa.array(ends), pa.array(filter_.astype(np.int16)))
+                yield pa.RecordBatch.from_arrays([*batch.columns, filters], ["id", "label", "vector", "length", "filters"])
     return run
 
 
@@ -111,7 +115,7 @@ def _linked(cosine: float):
 
 def vector_near_duplicates(vectors: DataFrame, cosine: float = 0.93, id_column: str = "vec_id", vector_column: str = "embedding",
                            label_column: str = "label") -> DataFrame:
-    """Link vectors of one label whose cosine is at least ``cosine``.
+    """Link vectors of one label and length whose cosine is at least ``cosine``.
 
     Returns one row per vector: ``vec_id``, ``n_links`` (other vectors linked directly),
     ``component_id`` (the smallest id reachable over links, itself included) and ``kept`` (it is
@@ -123,17 +127,19 @@ def vector_near_duplicates(vectors: DataFrame, cosine: float = 0.93, id_column:
     blocks of bounded size, so a large group is split over many tasks and its pairs are never rows.
     """
     rows = comparable(vectors, id_column, vector_column, F.col(label_column).alias("label")).where("label is not null")
-    first = rows.select(F.size("vector").alias("n")).first()
-    codes = product_codes(first["n"] if first else 2)
+    codes = {n: product_codes(n) for n in lengths(rows)}
+    codes = {n: (code, widest_cap(code, cosine)) for n, code in codes.items()}
     schema = ", ".join(f"{name} {rows.schema[name].dataType.simpleString()}" for name in ("id", "label", "vector"))
-    members = saved(rows.select("id", "label", "vector").mapInArrow(_filtered(codes, widest_cap(codes, cosine)), schema + ", filters array<smallint>"))
-    places = members.select("label", F.explode("filters").alias("filter"))
-    sizes = places.groupBy("label", "filter").count().where("count > 1").select("label", "filter", F.ceil(F.col("count") / BLOCK).alias("blocks"))
+    members = saved(rows.select("id", "label", "vector", F.size("vector").alias("length"))
+                    .mapInArrow(_filtered(codes), schema + ", length int, filters array<smallint>"))
+    key = ["label", "length", "filter"]
+    places = members.select("label", "length", F.explode("filters").alias("filter"))
+    sizes = places.groupBy(key).count().where("count > 1").select(*key, F.ceil(F.col("count") / BLOCK).alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    dealt = (members.select("label", F.explode("filters").alias("filter"), "id", "vector", "filters")
-             .join(sizes, ["label", "filter"]).withColumn("own", own)
+    dealt = (members.select("label", "length", F.explode("filters").alias("filter"), "id", "vector", "filters")
+             .join(sizes, key).withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
-    blocks = (dealt.groupBy("label", "filter", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    blocks = (dealt.groupBy(*key, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
               .agg(F.collect_list(F.struct("id", "own", "vector", "filters")).alias("members")))
     found = saved(blocks.select(F.col("filter").cast("int"), (F.col("i") != F.col("j")).alias("across"), "members")
                   .mapInArrow(_linked(cosine), "id long, links long, least long"))

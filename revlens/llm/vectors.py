@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 
 
 def comparable(vectors: DataFrame, id_column: str, vector_column: str, *others: Column) -> DataFrame:
-    """Columns ``id``, ``vector`` and ``others`` of rows with an id and a finite vector that is not zero.
-
-    Vectors whose length is not the most frequent one are left out too.
-    """
+    """Columns ``id``, ``vector`` and ``others`` of rows with an id and a finite vector that is not zero."""
     single = vectors.schema[vector_column].dataType.simpleString() == "array<float>"
     vector = F.col(vector_column) if single else F.col(vector_column).cast("array<double>")
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    rows = (vectors.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector"), *others)
+    return (vectors.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector"), *others)
             .where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0)))
-    usual = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return rows.where(F.size("vector") == (usual["length"] if usual else 0))
+
+
+def lengths(rows: DataFrame) -> list[int]:
+    """The lengths that the column ``vector`` has; only vectors of one length can be compared."""
+    return sorted(r["length"] for r in rows.select(F.size("vector").alias("length")).distinct().collect())
 
 
 def matrix(lists: pa.Array) -> np.ndarray:

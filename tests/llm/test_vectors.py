@@ -106,6 +106,14 @@ def test_few_vectors_and_empty_tables(spark):
     assert vector_near_duplicates(df.limit(0)).count() == 0
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    rows = [(i, [1.0, 0.0, 0.1 * i], 1, "") for i in range(3)] + [(10 + i, [0.5, 1.0], 1, "") for i in range(2)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_near_duplicates(df).collect()}
+    assert found == {0: (2, 0), 1: (2, 0), 2: (2, 0), 10: (1, 10), 11: (1, 10)}
+    assert {(r.query_id, r.vec_id) for r in nearest_neighbours(df, F.col("vec_id").isin(0, 10)).collect()} == {(0, 1), (0, 2), (10, 11)}
+
+
 def test_footrule_adds_up_over_inverted_files():
     rng = np.random.default_rng(4)
     orders = np.array([rng.permutation(12)[:5] for _ in range(30)])
