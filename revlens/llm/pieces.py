@@ -145,7 +145,7 @@ def _decoded(path: str):
             for row in range(0, batch.num_rows, 256):
                 part = batch.slice(row, 256)
                 texts = [None if ids is None else codec.decode(ids) for ids in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string()), part.column(1)], ["doc_id", "text", "ids"])
     return run
 
 
@@ -160,11 +160,12 @@ def encode_texts(docs: DataFrame, model: str | None = None, id_column: str = "do
             .mapInArrow(_encoded(model_path(model)), "doc_id long, ids array<int>"))
 
 
-def decode_ids(encoded: DataFrame, model: str | None = None) -> DataFrame:
-    """Texts of piece ids: ``doc_id`` and ``text``; null ids give a null text."""
-    return encoded.select("doc_id", "ids").mapInArrow(_decoded(model_path(model)), "doc_id long, text string")
+def decode_ids(encoded: DataFrame, model: str | None = None, keep_ids: bool = False) -> DataFrame:
+    """Texts of piece ids: ``doc_id``, ``text`` and, with ``keep_ids``, the ``ids``; null ids give a null text."""
+    texts = encoded.select("doc_id", "ids").mapInArrow(_decoded(model_path(model)), "doc_id long, text string, ids array<int>")
+    return texts if keep_ids else texts.drop("ids")
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Piece ids of all documents."""
-    return encode_texts(table(spark, folder, "documents")).withColumn("n_ids", F.size("ids"))
+    """Piece ids of all documents, their number, and the text that the ids decode to."""
+    return decode_ids(encode_texts(table(spark, folder, "documents")), keep_ids=True).select("doc_id", "ids", F.size("ids").alias("n_ids"), "text")

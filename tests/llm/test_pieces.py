@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 
-from revlens.llm.pieces import SPACE, PieceCodec, decode_ids, encode_texts, model_path
+from revlens.llm.pieces import SPACE, PieceCodec, decode_ids, document_pieces, encode_texts, model_path
 
 ODD = [(1, None), (2, ""), (3, " "), (4, "  two  spaces \n\t"), (5, "a ▁ sign ▁▁"), (6, "日本語 ☃ 🙂 é\x00"), (7, "x" * 300_000), (7, "again"), (None, "no id")]
 
@@ -40,3 +42,9 @@ def test_segmentations_are_optimal(codec, documents):
         ids = codec.segment(word)
         assert "".join(codec.text[i] for i in ids) == word
         assert sum(codec.scores[i] for i in ids) == pytest.approx(best_score(codec, word))
+
+
+def test_all_documents_are_restored_from_their_ids(spark, documents):
+    rows = document_pieces(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).collect()
+    assert all(r.n_ids == len(r.ids) for r in rows)
+    assert {r.doc_id: r.text for r in rows} == {r.doc_id: r.text or "" for r in documents.collect()}
