@@ -157,7 +157,7 @@ def train_rating_model(train: DataFrame, min_df: int = 2, max_features: int = 30
     vec = (vec.join(F.broadcast(weights), F.col(label).cast("int") == F.col("_label"))
            .withColumn("_y", (F.col(label).cast("int") - 1).cast("double"))
            .select("features", "_y", "_w"))
-    vec = _sized_for_iterations(vec, train.count()).persist()
+    vec = vec.persist()
     ovr = OneVsRest(classifier=LinearSVC(maxIter=max_iter, regParam=1.0 / max(train.count(), 1),
                                          standardization=False, tol=1e-4),
                     featuresCol="features", labelCol="_y", weightCol="_w", parallelism=5)
