@@ -26,8 +26,8 @@ BINS, BANDS, BAND = 480, 40, 6
 #: A sketch's share of equal coordinates may fall short of the similarity by this much (over four
 #: standard deviations at 0.8) before a candidate is passed over.
 SLACK = 0.08
-#: Documents that one comparison block holds.
-BLOCK = 512
+#: Documents of usual length that one comparison block holds on a side; a document counts for more per this many shingles.
+BLOCK, USUAL = 512, 2000
 EMPTY = np.uint64(2**64 - 1)
 
 
@@ -71,7 +71,7 @@ def _sketched(width: int):
             bands = rows[:, :BANDS * BAND].reshape(len(rows), BANDS, BAND)
             factors = mixed(np.arange(BAND, dtype=np.uint64), 5) | np.uint64(1)
             joined = mixed((bands * factors).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64), 6)
-            codes = np.ascontiguousarray(rows.astype(np.uint8))
+            codes = np.concatenate([rows.astype(np.uint8), joined.astype("<u4").view(np.uint8)], axis=1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes), *(pa.array(k.view(np.int64)) for k in keys),
                  _list(joined.reshape(-1), np.full(len(rows), BANDS)),
@@ -87,22 +87,78 @@ def _shingled(width: int):
     return run
 
 
-def _similar_in_blocks(percent: int):
-    """Pairs of different components in a block whose sketches and sizes allow the wanted similarity."""
+def _codes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Sketches in a byte a coordinate, and short hashes of their bands."""
+    codes = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BINS + 4 * BANDS)
+    return codes[:, :BINS], np.ascontiguousarray(codes[:, BINS:]).view("<u4")
+
+
+def _alike(x: np.ndarray, y: np.ndarray, n: int, m: np.ndarray, percent: int) -> np.ndarray:
+    """Which sketches ``y`` of sets of ``m`` items may belong to sets as similar as wanted to the one of ``n`` items with sketch ``x``."""
+    fit = np.flatnonzero(np.minimum(m, n) * 100 >= percent * np.maximum(m, n))
+    return fit[(y[fit] == x).sum(axis=1) >= (percent / 100 - SLACK) * BINS]
+
+
+def _similar(percent: int):
+    """Pairs whose sketches and sizes allow the wanted similarity."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, m = (batch.column(i).to_numpy() for i in (2, 3))
+            x, y = (_codes(batch.column(i))[0] for i in (4, 5))
+            fit = (np.minimum(m, n) * 100 >= percent * np.maximum(m, n)) & ((x == y).sum(axis=1) >= (percent / 100 - SLACK) * BINS)
+            yield batch.select([0, 1]).filter(pa.array(fit))
+    return run
+
+
+def _first_met(band: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether a document with the bands ``x`` meets those with the bands ``y`` in no earlier band than ``band``."""
+    return ~(x[:band] == y[:, :band]).any(axis=1)
+
+
+def _promising(percent: int):
+    """Members of a block that may be similar to a member of another component whom they meet here first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
             for row in range(batch.num_rows):
-                left, right = (batch.column(i)[row].values.flatten() for i in (0, 1))
-                (a, one, n, x), (b, two, m, y) = (
-                    (*(part[i].to_numpy() for i in range(3)),
-                     np.frombuffer(b"".join(part[3].to_pylist()), np.uint8).reshape(-1, BINS)) for part in (left, right))
+                place = batch.column(0)[row]["place"].as_py()
+                (a, one, n, x, u), (b, two, m, y, v) = (
+                    (*(part.field(i).to_numpy() for i in range(3)), *_codes(part.field(3))) for part in (batch.column(i)[row].values for i in (1, 2)))
+                left, right = np.zeros(len(a), bool), np.zeros(len(b), bool)
                 for i in range(len(a)):
-                    fit = np.flatnonzero((two > one[i]) & (np.minimum(m, n[i]) * 100 >= percent * np.maximum(m, n[i])))
-                    fit = fit[(y[fit] == x[i]).sum(axis=1) >= (percent / 100 - SLACK) * BINS]
-                    found.append(np.stack([np.full(len(fit), a[i]), b[fit]]))
-            pairs = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+                    fit = _alike(x[i], y, n[i], m, percent)
+                    fit = fit[(two[fit] != one[i]) & _first_met(place, u[i], v[fit])]
+                    left[i], right[fit] = len(fit) > 0, True
+                ids = np.union1d(a[left], b[right])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.full(len(ids), row))), pa.array(ids)], ["block", "id"])
+    return run
+
+
+def _joined(percent: int):
+    """Links that join the components of a block's members: from each component to the smallest it is joined with."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                place, members = batch.column(0)[row]["place"].as_py(), batch.column(1)[row].values
+                part, sizes = (members.field(i).to_numpy() for i in (1, 2))
+                codes, bands = _codes(members.field(3))
+                flat, ends = members.field(4).flatten().to_numpy(), np.append(0, np.cumsum(members.field(4).value_lengths().to_numpy()))
+                group = part.copy()
+                for i in range(len(part) - 1):
+                    rest = np.flatnonzero(group[i + 1:] != group[i]) + i + 1
+                    rest = rest[_alike(codes[i], codes[rest], sizes[i], sizes[rest], percent)]
+                    rest = rest[_first_met(place, bands[i], bands[rest])]
+                    if not len(rest):
+                        continue
+                    own = np.sort(flat[ends[i]:ends[i + 1]])
+                    others = np.concatenate([flat[ends[j]:ends[j + 1]] for j in rest])
+                    found = own[np.minimum(np.searchsorted(own, others), len(own) - 1)] == others
+                    shared = np.add.reduceat(found, np.append(0, np.cumsum(sizes[rest]))[:-1], dtype=np.int64)
+                    linked = rest[100 * shared >= percent * (sizes[i] + sizes[rest] - shared)]
+                    if len(linked):
+                        joined = np.append(group[linked], group[i])
+                        group[np.isin(group, joined)] = joined.min()
+                moved = np.unique(np.stack([part, group])[:, part != group], axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(moved[0]), pa.array(moved[1])], ["a", "b"])
     return run
 
 
@@ -121,11 +177,15 @@ def _overlapping(percent: int):
     return run
 
 
+def _full_sets(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """All shingles of the documents among ``ids`` (saved, distinct)."""
+    return saved(only_ids(texts, ids, "id").mapInArrow(_shingled(width), "id long, shingles array<long>"))
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links among the candidate ``pairs``, confirmed on the full sets of the documents they name."""
     pairs = saved(pairs.distinct())
-    ids = saved(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
-    sets = saved(only_ids(texts, ids, "id").mapInArrow(_shingled(width), "id long, shingles array<long>"))
+    sets = _full_sets(texts, saved(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()), width)
     return (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
             .select("a", "b", "left", "right").mapInArrow(_overlapping(percent), "a long, b long"))
 
@@ -145,7 +205,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Equal sets are joined first by their hash.  Of the others, members of a band's bucket are
     compared with the bucket's smallest id, which links most of a large group at a cost that grows
     with its size alone; then only pairs that could still join two components are compared, in
-    blocks of bounded size.
+    blocks of bounded size that report one link for each component they join.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     rows = saved(texts.mapInArrow(_sketched(width), "id long, size long, key long, key2 long, bands array<long>, codes binary"))
@@ -155,37 +215,42 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             .where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b")))
     first = saved(sets.select("id", "size", "bands", "codes").join(classes.select(F.col("first").alias("id")), "id", "left_semi"))
 
-    members = first.select("id", F.explode("bands").alias("band"))
-    # Buckets with the same members lead to the same comparisons, so one of them is enough.
-    shared = (members.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count("*").alias("n"),
-                                          F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("content"))
-              .where("least < most").groupBy("least", "most", "n", "content").agg(F.min("band").alias("band")))
-    members = saved(members.join(shared.select("band", "least"), "band"))
+    weight = F.greatest(F.lit(1), F.ceil(F.col("size") / USUAL)).alias("weight")
+    members = first.select("id", weight, F.posexplode("bands").alias("place", "band"))
+    # Buckets with the same members lead to the same comparisons, so the one of the earliest band is enough.
+    shared = (members.groupBy("place", "band").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count("*").alias("n"),
+                                                   F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("content"))
+              .where("least < most").groupBy("least", "most", "n", "content").agg(F.min(F.struct("place", "band")).alias("bucket")))
+    members = saved(members.join(shared.select("bucket.*", "least"), ["place", "band"]))
     near = first.select("id", "size", "codes")
     leaders = (members.where("id > least").select("id", "least").distinct()
-               .join(near, "id").join(near.toDF("least", "size2", "codes2"), "least")
-               .select(F.array(F.struct("id", F.lit(1).cast("long").alias("part"), "size", "codes")).alias("left"),
-                       F.array(F.struct(F.col("least").alias("id"), F.lit(2).cast("long").alias("part"),
-                                        F.col("size2").alias("size"), F.col("codes2").alias("codes"))).alias("right")))
-    links = saved(_verified(leaders.mapInArrow(_similar_in_blocks(percent), "a long, b long"), texts, width, percent))
+               .join(near, "id").join(near.toDF("least", "size2", "codes2"), "least").select("id", "least", "size", "size2", "codes", "codes2"))
+    links = saved(_verified(leaders.mapInArrow(_similar(percent), "a long, b long"), texts, width, percent))
 
     parts = connected_components(links)
     placed = saved(members.join(parts.withColumnRenamed("node", "id"), "id", "left")
-                   .select("band", "id", F.coalesce("component", "id").alias("part")))
+                   .select("place", "band", "id", "weight", F.coalesce("component", "id").alias("part")))
     # A pair across components has an end outside the bucket's largest one, so only those ends meet all members.
-    open_ = (placed.groupBy("band", "part").agg(F.count("*").alias("n")).groupBy("band")
+    open_ = (placed.groupBy("place", "band", "part").agg(F.sum("weight").alias("n")).groupBy("place", "band")
              .agg(F.sum("n").alias("n"), F.max(F.struct("n", "part")).alias("home")).where("n > home.n")
-             .select("band", F.col("home.part").alias("home"), F.ceil((F.col("n") - F.col("home.n")) / BLOCK).alias("rows"),
+             .select("place", "band", F.col("home.part").alias("home"), F.ceil((F.col("n") - F.col("home.n")) / BLOCK).alias("rows"),
                      F.ceil(F.col("n") / BLOCK).alias("columns")))
-    dealt = placed.join(open_, "band").join(near, "id")
-    part = F.when(F.col("part") == F.col("home"), F.lit(2**63 - 1)).otherwise(F.col("part")).alias("part")
-    row = F.struct("id", part, "size", "codes")
-    of = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks))
-    each = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
-    blocks = (dealt.where("part != home").select("band", of("rows").alias("i"), each("columns").alias("j"), row.alias("left"), F.lit(None).alias("right"))
-              .union(dealt.select("band", each("rows").alias("i"), of("columns").alias("j"), F.lit(None).alias("left"), row.alias("right")))
-              .groupBy("band", "i", "j").agg(F.collect_list("left").alias("left"), F.collect_list("right").alias("right")))
-    more = _verified(blocks.select("left", "right").mapInArrow(_similar_in_blocks(percent), "a long, b long"), texts, width, percent)
+    dealt = placed.join(open_, ["place", "band"]).join(near, "id")
+    member = F.struct("id", "part", "size", "codes")
+    of = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks)).alias("i" if blocks == "rows" else "j")
+    each = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)).alias("i" if blocks == "rows" else "j")
+    none = F.lit(None).cast(dealt.select(member.alias("m")).schema["m"].dataType)
+    blocks = (dealt.where("part != home").select("place", "band", of("rows"), each("columns"), member.alias("left"), none.alias("right"))
+              .union(dealt.select("place", "band", each("rows"), of("columns"), none.alias("left"), member.alias("right")))
+              .groupBy(F.struct("place", "band", "i", "j").alias("block")).agg(F.collect_list("left").alias("left"), F.collect_list("right").alias("right")))
+    block = "block struct<place:int,band:long,i:long,j:long>"
+    # Only members with a prospect bring their full sets; what they find stays in the block but for one link a component.
+    hopeful = saved(blocks.mapInArrow(_promising(percent), f"{block}, id long"))
+    sets = _full_sets(texts, saved(hopeful.select("id").distinct()), width)
+    component = F.coalesce("component", "id").alias("part")
+    more = (hopeful.join(near, "id").join(parts.withColumnRenamed("node", "id"), "id", "left").join(sets, "id")
+            .groupBy("block").agg(F.collect_list(F.struct("id", component, "size", "codes", "shingles")).alias("members"))
+            .mapInArrow(_joined(percent), "a long, b long"))
 
     groups = connected_components(same.union(links).union(more)).toDF("id", "component")
     return (rows.select("id", "size").join(groups, "id", "left")

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from revlens.llm import near_duplicates as module
 from revlens.llm.near_duplicates import near_duplicates
 
 DOCUMENTS = "doc_id long, text string, component_id string"
@@ -32,8 +33,9 @@ def found(df):
     return {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in df.collect()}
 
 
-@pytest.mark.parametrize("width", [4, 5])
-def test_groups_equal_brute_force(documents, width):
+@pytest.mark.parametrize("width, block", [(4, 512), (5, 3)])
+def test_groups_equal_brute_force(documents, monkeypatch, width, block):
+    monkeypatch.setattr(module, "BLOCK", block)
     rows = [(r.doc_id, r.text) for r in documents.select("doc_id", "text").collect()]
     assert found(near_duplicates(documents, width=width)) == brute_force(rows, width, 80)
 
