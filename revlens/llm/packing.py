@@ -12,34 +12,27 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from revlens.llm.tables import saved, table
+from revlens.llm.token_ids import token_ids
 from revlens.llm.words import slices
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = PIECES + ", sequence_id long, offset long"
 
 
-@lru_cache(maxsize=1)
-def tokenizer(path: str) -> Tokenizer:
-    """The tokenizer that a JSON file describes, loaded once in each worker."""
-    return Tokenizer.from_file(path)
-
-
 def _pieces(path: str, capacity: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(path).encode
         for batch in slices(batches, 1):
             rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.array([*encode(text or "", add_special_tokens=False).ids, end], "<u4")
+            encoded = token_ids(path).encode([text or "" for text in batch.column(1).to_pylist()])
+            for doc, ids in zip(batch.column(0).to_pylist(), encoded):
+                ids = np.append(ids, np.uint32(end))
                 bounds = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 rows += [(doc, i, a, b - a, zlib.crc32(ids[a:b])) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.int64()] * 3))],

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -11,6 +12,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from revlens.llm.packing import best_fit_decreasing, fewest_bins, pack, pack_documents
+from revlens.llm.token_ids import TokenIds
 
 
 def check_layout(rows, capacity):
@@ -51,6 +53,14 @@ def test_long_runs_of_spaces_and_written_special_tokens(spark):
     assert [(r.length, r.ids_crc32) for r in rows if r.doc_id == 2] == [(2, zlib.crc32(np.array([50256, 0], "<u4")))]
 
 
+def test_remembered_words_give_the_ids_of_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    codec, tokenizer, rng = TokenIds(path), Tokenizer.from_file(path), random.Random(1)
+    alphabet = [*"aZ09_'’ \t\n\r\x1c\x1f\x85\xa0-.,!é½²Ⅷ一ñжЯ日本ًˈ😀\u200b\u3000\ufeff", "'s", "'re", "  ", "it's", "<|endoftext|>", "x" * 70]
+    texts = ["".join(rng.choices(alphabet, k=rng.randint(0, 25))) for _ in range(20_000)] + [chr(c) + " a" + chr(c) for c in range(0x3100) if c]
+    assert [ids.tolist() for ids in codec.encode(texts)] == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_many_partitions_exchange_pieces(spark):
     rng = np.random.default_rng(3)
     rows = [(i, 0, 0, int(n), 0) for i, n in enumerate(rng.integers(1, 101, 3000))] + [(7, 0, 0, 60, 0)] * 50
@@ -59,6 +69,7 @@ def test_many_partitions_exchange_pieces(spark):
     assert sorted(r[:5] for r in map(tuple, packed)) == sorted(rows)
     assert check_layout(packed, 100) <= 1.01 * fewest_bins(np.array([r[3] for r in rows]), 100)
     assert pack(pieces.limit(0), 100).count() == 0
+    assert pack_documents(spark.createDataFrame([], "doc_id long, text string, piece string")).count() == 0
 
 
 def fewest_by_search(sizes, capacity):
