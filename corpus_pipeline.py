@@ -40,7 +40,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The same documents with surrogates for personal data and secrets, and their new lengths."""
-    return (replace_entities(docs, key="corpus").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return (replace_entities(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
             .select(docs.columns))
 
 

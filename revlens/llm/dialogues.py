@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from revlens.llm.tables import table
 
-#: Turns that one rendered part holds; longer dialogues have several parts.
-PART_TURNS = 64
 #: Roles that give instructions and take no perspective.
 DIRECTORS = ("system",)
 END = "<|end|>\n"
@@ -24,17 +22,19 @@ def _header(speaker: Column, perspective: Column) -> Column:
             .otherwise(F.concat(F.lit("<|user:"), name, F.lit("|>\n"))))
 
 
-def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", speaker: str = "role", text: str = "text") -> DataFrame:
+def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", speaker: str = "role", text: str = "text",
+                        part_turns: int | None = None) -> DataFrame:
     """Render every conversation once for each of its participants.
 
     Returns ``conv_id``, ``assistant`` (the participant in that role), ``part``, ``n_turns``,
     ``text`` and ``trained``: start and end (exclusive) of each stretch of ``text`` to train on, in
     characters; these are the assistant's words with the end mark after them.
 
-    Participants are all speakers but DIRECTORS.  A part holds the turns numbered ``part`` *
-    PART_TURNS and up, so that no dialogue, however long, is gathered whole; every participant gets
-    every part.  Turns with equal numbers follow each other by speaker and text.  A turn without
-    number is a part of its own, under a negative number.  A turn without speaker is a user named
+    Participants are all speakers but DIRECTORS.  A dialogue is rendered whole, as ``part`` 0, and so
+    takes as much memory as its text.  With ``part_turns``, part p holds the turns numbered p *
+    ``part_turns`` and up, for dialogues longer than a row can be; every participant gets every part.
+    Turns with equal numbers follow each other by speaker and text; turns without number come
+    first, as a part -1 of their own if there are parts.  A turn without speaker is a user named
     ``unknown``, a null text is empty, and a null conversation is a conversation like others.
     Conversations without participant give no row.  ``<|`` inside names and texts is parted by a
     space, so that nobody can speak for others.
@@ -42,8 +42,8 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
     plain = lambda column: F.replace(F.col(column).cast("string"), F.lit("<|"), F.lit("< |"))
     rows = turns.select(F.col(conversation).alias("conv_id"), F.col(turn).cast("long").alias("turn"), plain(speaker).alias("speaker"),
                         F.coalesce(plain(text), F.lit("")).alias("text"))
-    part = F.coalesce(F.floor(F.col("turn") / PART_TURNS), -1 - F.shiftrightunsigned(F.xxhash64("speaker", "text"), 2))
-    parts = rows.groupBy("conv_id", part.alias("part")).agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
+    part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-1)) if part_turns else F.lit(0)
+    parts = rows.groupBy("conv_id", part.cast("long").alias("part")).agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
     people = (rows.where(F.col("speaker").isNotNull() & ~F.col("speaker").isin(*DIRECTORS))
               .select(F.col("conv_id").alias("of"), F.col("speaker").alias("assistant")).distinct())
     own = lambda t: F.coalesce(t["speaker"] == F.col("assistant"), F.lit(False))

@@ -8,6 +8,8 @@ again.
 
 from __future__ import annotations
 
+import os
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +17,9 @@ from pyspark.sql import functions as F
 
 from revlens.llm.tables import BROADCAST_IDS, saved, table
 
+#: Where the key of the surrogates is taken from.
+KEY_CONF, KEY_VARIABLE = "revlens.surrogate.key", "REVLENS_SURROGATE_KEY"
+
 MALE_TITLES = ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "господин", "г-н")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа", "г-жа")
 NEUTRAL_TITLES = ("Dr", "Doctor", "Doktor", "Docteur", "Prof", "Professor", "Professeur", "Mx", "доктор", "профессор")
@@ -29,36 +34,52 @@ ENDINGS = {
     ("cyrillic", "male"): "бор вид дан мир рий слав тин ян".split(), ("cyrillic", "female"): "вия да дия лана лия мира на рина".split(),
     ("cyrillic", "family"): "бенко венко денко ленко менко ненко ренко тенко".split(),
 }
-#: One or more titles, as in "Frau Prof. Dr.", and a capitalised word without a possessive ending.
+#: Phrases after which people give their name.
+INTRODUCTIONS = ("my name is", "my name's", "ich heiße", "mein name ist", "je m'appelle", "mon nom est", "me llamo", "mi nombre es", "меня зовут")
+#: One or more titles, as in "Frau Prof. Dr.", or such a phrase, and a capitalised word without a possessive ending.
 TITLES = rf"(?:(?:{'|'.join(MALE_TITLES + FEMALE_TITLES + NEUTRAL_TITLES)})\.? ){{1,4}}+"
+LEAD = rf"(?:(?iu:{'|'.join(INTRODUCTIONS)}) (?:{TITLES})?+|{TITLES})"
 WORD = r"\p{Lu}(?=['’-]?\p{L})\p{L}*+(?:['’-](?!s(?!\p{L}))\p{L}++){0,8}+"
-NAME = rf"(?<![\p{{L}}\p{{N}}]){TITLES}{WORD}(?: {WORD})?"
+NAME = rf"(?<![\p{{L}}\p{{N}}]){LEAD}{WORD}(?: {WORD})?"
 EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)"
-SECRET = r"(?<![A-Za-z0-9])(?=[A-Za-z_-]{0,40}[0-9])[A-Za-z0-9_-]{32,}+"
+#: Eight groups of hexadecimal digits, or fewer with a gap and some digit.
+LONG_ADDRESS = (r"(?<![\w:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+                r"|(?=[A-Fa-f:]{0,20}\d)[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5}::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?)(?![\w:])")
+#: Long runs with a digit in them, and shorter ones of capitals and digits.
+SECRET = (r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{32,}+"
+          r"|(?<![A-Za-z0-9_-])(?=[A-Z]++[0-9]|[0-9]++[A-Z])[A-Z0-9]{20,}+(?![a-z_-])")
+#: What is said to be a password or key: anything after "=", and after a colon what holds a digit.
+KEYED = "(?i:password|passwd|pwd|secret|token|api_key|apikey|access_key)"
+PASSWORD = rf"""(?<={KEYED}=["']?)[^\s"'&,;<>]{{4,}}+|(?<={KEYED}: ?["']?)(?=[^\s\d]*+\d)[^\s"'&,;<>]{{6,}}+"""
 CARD = r"(?<![\w])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?!\w)"
+#: Bank accounts with a country, and social security numbers.
+ACCOUNT = r"(?<!\w)[A-Z]{2}\d{2}(?=(?:[A-Z ]{0,9}\d){8})(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)|(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 PHONE = (r"(?<![\w])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)"
-         r"|(?<!\w)(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\w)")
-ENTITY = "|".join(f"(?:{p})" for p in (EMAIL, NAME, ADDRESS, SECRET, CARD.replace(r"\1", r"[ -]?").replace("([ -]?)", "[ -]?"), PHONE))
+         r"|(?<!\w)(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\w)|(?<!\w)\(?0\d{2,4}\)? \d{3,4} ?\d{3,4}(?!\w)")
+ENTITY = "|".join(f"(?:{p})" for p in (EMAIL, NAME, ADDRESS, LONG_ADDRESS, ACCOUNT, SECRET, CARD.replace(r"\1", r"[ -]?").replace("([ -]?)", "[ -]?"), PHONE, PASSWORD))
 
 
 def _kind(entity: Column) -> Column:
     whole = lambda pattern: entity.rlike(rf"^(?:{pattern})$")
-    return (F.when(entity.contains("@"), "email").when(whole(ADDRESS), "address").when(whole(NAME), "name")
-            .when(whole(SECRET), "secret").when(whole(CARD), "card").otherwise("phone"))
+    return (F.when(whole(EMAIL), "email").when(whole(ADDRESS), "address").when(whole(LONG_ADDRESS), "long address").when(whole(NAME), "name")
+            .when(whole(ACCOUNT), "account").when(whole(SECRET), "secret").when(whole(CARD), "card").when(whole(PHONE), "phone").otherwise("secret"))
 
 
 def _untitled(name: Column) -> Column:
-    return F.regexp_replace(name, f"^{TITLES}", "")
+    return F.regexp_replace(name, f"^{LEAD}", "")
+
+
+def _denoted(written: Column, kind: Column) -> Column:
+    """What an entity stands for, regardless of how it is written."""
+    return (F.when(kind.isin("card", "phone"), F.regexp_replace(written, r"\D", "")).when(kind == "account", F.regexp_replace(written, "[ -]", ""))
+            .when(kind.isin("email", "long address"), F.lower(written)).when(kind == "name", F.lower(_untitled(written))).otherwise(written))
 
 
 def _mentions(text: Column) -> Column:
-    """All entities of a text in order: what was written, its kind and what it denotes, regardless of how it is written."""
+    """All entities of a text in order: what was written, its kind and what it denotes."""
     def parsed(found: Column) -> Column:
-        kind = _kind(found)
-        denoted = (F.when(kind.isin("card", "phone"), F.regexp_replace(found, r"\D", "")).when(kind == "email", F.lower(found))
-                   .when(kind == "name", F.lower(_untitled(found))).otherwise(found))
-        return F.struct(found.alias("written"), kind.alias("kind"), denoted.alias("denoted"))
+        return _once(_kind(found), lambda kind: F.struct(found.alias("written"), kind.alias("kind"), _denoted(found, kind).alias("denoted")))
     return F.transform(F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)), parsed)
 
 
@@ -87,18 +108,18 @@ def _refilled(form: Column, stream: Column, keep: Column | int = 0, punctuated:
         of = lambda symbols: F.substr(F.lit(symbols), _number(stream, before, len(symbols)) + 1, F.lit(1))
         return (F.when(before < keep, char).when(char.rlike("[0-9a-f]") & hexadecimal, of("0123456789abcdef")).when(char.rlike("[0-9]"), of("0123456789"))
                 .when(char.rlike("[a-z]"), of("abcdefghijklmnopqrstuvwxyz")).when(char.rlike("[A-Z]"), of("ABCDEFGHIJKLMNOPQRSTUVWXYZ")).otherwise(char))
-    return _once(form.rlike("^[0-9a-f]{32,}+$"), lambda hexadecimal: F.array_join(
+    return _once(form.rlike("^(?:[0-9a-f]{32,}+|[0-9a-f]{0,4}:[0-9a-f:]++)$"), lambda hexadecimal: F.array_join(
         F.transform(F.split(form, ""), lambda char, i: one(char, i, hexadecimal)), ""))
 
 
 def _titled(name: Column, titles: tuple[str, ...]) -> Column:
     """Whether one of ``titles`` is among those before a name."""
-    return F.arrays_overlap(F.split(F.regexp_extract(name, f"^{TITLES}", 0), r"\.? "), F.array(*map(F.lit, titles)))
+    return F.arrays_overlap(F.split(F.regexp_extract(name, f"^{LEAD}", 0), r"\.? "), F.array(*map(F.lit, titles)))
 
 
 def _name(written: Column, key: str, attempt: Column) -> Column:
     """Titles as written, then a given name of their gender and a family name; single names count as family names."""
-    title = F.regexp_extract(written, f"^{TITLES}", 0)
+    title = F.regexp_extract(written, f"^{LEAD}", 0)
 
     def word(name: Column, family: Column) -> Column:
         stream = _stream(key, F.lit("name"), F.lower(name), attempt)
@@ -133,13 +154,15 @@ def surrogate(written: Column, kind: Column, denoted: Column, key: str, attempt:
 
 
 def _drawn(written: Column, kind: Column, denoted: Column, key: str, attempt: Column, stream: Column) -> Column:
-    country = F.when(written.startswith("+"), F.length(denoted) - 10).otherwise(0)
-    email = F.concat(_refilled(F.regexp_extract(written, "^[^@]+", 0), stream), F.lit("@"),
+    country = F.when(written.startswith("+"), F.length(denoted) - 10).when(written.rlike("^[A-Z]"), 2).when(written.rlike(r"^\(?0"), 1).otherwise(0)
+    # Forms that may be short get longer with each attempt, so that there is always one left.
+    more = F.substr(F.sha2(stream, 256), F.lit(1), 2 * attempt)
+    email = F.concat(_refilled(F.regexp_extract(written, "^[^@]+", 0), stream), more, F.lit("@"),
                      _refilled(F.regexp_extract(written, "@([^.]+)", 1), F.reverse(stream)), F.lit(".example.org"))
     address = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: _number(stream, i, 256).cast("string")), ".")
     return (F.when(kind == "email", email).when(kind == "address", address).when(kind == "name", _name(written, key, attempt))
-            .when(kind == "phone", _refilled(written, stream, country))
-            .when(kind == "secret", _refilled(written, stream, punctuated=False)).otherwise(_refilled(written, stream)))
+            .when(kind.isin("phone", "account"), _refilled(written, stream, country)).when(kind == "long address", _refilled(F.lower(written), stream))
+            .when(kind == "secret", F.concat(_refilled(written, stream, punctuated=False), more)).otherwise(_refilled(written, stream)))
 
 
 def _known_names(mentions: Column, shown: Column) -> Column:
@@ -175,7 +198,7 @@ def _redrawn(entities: DataFrame, key: str, tries: int = 20) -> DataFrame:
     drawn = entities.withColumn("attempt", F.lit(0))
     for _ in range(tries):
         shown = surrogate(F.col("written"), F.col("kind"), F.col("denoted"), key, F.col("attempt"))
-        drawn = saved(drawn.select("kind", "denoted", "written", "attempt", _mentions(shown)[0]["denoted"].alias("as")))
+        drawn = saved(drawn.select("kind", "denoted", "written", "attempt", _denoted(shown, F.col("kind")).alias("as")))
         # Same surrogate as a smaller entity, or as a real one.
         rivals = drawn.groupBy("kind", "as").agg(F.min("denoted").alias("keeper"), F.count("*").alias("n")).where("n > 1").drop("n")
         real = entities.select("kind", F.col("denoted").alias("as"), F.lit(True).alias("real"))
@@ -187,14 +210,24 @@ def _redrawn(entities: DataFrame, key: str, tries: int = 20) -> DataFrame:
     raise RuntimeError(f"no free surrogates after {tries} attempts")
 
 
-def replace_entities(docs: DataFrame, key: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """All columns of ``docs``, with surrogates in ``text_column``, and ``n_entities``.
+def surrogate_key(spark: SparkSession) -> str:
+    """The key that the setting or else the environment variable names; without one, a new key that nobody keeps."""
+    return spark.conf.get(KEY_CONF, None) or os.environ.get(KEY_VARIABLE) or secrets.token_hex(32)
+
+
+def replace_entities(docs: DataFrame, key: str | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """All columns of ``docs``, with surrogates in ``text_column``, and ``n_entities`` (which replaces a column of that name).
+
+    Found are e-mail and network addresses, people after a title or where they give their name,
+    phone, card, account and social security numbers, long random-looking secrets, and what is
+    written after ``password=`` and the like.  Where a text names a person, the capitalised words
+    of that name get the same surrogates in the rest of the text; these are not counted.
 
-    Found are e-mail addresses, people after a title, network addresses, long random-looking
-    secrets, card numbers and phone numbers.  Where a text names a person with a title, the
-    capitalised words of that name get the same surrogates in the rest of the text; these are not
-    counted.  Text without entities is unchanged; null stays null with 0 entities.  Repeated rows, and rows without id or with a repeated one, are treated like others.
+    Runs with the same ``key`` give the same surrogates; by default it is that of ``surrogate_key``.
+    Text without entities is unchanged; null stays null with 0 entities.  Repeated rows, and rows
+    without id or with a repeated one, are treated like others.
     """
+    key = key or surrogate_key(docs.sparkSession)
     text = F.col(text_column)
     mentions = saved(docs.select(F.col(id_column).alias("id"), F.explode(_mentions(text)).alias("m")).select("id", "m.*"))
     entities = mentions.groupBy("kind", "denoted").agg(F.min("written").alias("written"))
@@ -213,7 +246,7 @@ def replace_entities(docs: DataFrame, key: str, id_column: str = "doc_id", text_
     neutral = lambda m: (m["kind"] == "name") & ~_titled(m["written"], MALE_TITLES + FEMALE_TITLES)
     renamed = _once(_known_names(F.col("mentions_"), F.col("shown_")), lambda known: joined(
         F.transform(between, lambda part: _renamed(part, known)),
-        F.zip_with("mentions_", "shown_", lambda m, s: F.when(neutral(m), F.concat(F.regexp_extract(m["written"], f"^{TITLES}", 0), _renamed(_untitled(m["written"]), known))).otherwise(s))))
+        F.zip_with("mentions_", "shown_", lambda m, s: F.when(neutral(m), F.concat(F.regexp_extract(m["written"], f"^{LEAD}", 0), _renamed(_untitled(m["written"]), known))).otherwise(s))))
     named = F.exists("mentions_", lambda m: m["kind"] == "name")
     return (rows.withColumn("mentions_", _mentions(text)).withColumn("shown_", shown)
             .withColumn(text_column, F.when(named, renamed).when(F.size("mentions_") > 0, joined(between, F.col("shown_"))).otherwise(text))
@@ -222,4 +255,4 @@ def replace_entities(docs: DataFrame, key: str, id_column: str = "doc_id", text_
 
 def document_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with surrogates for personal data and secrets."""
-    return replace_entities(table(spark, folder, "documents").select("doc_id", "text"), key="corpus")
+    return replace_entities(table(spark, folder, "documents").select("doc_id", "text"))
