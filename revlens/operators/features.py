@@ -1,49 +1,57 @@
 """Text features: n-gram terms, a TF-IDF vocabulary and sublinear TF-IDF weights.
 
-Everything stays in long form ``(id, term, value)`` as DataFrames: per-text
-term counts come from one Arrow-batched helper (Spark has no Unicode
-decomposition), the vocabulary is two aggregations and a distributed top-k,
-and weights are a broadcast join against the vocabulary (whose size is capped
-by ``max_features``).  Sparse vectors are assembled only for model fitting.
+A text is tokenised once: its terms and their counts stay together in one array column, from
+which the vocabulary is aggregated and, given the vocabulary, each row's weights are computed
+in place, a batch of rows at a time.  Nothing but the vocabulary's counts is shuffled.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.functions.text import _fold
 
 TERM_COUNTS = T.ArrayType(T.StructType([T.StructField("term", T.StringType()), T.StructField("tf", T.LongType())]))
+TERM_WEIGHTS = T.ArrayType(T.StructType([T.StructField("term", T.StringType()), T.StructField("weight", T.DoubleType())]))
 
 # Runs of two or more word characters (Unicode letters, numbers and underscore).
 _TOKEN = re.compile(r"\w\w+")
 
 
-def _term_counts(value):
-    if not isinstance(value, str):
-        return []
-    toks = _TOKEN.findall(_fold(value))
-    counts = Counter(toks)
-    counts.update(f"{a} {b}" for a, b in zip(toks, toks[1:]))
-    return [{"term": t, "tf": n} for t, n in counts.items()]
+def _term_counts(value: str | None) -> Counter:
+    tokens = _TOKEN.findall(_fold(value)) if value else []
+    counts = Counter(tokens)
+    counts.update(f"{a} {b}" for a, b in zip(tokens, tokens[1:]))
+    return counts
 
 
-@F.pandas_udf(TERM_COUNTS)
-def term_counts(values: pd.Series) -> pd.Series:
+@F.arrow_udf(TERM_COUNTS)
+def term_counts(texts: pa.Array) -> pa.Array:
     """Per text: every unigram and adjacent-token bigram of the folded text with its count.
 
     Folding (lower case, NFKD, combining marks dropped), tokenising and
     counting happen in one pass over each text, so terms leave the Python
     worker already counted per text and need no shuffle to be counted.
     """
-    return values.map(_term_counts)
+    counts = [_term_counts(text) for text in texts.to_pylist()]
+    terms = pa.StructArray.from_arrays([pa.array([term for c in counts for term in c], pa.string()),
+                                        pa.array([n for c in counts for n in c.values()], pa.int64())], ["term", "tf"])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, counts)]), pa.int32()), terms)
+
+
+def exploded_terms(df: DataFrame, terms: str | Column, *keep: str) -> DataFrame:
+    """One row per term of a ``terms`` column, beside the columns to keep."""
+    return df.select(*keep, F.explode(terms).alias("_t")).select(*keep, F.col("_t.term").alias("term"), F.col("_t.tf").alias("tf"))
 
 
 def ngram_counts(df: DataFrame, id_col: str, text_col: str, carry: list[str] | tuple = ()) -> DataFrame:
@@ -52,8 +60,7 @@ def ngram_counts(df: DataFrame, id_col: str, text_col: str, carry: list[str] | t
     ``carry`` columns (functions of the id, such as its split) ride along.
     Ids must be unique in ``df``.
     """
-    exploded = df.select(F.col(id_col), *carry, F.explode(term_counts(F.col(text_col))).alias("_t"))
-    return exploded.select(id_col, *carry, F.col("_t.term").alias("term"), F.col("_t.tf").alias("tf"))
+    return exploded_terms(df, term_counts(F.col(text_col)), id_col, *carry)
 
 
 def fit_vocabulary(train_counts: DataFrame, n_docs: int | DataFrame, id_col: str, min_df: int = 2,
@@ -77,17 +84,66 @@ def fit_vocabulary(train_counts: DataFrame, n_docs: int | DataFrame, id_col: str
                        idf.alias("idf"))
 
 
-def tfidf_weights(counts: DataFrame, vocabulary: DataFrame, id_col: str) -> DataFrame:
-    """Sublinear, L2-normalised weights ``(1 + ln tf) * idf`` of the vocabulary terms per id.
-
-    The vocabulary is broadcast: it holds at most ``max_features`` rows.
-    """
-    joined = counts.join(F.broadcast(vocabulary.select("term", "term_index", "idf")), "term")
-    raw = (F.lit(1.0) + F.log(F.col("tf").cast("double"))) * F.col("idf")
-    w = Window.partitionBy(id_col)
-    with_raw = joined.withColumn("_raw", raw)
-    norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(w))
-    return with_raw.withColumn("weight", F.col("_raw") / norm).drop("_raw", "idf")
+@dataclass(frozen=True)
+class Weights:
+    """Computes sublinear, L2-normalised weights ``(1 + ln tf) * idf`` over a vocabulary's terms."""
+
+    terms: pa.Array
+    idf: np.ndarray
+
+    @classmethod
+    def of(cls, vocabulary: DataFrame) -> "Weights":
+        """Takes the vocabulary to the driver and so to each task; it holds at most ``max_features`` terms."""
+        rows = vocabulary.select("term", "idf").orderBy("term_index").collect()
+        return cls(pa.array([r["term"] for r in rows], pa.string()), np.array([r["idf"] for r in rows], float))
+
+    def _weighed(self, counted: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each row's known terms end, their places in the vocabulary (ascending in a row) and their weights."""
+        flat = counted.flatten()
+        place = pc.fill_null(pc.index_in(flat.field(0), self.terms), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        owner = np.repeat(np.arange(len(counted)), pc.fill_null(counted.value_lengths(), 0).to_numpy(zero_copy_only=False))
+        known = np.flatnonzero(place >= 0)
+        known = known[np.lexsort((place[known], owner[known]))]
+        owner, place = owner[known], place[known]
+        raw = (1 + np.log(flat.field(1).to_numpy(zero_copy_only=False)[known].astype(float))) * self.idf[place]
+        norms = np.sqrt(np.bincount(owner, raw * raw, len(counted)))
+        return np.searchsorted(owner, np.arange(len(counted) + 1)).astype(np.int32), place.astype(np.int32), raw / norms[owner]
+
+    def vectors(self, terms: Column) -> Column:
+        """A sparse vector for each row of a ``terms`` column; a row without known terms is a zero vector."""
+        size = max(len(self.terms), 1)
+
+        @F.arrow_udf(VectorUDT())
+        def built(counted: pa.Array) -> pa.Array:
+            ends, places, weights = self._weighed(counted)
+            lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(v)) for v in (places, weights)]
+            sparse = np.zeros(len(counted), np.int8)
+            return pa.StructArray.from_arrays([pa.array(sparse), pa.array(sparse + np.int32(size), pa.int32()), *lists], ["type", "size", "indices", "values"])
+        return built(terms)
+
+    def new_words(self, terms: Column) -> Column:
+        """Whether a row has a single word that the vocabulary lacks."""
+        @F.arrow_udf(T.BooleanType())
+        def found(counted: pa.Array) -> pa.Array:
+            term = counted.flatten().field(0)
+            new = pc.and_(pc.invert(pc.is_in(term, self.terms)), pc.invert(pc.match_substring(term, " "))).to_numpy(zero_copy_only=False)
+            owner = np.repeat(np.arange(len(counted)), pc.fill_null(counted.value_lengths(), 0).to_numpy(zero_copy_only=False))
+            return pa.array(np.bincount(owner[new.astype(bool)], minlength=len(counted)) > 0)
+        return found(terms)
+
+    def weighted(self, terms: Column) -> Column:
+        """Known terms of each row with their weights."""
+        @F.arrow_udf(TERM_WEIGHTS)
+        def built(counted: pa.Array) -> pa.Array:
+            ends, places, weights = self._weighed(counted)
+            return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays([self.terms.take(pa.array(places)), pa.array(weights)], ["term", "weight"]))
+        return built(terms)
+
+
+def tfidf_weights(df: DataFrame, vocabulary: DataFrame, id_col: str, terms: str = "terms") -> DataFrame:
+    """One row per (id, term) with the weight of each vocabulary term that a row's ``terms`` hold."""
+    weighted = df.select(id_col, F.explode(Weights.of(vocabulary).weighted(F.col(terms))).alias("_t"))
+    return weighted.select(id_col, F.col("_t.term").alias("term"), F.col("_t.weight").alias("weight"))
 
 
 def class_weights(df: DataFrame, label: str, classes: int | None = None) -> DataFrame:
@@ -99,18 +155,19 @@ def class_weights(df: DataFrame, label: str, classes: int | None = None) -> Data
                          (n.cast("double") / (k * F.col("rows"))).alias("weight"))
 
 
-def _sparse(size: int):
-    def build(entries):
-        if not entries:
-            return SparseVector(size, [], [])
-        pairs = sorted((int(e[0]), float(e[1])) for e in entries)
-        return SparseVector(size, [p[0] for p in pairs], [p[1] for p in pairs])
-    return F.udf(build, VectorUDT())
-
+def complaint_terms(low_reviews: DataFrame, min_reviews: int = 3) -> DataFrame:
+    """Terms that a product's low-rated reviews hold more often than low-rated reviews in general.
 
-def feature_vectors(rows: DataFrame, weights: DataFrame, id_col: str, size: int,
-                    features_col: str = "features") -> DataFrame:
-    """Attach a sparse vector of each row's term weights (zero vector when it has none)."""
-    per_row = weights.groupBy(id_col).agg(F.collect_list(F.struct("term_index", "weight")).alias("_entries"))
-    joined = rows.join(per_row, id_col, "left")
-    return joined.withColumn(features_col, _sparse(size)(F.col("_entries"))).drop("_entries")
+    ``low_reviews`` has ``parent_asin`` and ``review_text``.  A term counts once a review.  Shares
+    are compared by cross-multiplied whole numbers, so equal ones never pass for larger ones.
+    """
+    terms = low_reviews.select("parent_asin", F.explode(term_counts(F.col("review_text"))).alias("_t"))
+    by_product = terms.groupBy("parent_asin", F.col("_t.term").alias("term")).agg(F.count(F.lit(1)).alias("term_reviews"))
+    everywhere = by_product.groupBy("term").agg(F.sum("term_reviews").alias("all_term_reviews"))
+    sizes = low_reviews.groupBy("parent_asin").agg(F.count(F.lit(1)).alias("product_low_reviews"))
+    wide = lambda a, b: F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(19,0)")
+    own, general = wide("term_reviews", "all_low_reviews"), wide("all_term_reviews", "product_low_reviews")
+    return (by_product.filter(F.col("term_reviews") >= min_reviews).join(everywhere, "term").join(sizes, "parent_asin")
+            .withColumn("all_low_reviews", F.lit(low_reviews.count()).cast("bigint")).filter(own > general)
+            .select("parent_asin", "term", "term_reviews", "product_low_reviews", "all_term_reviews", "all_low_reviews",
+                    (own.cast("double") / general.cast("double")).alias("lift")))

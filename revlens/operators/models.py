@@ -11,7 +11,9 @@ as one folder.
 from __future__ import annotations
 
 import json
+import math
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LinearSVC, LogisticRegression, LogisticRegressionModel, OneVsRest
@@ -20,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import evaluation, features
-from revlens.operators.rows import side_by_side
 
 TARGET = "low_rating"
+#: Rows that a partition of training vectors holds: some MB of sparse vectors.
+ROWS_PER_PARTITION = 25_000
 
 
 @dataclass
@@ -34,18 +37,10 @@ class LowRatingModel:
     id_col: str = "review_id"
     text_col: str = "review_text"
 
-    @property
-    def size(self) -> int:
-        return int(self.classifier.numFeatures)
-
     def probabilities(self, rows: DataFrame) -> DataFrame:
-        """Rows with ``probability`` (of the positive class) as a double."""
-        counts = features.ngram_counts(rows, self.id_col, self.text_col)
-        weights = features.tfidf_weights(counts, self.vocabulary, self.id_col)
-        vec = features.feature_vectors(rows, weights, self.id_col, self.size)
-        scored = self.classifier.transform(vec)
-        return scored.withColumn("probability", vector_to_array("probability")[1]).drop(
-            "features", "rawPrediction", "prediction")
+        """Rows with ``probability`` (of the positive class) as a double; they depend on the text alone."""
+        vectors = features.Weights.of(self.vocabulary).vectors(features.term_counts(F.col(self.text_col)))
+        return _scored(self.classifier, rows.withColumn("features", vectors)).drop("features")
 
     def save(self, path: str) -> None:
         """Vocabulary (Parquet), classifier (MLlib format) and threshold/target (JSON) in one folder."""
@@ -71,73 +66,61 @@ class TrainingRun:
     test: DataFrame
 
 
-def fit_tfidf(train: DataFrame, id_col: str, text_col: str, min_df: int, max_features: int):
-    n = train.count()
-    counts = features.ngram_counts(train, id_col, text_col)
-    vocabulary = features.fit_vocabulary(counts, n, id_col, min_df, max_features).persist()
-    return vocabulary, n
+def _scored(classifier: LogisticRegressionModel, vectors: DataFrame) -> DataFrame:
+    return (classifier.transform(vectors).withColumn("probability", vector_to_array("probability")[1])
+            .drop("rawPrediction", "prediction"))
+
+
+def _for_solver(vectors: DataFrame, rows: int, partitions: int | None) -> DataFrame:
+    """Every solver iteration pays for each partition, so training vectors come in as few as their number warrants."""
+    return vectors.coalesce(partitions or max(1, math.ceil(rows / ROWS_PER_PARTITION)))
 
 
 def train_low_rating_model(training: DataFrame, min_df: int = 2, max_features: int = 50000, c: float = 1.0,
                            max_iter: int = 300, id_col: str = "review_id", text_col: str = "review_text",
                            label: str = TARGET, split_col: str = "split_name",
-                           solver_partitions: int | None = None) -> TrainingRun:
+                           solver_partitions: int | None = None, carry: Sequence[str] = ()) -> TrainingRun:
     """Fit on train rows, choose the threshold on validation rows, evaluate once on test rows.
 
-    Every solver iteration aggregates one gradient of vocabulary size per
-    partition; ``solver_partitions`` sets their number, by default the training
-    vectors stay as they come.
+    ``carry`` names columns that the scored validation and test rows keep.
 
-    Texts are tokenised once for all splits; the vocabulary and class weights
-    see train rows only, and test rows are scored after the threshold is fixed.
+    ``training`` is read and its texts are tokenised once.  The vocabulary and class weights see
+    train rows only, and test rows play no part in the threshold.
     """
-    rows = training.select(id_col, text_col, label, split_col).persist()
+    rows = training.select(id_col, label, split_col, *carry, features.term_counts(F.col(text_col)).alias("terms")).persist()
     is_train = F.col(split_col) == "train"
-    counts = features.ngram_counts(rows, id_col, text_col, carry=[split_col]).persist()
-    n = rows.filter(is_train).count()
-    vocabulary = features.fit_vocabulary(counts.filter(is_train), n, id_col, min_df, max_features).persist()
-    kept_terms = vocabulary.count()
-    size = max(kept_terms, 1)
-    weights = features.tfidf_weights(counts, vocabulary, id_col)
-    vec = features.feature_vectors(rows.select(id_col, label, split_col), weights, id_col, size).persist()
+    sizes = rows.agg(*[F.count_if(F.col(split_col) == s).alias(f"{s}_rows") for s in ("train", "validation", "test")]).first()
+    n = sizes["train_rows"]
+    vocabulary = features.fit_vocabulary(features.exploded_terms(rows.filter(is_train), "terms", id_col), n, id_col, min_df, max_features).persist()
+    weights = features.Weights.of(vocabulary)
+    vectors = rows.withColumn("features", weights.vectors(F.col("terms"))).drop("terms")
     class_w = features.class_weights(rows.filter(is_train), label, classes=2).select(
         F.col("label").alias(label), F.col("weight").alias("_w"))
-    train_vec = (vec.filter(is_train).join(F.broadcast(class_w), label)
-                 .select("features", F.col(label).cast("double").alias("_y"), "_w"))
-    train_vec = (train_vec.repartition(solver_partitions) if solver_partitions else train_vec).persist()
+    train = (vectors.filter(is_train).join(F.broadcast(class_w), label)
+             .select("features", F.col(label).cast("double").alias("_y"), "_w"))
+    train = _for_solver(train, n, solver_partitions).persist()
     lr = LogisticRegression(featuresCol="features", labelCol="_y", weightCol="_w", regParam=1.0 / (c * n),
                             elasticNetParam=0.0, standardization=False, maxIter=max_iter, tol=1e-4, family="binomial")
-    classifier = lr.fit(train_vec)
-    train_vec.unpersist()
-    model = LowRatingModel(vocabulary, classifier, 0.5, label, id_col, text_col)
-    scored = (classifier.transform(vec.filter(~is_train))
-              .withColumn("probability", vector_to_array("probability")[1])
-              .select(id_col, label, split_col, "probability").persist())
-    val_scored = scored.filter(F.col(split_col) == "validation")
-    test_scored = scored.filter(F.col(split_col) == "test")
+    classifier = lr.fit(train)
+    train.unpersist()
+    scored = _scored(classifier, vectors.filter(~is_train)).select(id_col, label, split_col, *carry, "probability").persist()
     scored.count()
-    for cached in (vec, counts, rows):
-        cached.unpersist()
-    sweep = evaluation.threshold_sweep(val_scored, label, "probability")
-    chosen = evaluation.select_threshold(sweep).first()
-    model.threshold = float(chosen["threshold"])
-    metrics = evaluation.binary_metrics(test_scored, model.threshold, label, "probability")
-    counts_row = rows.agg(*[F.count_if(F.col(split_col) == s).alias(f"{s}_rows")
-                            for s in ["train", "validation", "test"]])
-    report = side_by_side(counts_row, metrics).select(
-        "train_rows", "validation_rows", "test_rows",
-        F.lit(kept_terms).cast("bigint").alias("vocabulary_size"),
+    rows.unpersist()
+    validation, test = (scored.filter(F.col(split_col) == s) for s in ("validation", "test"))
+    chosen = evaluation.select_threshold(evaluation.threshold_sweep(validation, label, "probability")).first()
+    model = LowRatingModel(vocabulary, classifier, float(chosen["threshold"]), label, id_col, text_col)
+    report = evaluation.binary_metrics(test, model.threshold, label, "probability").select(
+        *[F.lit(sizes[name]).cast("bigint").alias(name) for name in ("train_rows", "validation_rows", "test_rows")],
+        F.lit(len(weights.terms)).cast("bigint").alias("vocabulary_size"),
         F.lit(model.threshold).alias("threshold"), F.lit(float(chosen["f1"])).alias("validation_f1"),
         F.col("accuracy").alias("test_accuracy"), F.col("precision").alias("test_precision"),
         F.col("recall").alias("test_recall"), F.col("f1").alias("test_f1"),
         F.col("roc_auc").alias("test_roc_auc"), F.col("baseline_accuracy").alias("test_baseline_accuracy"))
-    return TrainingRun(model, report, val_scored, test_scored)
+    return TrainingRun(model, report, validation, test)
 
 
-def low_rating_predictions(model: LowRatingModel, test: DataFrame) -> DataFrame:
-    """Prediction table: ids, rating as double, actual label, 8-decimal probability, thresholded label."""
-    scored = model.probabilities(test.select("review_id", "user_id", "parent_asin", "rating", "review_text",
-                                             model.target))
+def prediction_table(scored: DataFrame, model: LowRatingModel) -> DataFrame:
+    """Prediction table of scored rows: ids, rating as double, actual label, 8-decimal probability, thresholded label."""
     return scored.select(
         "review_id", "user_id", "parent_asin", F.col("rating").cast("double").alias("rating"),
         F.col(model.target).cast("int").alias("actual_low_rating"),
@@ -147,27 +130,24 @@ def low_rating_predictions(model: LowRatingModel, test: DataFrame) -> DataFrame:
 
 def train_rating_model(train: DataFrame, min_df: int = 2, max_features: int = 30000, id_col: str = "review_id",
                        text_col: str = "review_text", label: str = "rating", max_iter: int = 100):
-    """Five-class TF-IDF plus class-weighted one-vs-rest linear SVM; returns (predict function, vocabulary)."""
-    vocabulary, _ = fit_tfidf(train, id_col, text_col, min_df, max_features)
-    size = max(vocabulary.count(), 1)
-    weights = features.class_weights(train, label, classes=5).select(F.col("label").alias("_label"), F.col("weight").alias("_w"))
-    counts = features.ngram_counts(train, id_col, text_col)
-    vec = features.feature_vectors(train.select(id_col, label), features.tfidf_weights(counts, vocabulary, id_col),
-                                   id_col, size)
-    vec = (vec.join(F.broadcast(weights), F.col(label).cast("int") == F.col("_label"))
-           .withColumn("_y", (F.col(label).cast("int") - 1).cast("double"))
-           .select("features", "_y", "_w"))
-    vec = vec.persist()
-    ovr = OneVsRest(classifier=LinearSVC(maxIter=max_iter, regParam=1.0 / max(train.count(), 1),
-                                         standardization=False, tol=1e-4),
+    """Five-class TF-IDF plus class-weighted one-vs-rest linear SVM; returns (predict function, fitted model, vocabulary)."""
+    rows = train.select(id_col, label, features.term_counts(F.col(text_col)).alias("terms")).persist()
+    n = rows.count()
+    vocabulary = features.fit_vocabulary(features.exploded_terms(rows, "terms", id_col), n, id_col, min_df, max_features).persist()
+    weights = features.Weights.of(vocabulary)
+    class_w = features.class_weights(rows, label, classes=5).select(F.col("label").alias("_label"), F.col("weight").alias("_w"))
+    vectors = (rows.withColumn("features", weights.vectors(F.col("terms")))
+               .join(F.broadcast(class_w), F.col(label).cast("int") == F.col("_label"))
+               .select("features", (F.col(label).cast("int") - 1).cast("double").alias("_y"), "_w"))
+    vectors = _for_solver(vectors, n, None).persist()
+    ovr = OneVsRest(classifier=LinearSVC(maxIter=max_iter, regParam=1.0 / max(n, 1), standardization=False, tol=1e-4),
                     featuresCol="features", labelCol="_y", weightCol="_w", parallelism=5)
-    fitted = ovr.fit(vec)
-    vec.unpersist()
+    fitted = ovr.fit(vectors)
+    vectors.unpersist()
+    rows.unpersist()
 
     def predict(rows: DataFrame) -> DataFrame:
-        c = features.ngram_counts(rows, id_col, text_col)
-        v = features.feature_vectors(rows, features.tfidf_weights(c, vocabulary, id_col), id_col, size)
-        out = fitted.transform(v)
+        out = fitted.transform(rows.withColumn("features", weights.vectors(features.term_counts(F.col(text_col)))))
         return out.withColumn("predicted_rating", (F.col("prediction") + 1).cast("tinyint")).drop(
             "features", "rawPrediction", "prediction")
 

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from revlens import schemas
 from revlens.operators import analytics, jsonl, products, quality, reviews, splits
+from revlens.operators.ordering import global_position
 from revlens.operators.rows import side_by_side
 from revlens.sinks import catalog, files
+from revlens.sinks.model_store import ModelStore
 from revlens.sources import reports, tables
 
 
@@ -186,10 +188,9 @@ def run_low_rating_model(spark: SparkSession, training: DataFrame, dim: DataFram
     from revlens.operators import evaluation, models, risk
     quality.require_columns(training, quality.TRAINING_REQUIRED, "training input")
     quality.require_trainable(training)
-    run = models.train_low_rating_model(training)
+    run = models.train_low_rating_model(training, carry=("user_id", "parent_asin", "rating"))
     run.model.save(os.path.join(out_root, "model"))
-    test = training.filter(F.col("split_name") == "test")
-    pred = models.low_rating_predictions(run.model, test)
+    pred = models.prediction_table(run.test, run.model)
     files.write_predictions_csv(pred, os.path.join(out_root, "model_predictions"))
     stored = reports.read_predictions_csv(spark, os.path.join(out_root, "model_predictions"))
     files.write_report_json(run.report, os.path.join(out_root, "metrics"))
@@ -200,6 +201,74 @@ def run_low_rating_model(spark: SparkSession, training: DataFrame, dim: DataFram
     return stored
 
 
+def run_probability_calibration(spark: SparkSession, training: DataFrame, out_root: str) -> DataFrame:
+    """Fit the low-rating model and a correction of its probabilities; publish both in one bundle.
+
+    The correction sees validation rows only.  Returns the test rows with both probabilities, as
+    written; ``reliability`` compares each with the actual low-rating share by band.
+    """
+    from revlens.operators import calibration, models
+    quality.require_trainable(training)
+    run = models.train_low_rating_model(training, carry=("parent_asin",))
+    run.model.save(os.path.join(out_root, "model"))
+    stored = F.round("probability", 8).alias("raw_probability")
+    correction = calibration.fit_calibration(run.validation.select("low_rating", stored), "low_rating", "raw_probability")
+    correction.write().save(os.path.join(out_root, "model", "calibration"))
+    test = run.test.select("review_id", "parent_asin", F.col("low_rating").cast("int").alias("actual_low_rating"), stored)
+    path = os.path.join(out_root, "calibrated_predictions")
+    calibration.calibrate(correction, test, "raw_probability", "calibrated_probability").write.parquet(path)
+    scored = spark.read.parquet(path)
+    files.write_report_csv(calibration.reliability(scored, "actual_low_rating", ["raw_probability", "calibrated_probability"]),
+                           os.path.join(out_root, "reliability"))
+    return scored
+
+
+def run_model_release(spark: SparkSession, before: DataFrame, after: DataFrame, store: ModelStore) -> DataFrame:
+    """Fit a model on each of two training extracts and release the later one if it is no worse.
+
+    Both models are stored with their training data.  The earlier one is current until both were
+    evaluated on the test rows of ``after``; the later one needs at least its F1.
+    """
+    from revlens.operators import evaluation, models
+    reports, released = [], []
+    # What influences no fit and no threshold: the reviewers held out of the later extract.
+    held_out = after.filter(F.col("split_name") == "test").select("review_id", "review_text", "low_rating").persist()
+    for extract in (before, after):
+        quality.require_trainable(extract)
+        version = store.add(models.train_low_rating_model(extract).model, extract)
+        if not released:
+            store.release(version)
+        model = store.load(version)
+        sizes = store.training(version).agg(*[F.count_if(F.col("split_name") == s).alias(f"{s}_rows") for s in ("train", "validation")])
+        metrics = evaluation.binary_metrics(model.probabilities(held_out), model.threshold, "low_rating", "probability")
+        row = side_by_side(sizes, metrics.withColumnRenamed("rows", "test_rows")).first()
+        reports.append((version, row["train_rows"], row["validation_rows"], row["test_rows"], model.threshold, row["precision"], row["recall"], row["f1"], row["roc_auc"]))
+        released.append(version)
+    held_out.unpersist()
+    if reports[1][7] >= reports[0][7]:
+        store.release(released[1])
+    current = store.current()
+    return spark.createDataFrame([(i + 1, *report[1:], report[0] == current) for i, report in enumerate(reports)],
+                                 "model_version int, train_rows bigint, validation_rows bigint, test_rows bigint, threshold double, "
+                                 "precision double, recall double, f1 double, roc_auc double, released boolean")
+
+
+def run_new_review_triage(spark: SparkSession, training: DataFrame, fact: DataFrame, known: DataFrame, out_root: str) -> DataFrame:
+    """Score the reviews of ``fact`` that ``known`` lacks, with a saved and reloaded model, and rank them for follow-up."""
+    from revlens.operators import models
+    quality.require_trainable(training)
+    models.train_low_rating_model(training).model.save(os.path.join(out_root, "model"))
+    model = models.LowRatingModel.load(spark, os.path.join(out_root, "model"))
+    new = fact.join(known.select("review_id"), "review_id", "left_anti").select("review_id", "parent_asin", "user_id", "review_ts", "review_text")
+    scored = model.probabilities(new).select(
+        *new.columns, F.round("probability", 8).alias("probability_low_rating"),
+        F.when(F.col("probability") >= model.threshold, 1).otherwise(0).cast("int").alias("predicted_low_rating"))
+    ranked = global_position(scored, [F.desc("probability_low_rating"), F.asc("review_id")], "priority_rank")
+    path = os.path.join(out_root, "triage")
+    ranked.select(*scored.columns, "priority_rank").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_rating_model(spark: SparkSession, fact: DataFrame, out_root: str) -> DataFrame:
     """Stratified 80/20 split of a review fact, five-class model, per-class report, confusion matrix and run summary."""
     from revlens.operators import evaluation, models

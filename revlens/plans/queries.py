@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens import schemas
-from revlens.operators import analytics, features, jsonl, models, ordering, products, quality, reviews, splits
+from revlens.operators import analytics, drift, features, jsonl, models, ordering, products, quality, reviews, risk, splits
 from revlens.plans import jobs
 from revlens.session import work_dir
 from revlens.streaming import arrivals
 from revlens.sinks import files
+from revlens.sinks.model_store import ModelStore
 from revlens.sources import jsonl_files, reports, tables
 
 DEFAULT_CATEGORY = "Electronics"
@@ -108,6 +109,12 @@ def stratified_split(spark: SparkSession, root: str) -> DataFrame:
     return splits.stratified_split(feats, "rating").select("review_id", "rating", "split")
 
 
+def stratified_split_by_user(spark: SparkSession, root: str) -> DataFrame:
+    """Seeded 80/20 split of the rating features that keeps each rating's share and each reviewer on one side."""
+    rows = fact_review_build_nfkc(spark, root).select("review_id", "user_id", "rating")
+    return splits.stratified_split_by_user(rows).select("review_id", "user_id", "rating", "split")
+
+
 def reviews_with_product(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned reviews with their product attributes; reviews without a product drop out."""
     return analytics.reviews_with_product(fact_review_build(spark, root), _dim(spark, root, PRODUCT_ATTRIBUTES))
@@ -120,10 +127,7 @@ def product_low_rating_change(spark: SparkSession, root: str) -> DataFrame:
 
 def helpful_low_reviews_top3(spark: SparkSession, root: str) -> DataFrame:
     """Per product, the three most helpful low-rated reviews."""
-    low = _fact(spark, root).filter(F.col("rating") <= 2).select(
-        "parent_asin", "review_id", "helpful_vote", "rating", "review_ts")
-    order = [F.desc("helpful_vote"), F.desc("review_ts"), F.asc("review_id")]
-    top = ordering.top_k_per_group(low, ["parent_asin"], order, 3, salt_col="review_id")
+    top = risk.most_helpful_low_reviews(_fact(spark, root), 3)
     return top.select("parent_asin", F.col("rank").cast("int").alias("rank"), "review_id", "helpful_vote", "rating")
 
 
@@ -413,31 +417,26 @@ def _train_rows(spark: SparkSession, root: str) -> DataFrame:
     return _training_rows(spark, root).filter(F.col("split_name") == "train")
 
 
-def _split_counts(spark: SparkSession, root: str) -> DataFrame:
-    training = _training_rows(spark, root).select("review_id", "review_text", "split_name")
-    return features.ngram_counts(training, "review_id", "review_text", carry=["split_name"])
+def _train_vocabulary(terms: DataFrame) -> DataFrame:
+    train = terms.filter(F.col("split_name") == "train")
+    return features.fit_vocabulary(features.exploded_terms(train, "terms", "review_id"), train.agg(F.count(F.lit(1)).alias("n")), "review_id")
 
 
-def _train_count(spark: SparkSession, root: str) -> DataFrame:
-    return _train_rows(spark, root).agg(F.count(F.lit(1)).alias("n"))
+def _review_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Terms of the extract's reviews, tokenised once for the vocabulary, its size and the weights."""
+    terms = features.term_counts(F.col("review_text")).alias("terms")
+    return ordering.materialize(_training_rows(spark, root).select("review_id", "split_name", terms))
 
 
 def tfidf_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Vocabulary and inverse document frequencies fitted on train reviews only."""
-    counts = _split_counts(spark, root).filter(F.col("split_name") == "train")
-    return features.fit_vocabulary(counts, _train_count(spark, root), "review_id")
+    return _train_vocabulary(_review_terms(spark, root))
 
 
 def tfidf_weights(spark: SparkSession, root: str) -> DataFrame:
-    """Sublinear, L2-normalised TF-IDF weights of every review over the fitted vocabulary.
-
-    Texts are tokenised once: the vocabulary is fitted on the train rows of
-    the same n-gram table that is then weighted.
-    """
-    counts = _split_counts(spark, root)
-    vocabulary = features.fit_vocabulary(counts.filter(F.col("split_name") == "train"), _train_count(spark, root),
-                                         "review_id")
-    return features.tfidf_weights(counts, vocabulary, "review_id").select("review_id", "term", "weight")
+    """Sublinear, L2-normalised TF-IDF weights of every review over the fitted vocabulary."""
+    terms = _review_terms(spark, root)
+    return features.tfidf_weights(terms, _train_vocabulary(terms), "review_id")
 
 
 def balanced_class_weights(spark: SparkSession, root: str) -> DataFrame:
@@ -488,6 +487,46 @@ def rating_model_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.run_rating_model(spark, fact_review_build_nfkc(spark, root), work_dir(spark, "rating-job"))
 
 
+def probability_calibration_job(spark: SparkSession, root: str) -> DataFrame:
+    """Test reviews with the low-rating model's probability, and the same corrected to read as a share."""
+    return jobs.run_probability_calibration(spark, _training_rows(spark, root), work_dir(spark, "calibration"))
+
+
+def _fact_with_updates(spark: SparkSession, root: str) -> DataFrame:
+    """The Electronics fact after all arrivals, as the streaming upsert leaves it."""
+    fact = arrivals.fact_after(fact_review_build(spark, root), tables.read_review_updates(spark, root), _dim(spark, root, ["parent_asin"]))
+    return reviews.in_category(fact, DEFAULT_CATEGORY)
+
+
+def model_release_job(spark: SparkSession, root: str) -> DataFrame:
+    """The low-rating model before and after the arrivals, compared on the same reviewers; the better one is released."""
+    later = splits.model_training_extract(_fact_with_updates(spark, root))
+    return jobs.run_model_release(spark, _training_rows(spark, root), later, ModelStore(spark, work_dir(spark, "model-store")))
+
+
+def new_review_triage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews that the arrivals added, ranked by how likely they are complaints."""
+    return jobs.run_new_review_triage(spark, _training_rows(spark, root), _fact_with_updates(spark, root), fact_review_build(spark, root),
+                                      work_dir(spark, "triage"))
+
+
+def product_watchlist_job(spark: SparkSession, root: str) -> DataFrame:
+    """Products to investigate, by the low-rating share that their number of reviews proves."""
+    dim = _dim(spark, root, PRODUCT_ATTRIBUTES)
+    predictions = jobs.run_low_rating_model(spark, _training_rows(spark, root), dim, work_dir(spark, "watchlist"))
+    return risk.product_watchlist(_fact(spark, root), dim, predictions)
+
+
+def product_complaint_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Per product, the terms that set its low-rated reviews apart from low-rated reviews in general."""
+    return features.complaint_terms(_training_rows(spark, root).filter(F.col("low_rating") == 1))
+
+
+def arrival_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival month: how far quality, ratings, flags, lengths and wording moved from the sampled reviews."""
+    return drift.arrival_drift(tables.read_raw_reviews(spark, root), tables.read_review_updates(spark, root), tfidf_vocabulary(spark, root))
+
+
 def document_quality_classifier(spark: SparkSession, root: str) -> DataFrame:
     """The TF-IDF plus logistic classifier trained on labelled documents to predict quality."""
     docs = tables.read_table(spark, root, "documents").select("doc_id", "text")

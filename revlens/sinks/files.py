@@ -36,6 +36,12 @@ def list_file_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
 
 
+def list_folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly inside ``folder``."""
+    p, fs = _jvm_path(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
+
+
 def publish_atomically(spark: SparkSession, write, final_path: str) -> str:
     """Run ``write(tmp_path)`` into a hidden sibling folder, then rename it to ``final_path``.
 
@@ -48,6 +54,7 @@ def publish_atomically(spark: SparkSession, write, final_path: str) -> str:
     write(tmp)
     src, fs = _jvm_path(spark, tmp)
     dst, _ = _jvm_path(spark, final_path)
+    fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst):
         raise OSError(f"could not publish {final_path}")
     return final_path

@@ -98,6 +98,13 @@ def latest(rows: DataFrame) -> DataFrame:
                       [*schemas.FACT_COLUMNS, "seq"])
 
 
+def fact_after(initial_fact: DataFrame, arrivals: DataFrame, dim: DataFrame) -> DataFrame:
+    """The fact that the stream arrives at once it has processed all ``arrivals``, computed as one batch."""
+    accepted, _ = classify_batch(arrivals, dim.select("parent_asin"))
+    initial = initial_fact.select(*schemas.FACT_COLUMNS, F.lit(INITIAL_SEQ).cast("bigint").alias("seq"))
+    return latest(initial.unionByName(accepted.select(*schemas.FACT_COLUMNS, "seq"))).select(*schemas.FACT_COLUMNS)
+
+
 def current_fact(spark: SparkSession, state_root: str) -> DataFrame:
     """The fact as of every processed batch (merge on read)."""
     return latest(versions(spark, state_root)).select(*schemas.FACT_COLUMNS)
@@ -126,20 +133,11 @@ def _apply_delta(old: DataFrame, plus: DataFrame, minus: DataFrame) -> DataFrame
 
 def _latest_monthly_version(spark: SparkSession, state_root: str, before_batch: int) -> str:
     root = _paths(state_root)["monthly"]
-    names = [n for n in _list_dirs(spark, root) if n.startswith("version=")]
+    names = [n for n in files.list_folder_names(spark, root) if n.startswith("version=")]
     done = sorted(int(n.split("=", 1)[1]) for n in names if n != "version=initial" and int(n.split("=", 1)[1]) < before_batch)
     return _monthly_version_path(state_root, done[-1]) if done else _monthly_version_path(state_root, "initial")
 
 
-def _list_dirs(spark: SparkSession, folder: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-
-
 def process_batch(spark: SparkSession, state_root: str, batch: DataFrame, batch_id: int, dim_keys: DataFrame) -> None:
     """Quarantine, log and fold one micro-batch into the monthly sums; idempotent per batch id."""
     paths = _paths(state_root)
