@@ -139,12 +139,12 @@ def segment_windows(lines: DataFrame, ranges: int, range_bytes: int, seed: int)
 
 
 def segment_sample(lines: DataFrame, ranges: int = 32, range_bytes: int = 1 << 20, seed: int = 59990) -> DataFrame:
-    """Lines lying wholly inside one seeded window per file segment.
+    """Lines that begin inside one seeded window per file segment, each whole.
 
     The fragment at each window's start is dropped even when it is a whole
-    line, as is the fragment cut at its end; empty lines are dropped too.
-    Lines meet their window by an equi-join on (file, segment of the line's
-    offset), since a kept line always lies inside its window's segment.
+    line; the last line is read on to its end, so a line's length doesn't keep
+    it out.  Empty lines are dropped.  Lines meet their window by an equi-join
+    on (file, segment of the line's offset).
     """
     if range_bytes <= 0:
         raise ValueError("range_bytes must be positive")
@@ -158,6 +158,6 @@ def segment_sample(lines: DataFrame, ranges: int = 32, range_bytes: int = 1 << 2
         "segment", F.least(F.call_function("div", F.col("byte_offset"), F.col("width")), F.lit(ranges - 1)))
     joined = located.join(windows.select("file_name", "segment", "window_start"), ["file_name", "segment"])
     keep = ((F.col("byte_offset") > F.col("window_start"))
-            & (line_end() <= F.col("window_start") + range_bytes)
+            & (F.col("byte_offset") < F.col("window_start") + range_bytes)
             & (F.octet_length("line") > 0))
     return joined.filter(keep).select("line_id", "file_name", "byte_offset", "line")

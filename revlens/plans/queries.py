@@ -394,8 +394,8 @@ def bronze_review_sample(spark: SparkSession, root: str, ranges: int = 8, range_
                          seed: int = 59990) -> DataFrame:
     """Seeded byte-window sample of the review files, deduplicated and published with a manifest.
 
-    Takes one window of ``range_bytes`` from each of ``ranges`` segments of a file, and fails when a
-    file is too small for them.
+    Takes the lines that begin in one window of ``range_bytes`` in each of ``ranges`` segments of a
+    file, and fails when a file is too small for them.
     """
     lines = tables.read_review_lines(spark, root)
     return jobs.run_review_sample(spark, lines, work_dir(spark, "review-sample"), ranges, range_bytes, seed)

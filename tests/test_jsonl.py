@@ -93,18 +93,24 @@ def test_segment_windows_are_reproducible_and_inside_segments(spark):
         assert 900 * i <= s <= 900 * (i + 1) - 64
 
 
-def test_window_drops_both_fragments(spark):
+def test_window_keeps_lines_that_begin_in_it(spark):
     texts = [f'{{"n":{i}}}' for i in range(40)]
     lines = _window_lines(spark, texts)
     found = sorted(r["line"] for r in jsonl.segment_sample(lines, ranges=2, range_bytes=60, seed=3).collect())
     content = "".join(t + "\n" for t in texts)
     expected = []
     for start in [r["window_start"] for r in jsonl.segment_windows(lines, 2, 60, 3).collect()]:
-        window = content[start:start + 60]
-        expected += window[window.index("\n") + 1:window.rindex("\n")].split("\n")
+        begin, end = content.index("\n", start) + 1, content.index("\n", start + 60 - 1)
+        expected += content[begin:end].split("\n")
     assert len(found) >= 8 and found == sorted(expected)
 
 
+def test_lines_longer_than_a_window_are_drawn(spark):
+    lines = _window_lines(spark, ['{"n":1}', '{"text":"%s"}' % ("x" * 500)] * 40)
+    drawn = [jsonl.segment_sample(lines, ranges=8, range_bytes=100, seed=seed).collect() for seed in range(5)]
+    assert {len(r["line"]) for rows in drawn for r in rows} == {7, 511}
+
+
 def test_bronze_sample_equals_byte_level_windows(spark, root):
     from revlens.plans import queries
     from revlens.sources import tables
@@ -112,8 +118,8 @@ def test_bronze_sample_equals_byte_level_windows(spark, root):
     expected = set()
     for name, start in [(r["file_name"], r["window_start"]) for r in jsonl.segment_windows(lines, 8, 1024, 59990).collect()]:
         rows = lines.where(lines.file_name == name).orderBy("byte_offset").collect()
-        window = "".join(r["line"] + "\n" for r in rows).encode()[start:start + 1024]
-        parts = window[window.find(b"\n") + 1:window.rfind(b"\n")].decode().split("\n")
+        content = "".join(r["line"] + "\n" for r in rows).encode()
+        parts = content[content.index(b"\n", start) + 1:content.index(b"\n", start + 1024 - 1)].decode().split("\n")
         expected |= {parse_line(p)["canonical_digest"] for p in parts if parse_line(p)["is_object"]}
     sample = queries.bronze_review_sample(spark, root).collect()
     assert len(sample) > 20 and {parse_line(r["line"])["canonical_digest"] for r in sample} == expected
