@@ -28,8 +28,6 @@ BINS, BANDS, BAND = 480, 40, 6
 SLACK = 0.08
 #: Documents of usual length that one comparison block holds on a side; a document counts for more per this many shingles.
 BLOCK, USUAL = 512, 2000
-#: How often members are compared with a leader of their bucket before all that are left are compared.
-LEADERS = 2
 EMPTY = np.uint64(2**64 - 1)
 
 
@@ -230,25 +228,21 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                                                    F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("content"))
               .where("least < most").groupBy("least", "most", "n", "content").agg(F.min(F.struct("place", "band")).alias("bucket")))
     members = saved(members.join(shared.select("bucket.*", "least"), ["place", "band"]))
-    near = first.select("id", "size", "codes")
+    # Sketches are wide, so only those of the documents that a step names are shuffled.
+    near = lambda ids: only_ids(first.select("id", "size", "codes"), saved(ids.select("id").distinct()), "id")
     leaders = members.where("id > least").select("id", "least").distinct()
-    links = saved(_verified(_compared(leaders, near, percent), texts, width, percent))
-
-    for turn in range(LEADERS + 1):
-        parts = connected_components(links)
-        placed = saved(members.join(parts.withColumnRenamed("node", "id"), "id", "left")
-                       .select("place", "band", "id", "weight", F.coalesce("component", "id").alias("part")))
-        # A pair across components has an end outside the bucket's largest one, so only those ends meet all members.
-        open_ = saved(placed.groupBy("place", "band", "part").agg(F.sum("weight").alias("n"), F.min_by("id", F.xxhash64(F.lit(turn), "id")).alias("leader"))
-                      .groupBy("place", "band").agg(F.sum("n").alias("n"), F.max(F.struct("n", "part", "leader")).alias("home")).where("n > home.n")
-                      .select("place", "band", F.col("home.part").alias("home"), "home.leader", F.ceil((F.col("n") - F.col("home.n")) / BLOCK).alias("rows"),
-                              F.ceil(F.col("n") / BLOCK).alias("columns")))
-        if turn == LEADERS or open_.isEmpty():
-            break
-        # Most of those ends join the bucket's largest component through one of its members, chosen anew for each bucket and turn.
-        pairs = placed.join(open_, ["place", "band"]).where("part != home").select("id", "leader").distinct()
-        links = saved(links.union(_verified(_compared(pairs, near, percent), texts, width, percent)))
-    dealt = placed.join(open_, ["place", "band"]).join(near, "id")
+    links = saved(_verified(_compared(leaders, near(members), percent), texts, width, percent))
+
+    parts = connected_components(links)
+    placed = saved(members.join(parts.withColumnRenamed("node", "id"), "id", "left")
+                   .select("place", "band", "id", "weight", F.coalesce("component", "id").alias("part")))
+    # A pair across components has an end outside the bucket's largest one, so only those ends meet all members.
+    open_ = (placed.groupBy("place", "band", "part").agg(F.sum("weight").alias("n")).groupBy("place", "band")
+             .agg(F.sum("n").alias("n"), F.max(F.struct("n", "part")).alias("home")).where("n > home.n")
+             .select("place", "band", F.col("home.part").alias("home"), F.ceil((F.col("n") - F.col("home.n")) / BLOCK).alias("rows"),
+                     F.ceil(F.col("n") / BLOCK).alias("columns")))
+    meeting = saved(placed.join(open_, ["place", "band"]))
+    dealt = meeting.join(near(meeting), "id")
     member = F.struct("id", "part", "size", "codes")
     of = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks)).alias("i" if blocks == "rows" else "j")
     each = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)).alias("i" if blocks == "rows" else "j")
@@ -261,7 +255,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     hopeful = saved(blocks.mapInArrow(_promising(percent), f"{block}, id long"))
     sets = _full_sets(texts, saved(hopeful.select("id").distinct()), width)
     component = F.coalesce("component", "id").alias("part")
-    more = (hopeful.join(near, "id").join(parts.withColumnRenamed("node", "id"), "id", "left").join(sets, "id")
+    more = (hopeful.join(near(hopeful), "id").join(parts.withColumnRenamed("node", "id"), "id", "left").join(sets, "id")
             .groupBy("block").agg(F.collect_list(F.struct("id", component, "size", "codes", "shingles")).alias("members"))
             .mapInArrow(_joined(percent), "a long, b long"))
 
