@@ -9,6 +9,8 @@ from revlens.session import checkpoint_dir
 
 #: Rows of ids that a broadcast may carry: about 60 MB in each executor.
 BROADCAST_IDS = 2_000_000
+#: Whether Spark deletes a query's shuffle files as soon as the query has ended.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,9 +18,19 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """The same rows, written to the shared checkpoint folder, so that a lost executor costs no recomputation."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    """The same rows, written to the shared checkpoint folder, so that a lost executor costs no recomputation.
+
+    Nothing reads the shuffle files behind saved rows again, so those go at once; otherwise the
+    files of many small steps pile up until the driver's next garbage collection.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        return df.checkpoint()
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
 
 
 def only_ids(df: DataFrame, ids: DataFrame, column: str, how: str = "left_semi") -> DataFrame:
