@@ -144,3 +144,7 @@ def parse_line(line: str | None) -> dict:
 def parse_review_line(lines: pd.Series) -> pd.DataFrame:
     """Arrow-batched :func:`parse_line` over a column of lines."""
     return pd.DataFrame([parse_line(v) for v in lines], columns=PARSED_LINE.fieldNames())
+
+
+# Marked so, Spark parses a line once; otherwise it repeats the call for a filter on the result.
+parse_review_line = parse_review_line.asNondeterministic()

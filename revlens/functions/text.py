@@ -61,6 +61,10 @@ def nfkc(values: pd.Series) -> pd.Series:
     return values.map(lambda v: unicodedata.normalize("NFKC", v) if isinstance(v, str) else v)
 
 
+# Marked so, Spark normalises a text once; otherwise it repeats the call for a filter on the result.
+nfkc = nfkc.asNondeterministic()
+
+
 _COMBINING: dict[int, None] | None = None
 
 

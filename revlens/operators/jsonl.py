@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.jsonl import parse_review_line
+from revlens.functions.parse import parse_rating
 from revlens.operators.dedup import keep_first
 from revlens.operators.rows import side_by_side
 from revlens.schemas import REVIEW_TEXT_FIELDS
@@ -161,3 +162,16 @@ def segment_sample(lines: DataFrame, ranges: int = 32, range_bytes: int = 1 << 2
             & (F.col("byte_offset") < F.col("window_start") + range_bytes)
             & (F.octet_length("line") > 0))
     return joined.filter(keep).select("line_id", "file_name", "byte_offset", "line")
+
+
+def rating_share_estimate(sampled: DataFrame) -> DataFrame:
+    """Per star rating its share of the ``sampled`` lines that are reviews with a valid rating; always five rows.
+
+    With m such lines the error of a share is about 1/sqrt(m) at most; without any the shares are NULL.
+    """
+    parsed = sampled.select(parse_review_line(F.col("line")).alias("p"))
+    rating = parsed.select(parse_rating(F.col("p.rating")).alias("rating"))
+    counts = rating.agg(F.count("rating").alias("m"), *[F.count_if(F.col("rating") == r).alias(f"n{r}") for r in range(1, 6)])
+    rows = [F.struct(F.lit(r).cast("tinyint").alias("rating"), F.col("m").alias("sampled_reviews"),
+                     F.try_divide(F.col(f"n{r}"), F.col("m")).alias("estimated_share")) for r in range(1, 6)]
+    return counts.select(F.inline(F.array(*rows)))

@@ -517,6 +517,11 @@ def product_watchlist_job(spark: SparkSession, root: str) -> DataFrame:
     return risk.product_watchlist(_fact(spark, root), dim, predictions)
 
 
+def product_variant_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """The colour, size or model of a product that draws more low ratings than its other variants."""
+    return risk.variant_outliers(_fact(spark, root))
+
+
 def product_complaint_terms(spark: SparkSession, root: str) -> DataFrame:
     """Per product, the terms that set its low-rated reviews apart from low-rated reviews in general."""
     return features.complaint_terms(_training_rows(spark, root).filter(F.col("low_rating") == 1))

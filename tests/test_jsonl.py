@@ -152,3 +152,10 @@ def test_laws_on_the_test_tables(spark, root):
     shard = products.shard_scan_totals(queries.shard_scan_stats(spark, root)).first()
     assert shard["source_rows"] == tables.read_raw_products(spark, root).count()
     assert shard["matching_rows"] <= shard["source_rows"]
+
+
+@pytest.mark.parametrize("name", ["jsonl_review_read", "canonical_json_dedup", "fact_review_build_nfkc"])
+def test_python_helpers_run_once(spark, root, name):
+    from revlens.plans import queries
+    plan = getattr(queries, name)(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
