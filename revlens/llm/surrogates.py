@@ -40,7 +40,9 @@ INTRODUCTIONS = ("my name is", "my name's", "ich heiße", "mein name ist", "je m
 TITLES = rf"(?:(?:{'|'.join(MALE_TITLES + FEMALE_TITLES + NEUTRAL_TITLES)})\.? ){{1,4}}+"
 LEAD = rf"(?:(?iu:{'|'.join(INTRODUCTIONS)}) (?:{TITLES})?+|{TITLES})"
 WORD = r"\p{Lu}(?=['’-]?\p{L})\p{L}*+(?:['’-](?!s(?!\p{L}))\p{L}++){0,8}+"
-NAME = rf"(?<![\p{{L}}\p{{N}}]){LEAD}{WORD}(?: {WORD})?"
+#: First letters of titles, and of introductions in either case; looking at these first spares most words the whole search.
+INITIALS = rf"(?=[{''.join(sorted({t[0] for t in MALE_TITLES + FEMALE_TITLES + NEUTRAL_TITLES}))}]|(?iu:[{''.join(sorted({i[0] for i in INTRODUCTIONS}))}]))"
+NAME = rf"(?<![\p{{L}}\p{{N}}]){INITIALS}{LEAD}{WORD}(?: {WORD})?"
 EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)"
 #: Eight groups of hexadecimal digits, or fewer with a gap and some digit.
@@ -51,13 +53,15 @@ SECRET = (r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{32,}+"
           r"|(?<![A-Za-z0-9_-])(?=[A-Z]++[0-9]|[0-9]++[A-Z])[A-Z0-9]{20,}+(?![a-z_-])")
 #: What is said to be a password or key: anything after "=", and after a colon what holds a digit.
 KEYED = "(?i:password|passwd|pwd|secret|token|api_key|apikey|access_key)"
-PASSWORD = rf"""(?<={KEYED}=["']?)[^\s"'&,;<>]{{4,}}+|(?<={KEYED}: ?["']?)(?=[^\s\d]*+\d)[^\s"'&,;<>]{{6,}}+"""
+PASSWORD = rf"""(?<=[=:][ "']{{0,2}})(?:(?<={KEYED}=["']?)[^\s"'&,;<>]{{4,}}+|(?<={KEYED}: ?["']?)(?=[^\s\d]*+\d)[^\s"'&,;<>]{{6,}}+)"""
 CARD = r"(?<![\w])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?!\w)"
 #: Bank accounts with a country, and social security numbers.
 ACCOUNT = r"(?<!\w)[A-Z]{2}\d{2}(?=(?:[A-Z ]{0,9}\d){8})(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)|(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 PHONE = (r"(?<![\w])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)"
          r"|(?<!\w)(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\w)|(?<!\w)\(?0\d{2,4}\)? \d{3,4} ?\d{3,4}(?!\w)")
-ENTITY = "|".join(f"(?:{p})" for p in (EMAIL, NAME, ADDRESS, LONG_ADDRESS, ACCOUNT, SECRET, CARD.replace(r"\1", r"[ -]?").replace("([ -]?)", "[ -]?"), PHONE, PASSWORD))
+KINDS = (EMAIL, NAME, ADDRESS, LONG_ADDRESS, ACCOUNT, SECRET, CARD.replace(r"\1", r"[ -]?").replace("([ -]?)", "[ -]?"), PHONE, PASSWORD)
+#: No entity begins inside a word or with white space, so one look rules out most places for all kinds.
+ENTITY = rf"(?<![A-Za-z0-9])(?=\S)(?:{'|'.join(f'(?:{p})' for p in KINDS)})"
 
 
 def _kind(entity: Column) -> Column:
