@@ -4,6 +4,9 @@ A vector is represented by the order of its nearest pivots.  Vectors are dealt t
 bounded size; within a segment each pivot has an inverted file of the vectors that rank it, with
 the rank.  A query walks the files of its own pivots, adds up the footrule distance between its
 order and every vector's, and compares the closest share of the segment exactly.
+
+Blocks of queries travel to the segments and are searched as they arrive: a segment is indexed
+once, and neither side is ever held in one place.
 """
 
 from __future__ import annotations
@@ -47,20 +50,26 @@ def footrule(order: np.ndarray, files: list[tuple[np.ndarray, np.ndarray]], size
     total = np.zeros(size, np.int64)
     for rank, pivot in enumerate(order):
         rows, ranks = files[pivot]
-        total[rows] += np.abs(ranks - rank) - (last - ranks) - (last - rank)
+        total[rows] += 2 * (np.maximum(ranks, rank) - last)
     return total
 
 
 def _searched(pivots: np.ndarray, k: int, share: float):
+    """Searches each segment for the blocks of queries that follow it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        indexed = None
         for batch in batches:
-            for row in range(batch.num_rows):
-                (ids, rows), (queries, wanted) = ((part.field("id").to_numpy(), normalised(matrix(part.field("vector"))))
-                                                  for part in (batch.column(i)[row].values for i in (0, 1)))
-                files = inverted_files(pivot_orders(rows, pivots), len(pivots))
-                compared = min(len(ids), max(k + 1, LEAST, int(np.ceil(share * len(ids))))) - 1
+            for segment, is_query, members in zip(*(batch.column(c).to_pylist() for c in ("segment", "is_query")), batch.column("members")):
+                if is_query and segment != indexed:
+                    continue  # No vector fell into this segment.
+                block, vectors = members.values.field("id").to_numpy(), normalised(matrix(members.values.field("vector")))
+                orders = pivot_orders(vectors, pivots)
+                if not is_query:
+                    indexed, ids, rows, files = segment, block, vectors, inverted_files(orders, len(pivots))
+                    compared = min(len(ids), max(k + 1, LEAST, int(np.ceil(share * len(ids))))) - 1
+                    continue
                 out = []
-                for query, vector, order in zip(queries, wanted, pivot_orders(wanted, pivots)):
+                for query, vector, order in zip(block, vectors, orders):
                     distance = footrule(order, files, len(ids))
                     near = np.flatnonzero((distance <= np.partition(distance, compared)[compared]) & (ids != query))
                     scores = (rows[near] * vector).sum(axis=1)
@@ -88,16 +97,16 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, id_colum
 def _neighbours_of_one_length(rows: DataFrame, k: int, share: float) -> DataFrame:
     pivots = normalised(np.array([r["vector"] for r in rows.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()] or [[1.0]]))
     segments = max(1, -(-rows.count() // SEGMENT))
-    pair = F.struct("id", "vector")
-    deal = lambda n: F.pmod(F.xxhash64("id"), F.lit(n))
-    indexed = rows.groupBy(deal(segments).alias("segment")).agg(F.collect_list(pair).alias("rows"))
+    members = F.collect_list(F.struct("id", "vector")).alias("members")
+    deal = lambda n, *seed: F.pmod(F.xxhash64("id", *seed), F.lit(n))
+    indexed = rows.groupBy(deal(segments).alias("segment")).agg(members).select("segment", F.lit(False).alias("is_query"), "members")
     asked = rows.where("is_query_")
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
-    # Every block of queries visits every segment.
-    asked = (asked.groupBy(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).alias("block")).agg(F.collect_list(pair).alias("queries"))
-             .select("queries", F.explode(F.sequence(*(F.lit(n).cast("long") for n in (0, segments - 1)))).alias("segment")))
-    found = saved(indexed.join(asked, "segment").select("rows", "queries")
-                  .mapInArrow(_searched(pivots, k, share), "query_id long, vec_id long, score double"))
+    # Every block of queries visits every segment and comes after its vectors.
+    visits = F.explode(F.sequence(*(F.lit(n).cast("long") for n in (0, segments - 1)))).alias("segment")
+    asked = asked.groupBy(deal(blocks, F.lit(1)).alias("block")).agg(members).select(visits, F.lit(True).alias("is_query"), "members")
+    dealt = indexed.unionByName(asked).repartitionById(segments, F.col("segment").cast("int")).sortWithinPartitions("segment", "is_query")
+    found = saved(dealt.mapInArrow(_searched(pivots, k, share), "query_id long, vec_id long, score double"))
     found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from revlens.llm import vector_duplicates
+from revlens.llm import nearest, vector_duplicates
 from revlens.llm.nearest import footrule, inverted_files, nearest_neighbours
 from revlens.llm.vector_duplicates import decoded, product_codes, vector_near_duplicates, widest_cap
 
@@ -98,6 +98,22 @@ def test_recall_on_given_embeddings(spark):
     assert total == 200 and hits / total >= 0.9
 
 
+def test_queries_reach_all_segments_without_a_broadcast(spark, monkeypatch):
+    rows = clustered(3)
+    usable, cosine = cosines(rows)
+    np.fill_diagonal(cosine, -2)
+    monkeypatch.setattr(nearest, "SEGMENT", 8)
+    monkeypatch.setattr(nearest, "QUERY_BLOCK", 4)
+    searches, saved = [], nearest.saved
+    monkeypatch.setattr(nearest, "saved", lambda df: searches.append(df) or saved(df))
+    found = nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 10 == 0).collect()
+    assert len(found) == 5 * sum(i % 10 == 0 for i in range(len(usable)))
+    for r in found:
+        assert r.score == pytest.approx(np.sort(cosine[r.query_id])[-r.rank], abs=1e-9)
+    searches[-1].collect()
+    assert "Broadcast" not in searches[-1]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_few_vectors_and_empty_tables(spark):
     rows = [(0, [1.0, 0.0], 1, ""), (1, [1.0, 0.1], 1, ""), (2, [0.0, 1.0], 1, "")]
     df = spark.createDataFrame(rows, SCHEMA)
