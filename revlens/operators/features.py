@@ -1,15 +1,17 @@
 """Text features: n-gram terms, a TF-IDF vocabulary and sublinear TF-IDF weights.
 
-A text is tokenised once: its terms and their counts stay together in one array column, from
-which the vocabulary is aggregated and, given the vocabulary, each row's weights are computed
-in place, a batch of rows at a time.  Nothing but the vocabulary's counts is shuffled.
+Texts are tokenised a bounded number of characters at a time.  A vocabulary is aggregated from
+counts that are already summed over such a part, and vectors are made straight from the texts, so
+the many terms of large inputs are neither stored nor shuffled.  Where rows need their terms, these
+stay together in one array column.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +30,42 @@ TERM_WEIGHTS = T.ArrayType(T.StructType([T.StructField("term", T.StringType()),
 _TOKEN = re.compile(r"\w\w+")
 
 
-def _term_counts(value: str | None) -> Counter:
-    tokens = _TOKEN.findall(_fold(value)) if value else []
-    counts = Counter(tokens)
-    counts.update(f"{a} {b}" for a, b in zip(tokens, tokens[1:]))
-    return counts
+#: Characters of text that are tokenised at a time, so that long texts don't need more memory.
+CHARACTERS = 1 << 20
+
+
+def _parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """A batch of texts cut after every CHARACTERS bytes; a text is never cut."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = np.flatnonzero(np.diff(ends // CHARACTERS)) + 1
+    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield texts.slice(start, end - start)
+
+
+@dataclass(frozen=True)
+class _Counts:
+    """Terms of some texts: each entry has its text's place, its term's place in ``names`` and its count."""
+
+    names: pa.Array
+    owner: np.ndarray
+    term: np.ndarray
+    tf: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "_Counts":
+        tokens = [_TOKEN.findall(_fold(text)) if text else [] for text in texts.to_pylist()]
+        owner = np.repeat(np.arange(len(tokens)), [len(t) for t in tokens])
+        coded = pa.array(list(chain.from_iterable(tokens)), pa.string()).dictionary_encode()
+        words, word, size = coded.dictionary, coded.indices.to_numpy().astype(np.int64), max(len(coded.dictionary), 1)
+        first = np.flatnonzero(owner[1:] == owner[:-1])
+        pairs, pair = np.unique(word[first] * size + word[first + 1], return_inverse=True)
+        names = pa.concat_arrays([words, pc.binary_join_element_wise(words.take(pa.array(pairs // size)), words.take(pa.array(pairs % size)), " ")])
+        entries, tf = np.unique(np.concatenate([owner, owner[first]]) * max(len(names), 1) + np.concatenate([word, size + pair]), return_counts=True)
+        return cls(names, entries // max(len(names), 1), entries % max(len(names), 1), tf.astype(np.int64))
+
+
+def _in_parts(texts: pa.Array, made: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    return pa.concat_arrays([made(part) for part in _parts(texts)])
 
 
 @F.arrow_udf(TERM_COUNTS)
@@ -43,10 +76,11 @@ def term_counts(texts: pa.Array) -> pa.Array:
     counting happen in one pass over each text, so terms leave the Python
     worker already counted per text and need no shuffle to be counted.
     """
-    counts = [_term_counts(text) for text in texts.to_pylist()]
-    terms = pa.StructArray.from_arrays([pa.array([term for c in counts for term in c], pa.string()),
-                                        pa.array([n for c in counts for n in c.values()], pa.int64())], ["term", "tf"])
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, counts)]), pa.int32()), terms)
+    def counted(part: pa.Array) -> pa.Array:
+        counts = _Counts.of(part)
+        terms = pa.StructArray.from_arrays([counts.names.take(pa.array(counts.term)), pa.array(counts.tf)], ["term", "tf"])
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(counts.owner, np.arange(len(part) + 1)), pa.int32()), terms)
+    return _in_parts(texts, counted)
 
 
 def exploded_terms(df: DataFrame, terms: str | Column, *keep: str) -> DataFrame:
@@ -63,15 +97,32 @@ def ngram_counts(df: DataFrame, id_col: str, text_col: str, carry: list[str] | t
     return exploded_terms(df, term_counts(F.col(text_col)), id_col, *carry)
 
 
+def term_statistics(df: DataFrame, text_col: str) -> DataFrame:
+    """Per term of the texts: how many hold it (``df``) and how often they do in all (``total_count``)."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in chain.from_iterable(_parts(batch.column(0)) for batch in batches):
+            counts = _Counts.of(part)
+            texts = np.bincount(counts.term, minlength=len(counts.names))
+            total = np.bincount(counts.term, counts.tf, len(counts.names)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([counts.names, pa.array(texts, pa.int64()), pa.array(total)], ["term", "df", "total_count"])
+    parts = df.select(text_col).mapInArrow(counted, "term string, df long, total_count long")
+    return parts.groupBy("term").agg(F.sum("df").alias("df"), F.sum("total_count").alias("total_count"))
+
+
 def fit_vocabulary(train_counts: DataFrame, n_docs: int | DataFrame, id_col: str, min_df: int = 2,
                    max_features: int = 50000) -> DataFrame:
+    """The vocabulary of exploded term counts; see ``vocabulary_of``."""
+    stats = train_counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total_count"))
+    return vocabulary_of(stats, n_docs, min_df, max_features)
+
+
+def vocabulary_of(stats: DataFrame, n_docs: int | DataFrame, min_df: int = 2, max_features: int = 50000) -> DataFrame:
     """Terms with ``df >= min_df`` ranked by total count, then term; top ``max_features``.
 
     ``idf = ln((1 + n) / (1 + df)) + 1`` and ``term_index`` is the position in
     code-point order of the kept terms.  The top-k plans as a distributed
     take-ordered; the index window sees only the kept terms.
     """
-    stats = train_counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total_count"))
     kept = (stats.filter(F.col("df") >= min_df)
             .orderBy(F.desc("total_count"), F.asc("term")).limit(max_features))
     if isinstance(n_docs, DataFrame):
@@ -97,30 +148,47 @@ class Weights:
         rows = vocabulary.select("term", "idf").orderBy("term_index").collect()
         return cls(pa.array([r["term"] for r in rows], pa.string()), np.array([r["idf"] for r in rows], float))
 
-    def _weighed(self, counted: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _places(self, terms: pa.Array) -> np.ndarray:
+        return pc.fill_null(pc.index_in(terms, self.terms), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+
+    def _weighed(self, rows: int, owner: np.ndarray, place: np.ndarray, tf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where each row's known terms end, their places in the vocabulary (ascending in a row) and their weights."""
-        flat = counted.flatten()
-        place = pc.fill_null(pc.index_in(flat.field(0), self.terms), -1).to_numpy(zero_copy_only=False).astype(np.int64)
-        owner = np.repeat(np.arange(len(counted)), pc.fill_null(counted.value_lengths(), 0).to_numpy(zero_copy_only=False))
         known = np.flatnonzero(place >= 0)
         known = known[np.lexsort((place[known], owner[known]))]
         owner, place = owner[known], place[known]
-        raw = (1 + np.log(flat.field(1).to_numpy(zero_copy_only=False)[known].astype(float))) * self.idf[place]
-        norms = np.sqrt(np.bincount(owner, raw * raw, len(counted)))
-        return np.searchsorted(owner, np.arange(len(counted) + 1)).astype(np.int32), place.astype(np.int32), raw / norms[owner]
+        raw = (1 + np.log(tf[known].astype(float))) * self.idf[place]
+        norms = np.sqrt(np.bincount(owner, raw * raw, rows))
+        return np.searchsorted(owner, np.arange(rows + 1)).astype(np.int32), place.astype(np.int32), raw / norms[owner]
+
+    def _weighed_lists(self, counted: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        flat = counted.flatten()
+        owner = np.repeat(np.arange(len(counted)), pc.fill_null(counted.value_lengths(), 0).to_numpy(zero_copy_only=False))
+        return self._weighed(len(counted), owner, self._places(flat.field(0)), flat.field(1).to_numpy(zero_copy_only=False))
+
+    def _sparse(self, ends: np.ndarray, places: np.ndarray, weights: np.ndarray) -> pa.Array:
+        lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(v)) for v in (places, weights)]
+        sparse = np.zeros(len(ends) - 1, np.int8)
+        return pa.StructArray.from_arrays([pa.array(sparse), pa.array(sparse + np.int32(max(len(self.terms), 1)), pa.int32()), *lists],
+                                          ["type", "size", "indices", "values"])
 
     def vectors(self, terms: Column) -> Column:
         """A sparse vector for each row of a ``terms`` column; a row without known terms is a zero vector."""
-        size = max(len(self.terms), 1)
-
         @F.arrow_udf(VectorUDT())
         def built(counted: pa.Array) -> pa.Array:
-            ends, places, weights = self._weighed(counted)
-            lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(v)) for v in (places, weights)]
-            sparse = np.zeros(len(counted), np.int8)
-            return pa.StructArray.from_arrays([pa.array(sparse), pa.array(sparse + np.int32(size), pa.int32()), *lists], ["type", "size", "indices", "values"])
+            return self._sparse(*self._weighed_lists(counted))
         return built(terms)
 
+    def text_vectors(self, texts: Column) -> Column:
+        """The same vectors made from the texts themselves."""
+        def of_part(part: pa.Array) -> pa.Array:
+            counts = _Counts.of(part)
+            return self._sparse(*self._weighed(len(part), counts.owner, self._places(counts.names)[counts.term], counts.tf))
+
+        @F.arrow_udf(VectorUDT())
+        def built(values: pa.Array) -> pa.Array:
+            return _in_parts(values, of_part)
+        return built(texts)
+
     def new_words(self, terms: Column) -> Column:
         """Whether a row has a single word that the vocabulary lacks."""
         @F.arrow_udf(T.BooleanType())
@@ -135,7 +203,7 @@ class Weights:
         """Known terms of each row with their weights."""
         @F.arrow_udf(TERM_WEIGHTS)
         def built(counted: pa.Array) -> pa.Array:
-            ends, places, weights = self._weighed(counted)
+            ends, places, weights = self._weighed_lists(counted)
             return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays([self.terms.take(pa.array(places)), pa.array(weights)], ["term", "weight"]))
         return built(terms)
 

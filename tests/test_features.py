@@ -7,6 +7,9 @@ import re
 import unicodedata
 from collections import Counter
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from revlens.operators import features, splits
 from revlens.plans import queries
 
@@ -72,3 +75,24 @@ def test_stratified_split_laws(spark):
         assert abs(test_class[k] - 0.2 * n) <= 1
     again = splits.stratified_split(df.repartition(7), "rating").collect()
     assert {r["review_id"] for r in again if r["split"] == "test"} == {r["review_id"] for r in test}
+
+
+def test_texts_are_tokenised_in_parts_of_bounded_size(monkeypatch):
+    texts = pa.array(["ab cd ab", None, "", "ef gh", "x" * 100, "cd ab"] * 20)
+    whole = features._Counts.of(texts)
+    monkeypatch.setattr(features, "CHARACTERS", 40)
+    parts = list(features._parts(texts))
+    assert pa.concat_arrays(parts).equals(texts) and len(parts) > 20
+    assert all(sum(len(t or "") for t in part.to_pylist()[1:]) <= 40 for part in parts)
+    assert sum(features._Counts.of(part).tf.sum() for part in parts) == whole.tf.sum()
+
+
+def test_vocabulary_and_vectors_straight_from_texts(spark):
+    rows = [(i, text) for i, text in enumerate(["quiet fan quiet fan", "loud fan", None, "", "quiet desk fan", "nothing known"])]
+    df = spark.createDataFrame(rows, "review_id long, review_text string")
+    direct = features.vocabulary_of(features.term_statistics(df, "review_text"), len(rows))
+    exploded = features.fit_vocabulary(features.ngram_counts(df, "review_id", "review_text"), len(rows), "review_id")
+    assert sorted(direct.collect()) == sorted(exploded.collect()) and direct.count() == 2
+    weights = features.Weights.of(direct)
+    vectors = df.select(weights.text_vectors(F.col("review_text")).alias("a"), weights.vectors(features.term_counts(F.col("review_text"))).alias("b")).collect()
+    assert all(r.a == r.b for r in vectors) and vectors[0].a.numNonzeros() == 2 and vectors[5].a.numNonzeros() == 0
