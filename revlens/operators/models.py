@@ -16,6 +16,7 @@ import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, LogisticRegressionModel, OneVsRest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from revlens.operators import evaluation, features
 
 TARGET = "low_rating"
-#: Rows that a partition of training vectors holds: some MB of sparse vectors.
-ROWS_PER_PARTITION = 25_000
+#: Characters of text whose vectors are worth a partition of their own, and the most that one holds: about 250 MB of vectors.
+WORTHWHILE, MOST = 1 << 23, 1 << 26
 
 
 @dataclass
@@ -39,7 +40,7 @@ class LowRatingModel:
 
     def probabilities(self, rows: DataFrame) -> DataFrame:
         """Rows with ``probability`` (of the positive class) as a double; they depend on the text alone."""
-        vectors = features.Weights.of(self.vocabulary).vectors(features.term_counts(F.col(self.text_col)))
+        vectors = features.Weights.of(self.vocabulary).text_vectors(F.col(self.text_col))
         return _scored(self.classifier, rows.withColumn("features", vectors)).drop("features")
 
     def save(self, path: str) -> None:
@@ -71,9 +72,13 @@ def _scored(classifier: LogisticRegressionModel, vectors: DataFrame) -> DataFram
             .drop("rawPrediction", "prediction"))
 
 
-def _for_solver(vectors: DataFrame, rows: int, partitions: int | None) -> DataFrame:
-    """Every solver iteration pays for each partition, so training vectors come in as few as their number warrants."""
-    return vectors.coalesce(partitions or max(1, math.ceil(rows / ROWS_PER_PARTITION)))
+def solver_partitions_for(characters: int, cores: int) -> int:
+    """Partitions for the vectors of so much text.
+
+    Every solver iteration pays for each partition, so there are no more than cores until
+    partitions would grow too large for a task.
+    """
+    return max(1, min(cores, math.ceil(characters / WORTHWHILE)), math.ceil(characters / MOST))
 
 
 def train_low_rating_model(training: DataFrame, min_df: int = 2, max_features: int = 50000, c: float = 1.0,
@@ -84,27 +89,29 @@ def train_low_rating_model(training: DataFrame, min_df: int = 2, max_features: i
 
     ``carry`` names columns that the scored validation and test rows keep.
 
-    ``training`` is read and its texts are tokenised once.  The vocabulary and class weights see
-    train rows only, and test rows play no part in the threshold.
+    ``training`` is read once.  The vocabulary and class weights see train rows only, and test rows
+    play no part in the threshold.  Vectors wait on disk; memory is left to the solver's own copy.
     """
-    rows = training.select(id_col, label, split_col, *carry, features.term_counts(F.col(text_col)).alias("terms")).persist()
+    rows = training.select(id_col, label, split_col, *carry, text_col).persist()
     is_train = F.col(split_col) == "train"
-    sizes = rows.agg(*[F.count_if(F.col(split_col) == s).alias(f"{s}_rows") for s in ("train", "validation", "test")]).first()
+    sizes = rows.agg(*[F.count_if(F.col(split_col) == s).alias(f"{s}_rows") for s in ("train", "validation", "test")],
+                     F.sum(F.when(is_train, F.length(text_col))).alias("characters")).first()
     n = sizes["train_rows"]
-    vocabulary = features.fit_vocabulary(features.exploded_terms(rows.filter(is_train), "terms", id_col), n, id_col, min_df, max_features).persist()
+    vocabulary = features.vocabulary_of(features.term_statistics(rows.filter(is_train), text_col), n, min_df, max_features).persist()
     weights = features.Weights.of(vocabulary)
-    vectors = rows.withColumn("features", weights.vectors(F.col("terms"))).drop("terms")
+    vectors = rows.withColumn("features", weights.text_vectors(F.col(text_col))).drop(text_col).persist(StorageLevel.DISK_ONLY)
     class_w = features.class_weights(rows.filter(is_train), label, classes=2).select(
         F.col("label").alias(label), F.col("weight").alias("_w"))
     train = (vectors.filter(is_train).join(F.broadcast(class_w), label)
              .select("features", F.col(label).cast("double").alias("_y"), "_w"))
-    train = _for_solver(train, n, solver_partitions).persist()
+    cores = training.sparkSession.sparkContext.defaultParallelism
+    train = train.coalesce(solver_partitions or solver_partitions_for(sizes["characters"] or 0, cores))
     lr = LogisticRegression(featuresCol="features", labelCol="_y", weightCol="_w", regParam=1.0 / (c * n),
                             elasticNetParam=0.0, standardization=False, maxIter=max_iter, tol=1e-4, family="binomial")
     classifier = lr.fit(train)
-    train.unpersist()
     scored = _scored(classifier, vectors.filter(~is_train)).select(id_col, label, split_col, *carry, "probability").persist()
     scored.count()
+    vectors.unpersist()
     rows.unpersist()
     validation, test = (scored.filter(F.col(split_col) == s) for s in ("validation", "test"))
     chosen = evaluation.select_threshold(evaluation.threshold_sweep(validation, label, "probability")).first()
@@ -131,23 +138,28 @@ def prediction_table(scored: DataFrame, model: LowRatingModel) -> DataFrame:
 def train_rating_model(train: DataFrame, min_df: int = 2, max_features: int = 30000, id_col: str = "review_id",
                        text_col: str = "review_text", label: str = "rating", max_iter: int = 100):
     """Five-class TF-IDF plus class-weighted one-vs-rest linear SVM; returns (predict function, fitted model, vocabulary)."""
-    rows = train.select(id_col, label, features.term_counts(F.col(text_col)).alias("terms")).persist()
-    n = rows.count()
-    vocabulary = features.fit_vocabulary(features.exploded_terms(rows, "terms", id_col), n, id_col, min_df, max_features).persist()
+    rows = train.select(label, text_col).persist()
+    n, characters = rows.agg(F.count(F.lit(1)), F.sum(F.length(text_col))).first()
+    vocabulary = features.vocabulary_of(features.term_statistics(rows, text_col), n, min_df, max_features).persist()
     weights = features.Weights.of(vocabulary)
     class_w = features.class_weights(rows, label, classes=5).select(F.col("label").alias("_label"), F.col("weight").alias("_w"))
-    vectors = (rows.withColumn("features", weights.vectors(F.col("terms")))
-               .join(F.broadcast(class_w), F.col(label).cast("int") == F.col("_label"))
-               .select("features", (F.col(label).cast("int") - 1).cast("double").alias("_y"), "_w"))
-    vectors = _for_solver(vectors, n, None).persist()
+    vectors = rows.withColumn("features", weights.text_vectors(F.col(text_col))).drop(text_col).persist(StorageLevel.DISK_ONLY)
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    partitions = solver_partitions_for(characters or 0, cores)
+    labelled = (vectors.join(F.broadcast(class_w), F.col(label).cast("int") == F.col("_label"))
+                .select("features", (F.col(label).cast("int") - 1).cast("double").alias("_y"), "_w")
+                .coalesce(partitions).persist(StorageLevel.DISK_ONLY))
+    # The solver copies the vectors to memory for each class that it fits; side by side only while one class leaves cores idle.
     ovr = OneVsRest(classifier=LinearSVC(maxIter=max_iter, regParam=1.0 / max(n, 1), standardization=False, tol=1e-4),
-                    featuresCol="features", labelCol="_y", weightCol="_w", parallelism=5)
-    fitted = ovr.fit(vectors)
+                    featuresCol="features", labelCol="_y", weightCol="_w",
+                    parallelism=max(1, min(5, cores // partitions)))
+    fitted = ovr.fit(labelled)
+    labelled.unpersist()
     vectors.unpersist()
     rows.unpersist()
 
     def predict(rows: DataFrame) -> DataFrame:
-        out = fitted.transform(rows.withColumn("features", weights.vectors(features.term_counts(F.col(text_col)))))
+        out = fitted.transform(rows.withColumn("features", weights.text_vectors(F.col(text_col))))
         return out.withColumn("predicted_rating", (F.col("prediction") + 1).cast("tinyint")).drop(
             "features", "rawPrediction", "prediction")
 

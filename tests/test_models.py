@@ -26,3 +26,10 @@ def test_low_rating_model_quality_and_round_trip(spark, root):
     before = {r["review_id"]: r["probability"] for r in run.test.collect()}
     assert again.keys() == before.keys()
     assert max(abs(again[k] - before[k]) for k in before) <= 1e-12
+
+
+def test_solver_partitions_follow_the_length_of_texts():
+    assert models.solver_partitions_for(0, 12) == models.solver_partitions_for(1000, 12) == 1
+    assert models.solver_partitions_for(200_000_000, 12) == 12
+    # A task's share stays bounded, however long the texts are.
+    assert models.solver_partitions_for(10 ** 11, 12) >= 10 ** 11 / models.MOST
