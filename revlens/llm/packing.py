@@ -22,13 +22,15 @@ from revlens.llm.tables import saved, table
 from revlens.llm.token_ids import token_ids
 from revlens.llm.words import slices
 
+#: Bytes of text that are tokenised at a time: many, as each word that they share is then looked up once.
+TEXT_BYTES = 1 << 21
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = PIECES + ", sequence_id long, offset long"
 
 
 def _pieces(path: str, capacity: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
+        for batch in slices(batches, 1, TEXT_BYTES):
             rows = []
             encoded = token_ids(path).encode([text or "" for text in batch.column(1).to_pylist()])
             for doc, ids in zip(batch.column(0).to_pylist(), encoded):

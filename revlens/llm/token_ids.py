@@ -17,8 +17,8 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-#: Words that a worker remembers at most (about 150 MB), and the longest of them.
-REMEMBERED, LONGEST = 1_000_000, 64
+#: Words that a worker remembers at most (about 50 MB, which it keeps between tasks), and the longest of them.
+REMEMBERED, LONGEST = 300_000, 64
 #: Longer texts are encoded word by word, so that their words are never all held.
 LONG_TEXT = 1 << 22
 #: How byte-level tokenizers cut texts into words.

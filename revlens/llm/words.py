@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 #: Bytes of text handled at once; bounds the arrays below to a few tens of MB.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from revlens.llm.language import document_languages, fit_languages, identify_languages, keep_languages
-from revlens.llm.quality import document_quality, fit_additive, fit_quality, keep_quality, score_quality
+from revlens.llm.quality import document_quality, fit_additive, fit_quality, keep_quality, score_quality, text_features
+from revlens.llm.words import slices
 
 ROWS = [(1, None, "en", "x"), (None, "", "en", "x"), (3, "12 + 7 = 19", "fr", "x"), (3, "12 + 7 = 19", "fr", "x"), (4, "the end " * 200_000, None, "x")]
 SCHEMA = "doc_id long, text string, lang string, score string"
@@ -65,3 +68,13 @@ def test_additive_model_learns_an_interaction():
     model = fit_additive(features[:3000], labels[:3000], rounds=60)
     assert (0, 1) in model.pairs
     assert np.mean((model.scores(features[3000:]) > 0.5) == labels[3000:]) > 0.95
+
+
+def test_memory_for_features_is_bounded():
+    batch = pa.RecordBatch.from_arrays([pa.array([f"the {i} fan is quiet and the desk is {i * i} cm wide " * 20 for i in range(8000)])], ["text"])
+    tracemalloc.start()
+    rows = sum(len(text_features(part.column(0))) for part in slices(iter([batch]), 0))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 8000 and batch.nbytes > 6_000_000
+    assert peak < 64_000_000
