@@ -138,7 +138,7 @@ def prediction_table(scored: DataFrame, model: LowRatingModel) -> DataFrame:
 def train_rating_model(train: DataFrame, min_df: int = 2, max_features: int = 30000, id_col: str = "review_id",
                        text_col: str = "review_text", label: str = "rating", max_iter: int = 100):
     """Five-class TF-IDF plus class-weighted one-vs-rest linear SVM; returns (predict function, fitted model, vocabulary)."""
-    rows = train.select(label, text_col).persist()
+    rows = train.select(label, text_col).persist(StorageLevel.DISK_ONLY)
     n, characters = rows.agg(F.count(F.lit(1)), F.sum(F.length(text_col))).first()
     vocabulary = features.vocabulary_of(features.term_statistics(rows, text_col), n, min_df, max_features).persist()
     weights = features.Weights.of(vocabulary)

@@ -277,7 +277,9 @@ def run_new_review_triage(spark: SparkSession, training: DataFrame, fact: DataFr
 def run_rating_model(spark: SparkSession, fact: DataFrame, out_root: str) -> DataFrame:
     """Stratified 80/20 split of a review fact, five-class model, per-class report, confusion matrix and run summary."""
     from revlens.operators import evaluation, models
-    split = splits.stratified_split(splits.rating_model_features(fact), "rating").persist(StorageLevel.MEMORY_AND_DISK)
+    # The split and the summary read the cleaned reviews several times.  They wait on disk; memory is left to the solver.
+    fact = fact.drop("text_clean").persist(StorageLevel.DISK_ONLY)
+    split = splits.stratified_split(splits.rating_model_features(fact), "rating").persist(StorageLevel.DISK_ONLY)
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
     predict, fitted, vocabulary = models.train_rating_model(train)
@@ -294,6 +296,7 @@ def run_rating_model(spark: SparkSession, fact: DataFrame, out_root: str) -> Dat
     summary = side_by_side(summary, evaluation.accuracy_and_macro_f1(stored, "rating", "predicted_rating"))
     files.write_report_json(summary, os.path.join(out_root, "run_summary"))
     split.unpersist()
+    fact.unpersist()
     return stored
 
 

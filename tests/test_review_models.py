@@ -102,3 +102,30 @@ def test_texts_are_tokenised_in_one_step(spark, training):
     vectors = training.select(weights.vectors(models.features.term_counts(F.col("review_text"))).alias("features"))
     plan = vectors._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in plan and "Exchange" not in plan
+
+
+def _counted(spark, rows):
+    """The same rows, and a counter of how many of them Spark computes."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def run(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+    return rows.mapInArrow(run, rows.schema), seen
+
+
+def _reviews(spark):
+    """Reviews made up for the test: 600 short texts whose words tell their rating."""
+    words = F.element_at(F.array(*[F.lit(w) for w in ("broken refund", "weak noisy", "average plain", "solid quiet", "perfect love")]), F.col("rating").cast("int"))
+    return spark.range(600).select(
+        F.concat(F.lit("r"), "id").alias("review_id"), F.concat(F.lit("u"), "id").alias("user_id"), F.lit("B0FAN00001").alias("parent_asin"),
+        (F.col("id") % 5 + 1).cast("tinyint").alias("rating"), F.timestamp_seconds("id").alias("review_ts"), F.lit(1970).cast("smallint").alias("review_year"),
+    ).withColumn("review_text", F.concat_ws(" ", words, F.lit("fan"), "review_id"))
+
+
+def test_five_class_job_computes_the_reviews_once(spark):
+    fact, seen = _counted(spark, _reviews(spark))
+    pred = jobs.run_rating_model(spark, fact, work_dir(spark, "rating-once"))
+    assert pred.count() == pred.filter("rating = predicted_rating").count() == 120
+    assert seen.value == 600
