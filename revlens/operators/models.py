@@ -90,9 +90,9 @@ def train_low_rating_model(training: DataFrame, min_df: int = 2, max_features: i
     ``carry`` names columns that the scored validation and test rows keep.
 
     ``training`` is read once.  The vocabulary and class weights see train rows only, and test rows
-    play no part in the threshold.  Vectors wait on disk; memory is left to the solver's own copy.
+    play no part in the threshold.  Texts and vectors wait on disk; memory is left to the solver's own copy.
     """
-    rows = training.select(id_col, label, split_col, *carry, text_col).persist()
+    rows = training.select(id_col, label, split_col, *carry, text_col).persist(StorageLevel.DISK_ONLY)
     is_train = F.col(split_col) == "train"
     sizes = rows.agg(*[F.count_if(F.col(split_col) == s).alias(f"{s}_rows") for s in ("train", "validation", "test")],
                      F.sum(F.when(is_train, F.length(text_col))).alias("characters")).first()

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from typing import TYPE_CHECKING
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,9 @@ from revlens.sinks import catalog, files
 from revlens.sinks.model_store import ModelStore
 from revlens.sources import reports, tables
 
+if TYPE_CHECKING:
+    from revlens.operators.models import TrainingRun
+
 
 @dataclass
 class SilverResult:
@@ -183,12 +187,21 @@ def read_fact_back(spark: SparkSession, path: str) -> DataFrame:
     return reports.read_partitioned(spark, path, schemas.FACT_REVIEW).select(*schemas.FACT_COLUMNS)
 
 
+def _fit_checked(training: DataFrame, carry: tuple[str, ...] = ()) -> TrainingRun:
+    """Check the training input and fit the low-rating model, both from one computation of the input."""
+    from revlens.operators import models
+    training = training.persist(StorageLevel.DISK_ONLY)
+    quality.require_trainable(training)
+    run = models.train_low_rating_model(training, carry=carry)
+    training.unpersist()
+    return run
+
+
 def run_low_rating_model(spark: SparkSession, training: DataFrame, dim: DataFrame, out_root: str) -> DataFrame:
     """Check the input, fit and tune the low-rating model, publish bundle, predictions and reports."""
     from revlens.operators import evaluation, models, risk
     quality.require_columns(training, quality.TRAINING_REQUIRED, "training input")
-    quality.require_trainable(training)
-    run = models.train_low_rating_model(training, carry=("user_id", "parent_asin", "rating"))
+    run = _fit_checked(training, ("user_id", "parent_asin", "rating"))
     run.model.save(os.path.join(out_root, "model"))
     pred = models.prediction_table(run.test, run.model)
     files.write_predictions_csv(pred, os.path.join(out_root, "model_predictions"))
@@ -207,9 +220,8 @@ def run_probability_calibration(spark: SparkSession, training: DataFrame, out_ro
     The correction sees validation rows only.  Returns the test rows with both probabilities, as
     written; ``reliability`` compares each with the actual low-rating share by band.
     """
-    from revlens.operators import calibration, models
-    quality.require_trainable(training)
-    run = models.train_low_rating_model(training, carry=("parent_asin",))
+    from revlens.operators import calibration
+    run = _fit_checked(training, ("parent_asin",))
     run.model.save(os.path.join(out_root, "model"))
     stored = F.round("probability", 8).alias("raw_probability")
     correction = calibration.fit_calibration(run.validation.select("low_rating", stored), "low_rating", "raw_probability")
@@ -261,8 +273,7 @@ def run_model_release(spark: SparkSession, before: DataFrame, after: DataFrame,
 def run_new_review_triage(spark: SparkSession, training: DataFrame, fact: DataFrame, known: DataFrame, out_root: str) -> DataFrame:
     """Score the reviews of ``fact`` that ``known`` lacks, with a saved and reloaded model, and rank them for follow-up."""
     from revlens.operators import models
-    quality.require_trainable(training)
-    models.train_low_rating_model(training).model.save(os.path.join(out_root, "model"))
+    _fit_checked(training).model.save(os.path.join(out_root, "model"))
     model = models.LowRatingModel.load(spark, os.path.join(out_root, "model"))
     new = fact.join(known.select("review_id"), "review_id", "left_anti").select("review_id", "parent_asin", "user_id", "review_ts", "review_text")
     scored = model.probabilities(new).select(

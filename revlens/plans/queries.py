@@ -9,6 +9,7 @@ compositions of the operators; jobs that write tables live in
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -513,8 +514,12 @@ def new_review_triage_job(spark: SparkSession, root: str) -> DataFrame:
 def product_watchlist_job(spark: SparkSession, root: str) -> DataFrame:
     """Products to investigate, by the low-rating share that their number of reviews proves."""
     dim = _dim(spark, root, PRODUCT_ATTRIBUTES)
-    predictions = jobs.run_low_rating_model(spark, _training_rows(spark, root), dim, work_dir(spark, "watchlist"))
-    return risk.product_watchlist(_fact(spark, root), dim, predictions)
+    # The model and the ranking read the same cleaned reviews.
+    fact = _fact(spark, root).drop("text_clean").persist(StorageLevel.DISK_ONLY)
+    predictions = jobs.run_low_rating_model(spark, splits.model_training_extract(fact), dim, work_dir(spark, "watchlist"))
+    ranked = risk.product_watchlist(fact, dim, predictions)
+    fact.unpersist()
+    return ranked
 
 
 def product_variant_outliers(spark: SparkSession, root: str) -> DataFrame:

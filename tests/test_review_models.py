@@ -129,3 +129,10 @@ def test_five_class_job_computes_the_reviews_once(spark):
     pred = jobs.run_rating_model(spark, fact, work_dir(spark, "rating-once"))
     assert pred.count() == pred.filter("rating = predicted_rating").count() == 120
     assert seen.value == 600
+
+
+def test_low_rating_jobs_compute_the_extract_once(spark):
+    training, seen = _counted(spark, queries.splits.model_training_extract(_reviews(spark)))
+    scored = jobs.run_probability_calibration(spark, training, work_dir(spark, "calibration-once"))
+    assert scored.count() == training.filter("split_name = 'test'").count() > 0
+    assert seen.value == 2 * 600
